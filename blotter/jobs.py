@@ -17,7 +17,9 @@ from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
 from blotter.operators import counts
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
-from blotter.plans import reports
+from blotter.plans import backfill, pipelines, reports, sql_reports
+from blotter.session import new_database, new_work_dir
+from blotter.sources import sinks
 from blotter.sources.readers import read_incidents
 
 # The offence type the per-type location report is published for.
@@ -168,3 +170,132 @@ def top_locations_for_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 leading locations of the featured offence type."""
     return reports.top_locations_for_type(_prepared(spark, data_dir), FEATURED_TYPE,
                                           reports.current_year())
+
+
+# -- SQL, named reports and backfills -----------------------------------------
+
+def sql_over_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theft-locations report as SQL over the prepared frame."""
+    return sql_reports.sql_over_frame(spark, _prepared(spark, data_dir), reports.current_year())
+
+
+def run_named_report_job(spark: SparkSession, data_dir: str,
+                         name: str = "top_theft_locations",
+                         require_date: bool = False) -> DataFrame:
+    """One report chosen by name; the name is checked before any data is read."""
+    reports.check_report_name(name)
+    return reports.run_named_report(_prepared(spark, data_dir), name, reports.current_year(),
+                                    require_date)
+
+
+def report_backfill_as_of_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two clock-dependent reports for every as-of year 2004..2027."""
+    return backfill.report_backfill(_prepared(spark, data_dir), 2004, 2027)
+
+
+# -- sinks and pipelines -------------------------------------------------------
+
+def _workspace(spark: SparkSession, label: str) -> tuple[str, str]:
+    work = new_work_dir(spark, label)
+    return work, new_database(spark, label, f"{work}/db")
+
+
+def etl_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract-transform-load job once; the loaded tables as report rows."""
+    work, db = _workspace(spark, "etl")
+    return pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports", db,
+                             reports.current_year(), table_dir=f"{work}/tables")
+
+
+def elt_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract-load-transform job once; the report tables as report rows."""
+    work, db = _workspace(spark, "elt")
+    return pipelines.run_elt(spark, read_incidents(spark, data_dir), f"{db}.crime_data",
+                             f"{work}/raw/crime_data", db, f"{work}/tables",
+                             reports.current_year())
+
+
+def etl_rerun_loaded_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract-transform-load job twice; each loaded row with its copy count."""
+    work, db = _workspace(spark, "etl-rerun")
+    year = reports.current_year()
+    for _ in range(2):
+        loaded = pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports",
+                                   db, year, table_dir=f"{work}/tables")
+    return (loaded.groupBy("report", "group_key", "n")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def raw_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared rows to the year-partitioned raw table twice; read it back."""
+    work, db = _workspace(spark, "raw")
+    prepared = _prepared(spark, data_dir)
+    for _ in range(2):
+        sinks.write_raw_table(prepared, f"{db}.crime_data", f"{work}/crime_data")
+    return sinks.read_raw_table(spark, f"{db}.crime_data", prepared.columns)
+
+
+def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw table twice; rows per stored year partition."""
+    work, db = _workspace(spark, "overwrite")
+    prepared = _prepared(spark, data_dir)
+    for _ in range(2):
+        sinks.write_raw_table(prepared, f"{db}.crime_data", f"{work}/crime_data")
+    return (spark.table(f"{db}.crime_data").groupBy("year")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def query_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the yearly report from the raw table into a table, twice; read it back."""
+    work, db = _workspace(spark, "query")
+    sinks.write_raw_table(_prepared(spark, data_dir), f"{db}.crime_data", f"{work}/crime_data")
+    for _ in range(2):
+        sinks.query_to_table(spark, reports.yearly_totals(spark.table(f"{db}.crime_data")),
+                             f"{db}.yearly_totals", f"{work}/yearly_totals")
+    return spark.table(f"{db}.yearly_totals")
+
+
+def _yearly_folder(spark: SparkSession, data_dir: str, work: str) -> str:
+    folder = f"{work}/reports/yearly_totals"
+    sinks.write_report_folder(reports.yearly_totals(_prepared(spark, data_dir)), folder)
+    return folder
+
+
+def parquet_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the yearly report to a folder twice in replace mode; read it back."""
+    work, _ = _workspace(spark, "folder")
+    for _ in range(2):
+        folder = _yearly_folder(spark, data_dir, work)
+    return spark.read.parquet(folder).orderBy("year")
+
+
+def parquet_append_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the yearly report folder into a new table twice by appending."""
+    work, db = _workspace(spark, "append")
+    folder = _yearly_folder(spark, data_dir, work)
+    for _ in range(2):
+        sinks.load_report_folder(spark, folder, f"{db}.yearly_totals",
+                                 f"{work}/tables/yearly_totals", mode="append")
+    return spark.table(f"{db}.yearly_totals")
+
+
+def parquet_snapshot_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the yearly report folder twice, then load it in replace mode."""
+    work, db = _workspace(spark, "snapshot")
+    folder = _yearly_folder(spark, data_dir, work)
+    for mode in ("append", "append", "overwrite"):
+        sinks.load_report_folder(spark, folder, f"{db}.yearly_totals",
+                                 f"{work}/tables/yearly_totals", mode=mode)
+    return spark.table(f"{db}.yearly_totals")
+
+
+def append_after_catalog_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a report folder, lose the table's catalog entry, append again."""
+    work, db = _workspace(spark, "catalog-loss")
+    folder = _yearly_folder(spark, data_dir, work)
+    table, path = f"{db}.yearly_totals", f"{work}/tables/yearly_totals"
+    sinks.load_report_folder(spark, folder, table, path, mode="append")
+    # A fresh session knows nothing of the table; its files stay at ``path``.
+    spark.sql(f"DROP TABLE {table}")
+    sinks.load_report_folder(spark, folder, table, path, mode="append")
+    return spark.table(table)

@@ -33,6 +33,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def new_database(spark: SparkSession, label: str, location: str) -> str:
     """Create a uniquely named catalog database stored at ``location``."""
-    name = f"blotter_{label}_{uuid.uuid4().hex[:12]}"
+    safe = "".join(ch if ch.isalnum() else "_" for ch in label)
+    name = f"blotter_{safe}_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
