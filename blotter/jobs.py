@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
-from blotter.operators import counts
+from blotter.operators import counts, events, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import backfill, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
 from blotter.sources import sinks
-from blotter.sources.readers import read_incidents
+from blotter.sources.readers import read_incidents, read_object_events
 
 # The offence type the per-type location report is published for.
 FEATURED_TYPE = "BATTERY"
@@ -299,3 +299,53 @@ def append_after_catalog_loss_job(spark: SparkSession, data_dir: str) -> DataFra
     spark.sql(f"DROP TABLE {table}")
     sinks.load_report_folder(spark, folder, table, path, mode="append")
     return spark.table(table)
+
+
+# -- landing-store notifications -----------------------------------------------
+
+def dedupe_redelivered_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per notification."""
+    return events.distinct_events(read_object_events(spark, data_dir))
+
+
+def route_file_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every notification: load and where, or why not."""
+    return events.route_file_events(read_object_events(spark, data_dir))
+
+
+def live_objects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects present once all notifications are applied."""
+    return events.live_objects(read_object_events(spark, data_dir))
+
+
+def latest_file_per_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest present report file of every folder."""
+    return events.latest_file_per_folder(read_object_events(spark, data_dir))
+
+
+def file_arrival_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every committed report file version to load, with its destination table."""
+    return events.file_loads(read_object_events(spark, data_dir))
+
+
+# -- data quality --------------------------------------------------------------
+
+def dedupe_exact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows without verbatim repeats."""
+    return quality.dedupe_exact_rows(read_incidents(spark, data_dir))
+
+
+def latest_incident_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest exported version of every incident."""
+    return quality.latest_versions(read_incidents(spark, data_dir))
+
+
+def validate_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split incidents into a clean and a quarantine table; the quarantine read back."""
+    work, db = _workspace(spark, "validate")
+    incidents = read_incidents(spark, data_dir)
+    sinks.write_table(quality.clean_rows(incidents), f"{db}.incidents_clean",
+                      f"{work}/incidents_clean")
+    sinks.write_table(quality.quarantined_rows(incidents), f"{db}.incidents_quarantine",
+                      f"{work}/incidents_quarantine")
+    return spark.table(f"{db}.incidents_quarantine").select("id", "updated_on", "reasons")
