@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
-from blotter.operators import counts, events, quality
+from blotter.operators import counts, events, export_lines, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
-from blotter.plans import backfill, pipelines, reports, sql_reports
+from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
 from blotter.sources import sinks
-from blotter.sources.readers import read_incidents, read_object_events
+from blotter.sources.readers import read_export_lines, read_incidents, read_object_events
 
 # The offence type the per-type location report is published for.
 FEATURED_TYPE = "BATTERY"
@@ -349,3 +349,29 @@ def validate_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(quality.quarantined_rows(incidents), f"{db}.incidents_quarantine",
                       f"{work}/incidents_quarantine")
     return spark.table(f"{db}.incidents_quarantine").select("id", "updated_on", "reasons")
+
+
+# -- export files --------------------------------------------------------------
+
+def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed export lines read by header name, every field as text."""
+    return export_lines.csv_scan(read_export_lines(spark, data_dir))
+
+
+def quarantine_export_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that cannot be read as incident records, with reasons."""
+    return export_lines.quarantined_lines(
+        export_lines.classify_lines(read_export_lines(spark, data_dir)))
+
+
+def export_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed export file: lines by outcome and the header's width."""
+    return export_lines.export_file_summary(read_export_lines(spark, data_dir))
+
+
+def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed export files twice; the raw table holds each line once."""
+    work, db = _workspace(spark, "ingest")
+    for _ in range(2):
+        ingest.ingest_export_lines(spark, read_export_lines(spark, data_dir), db, work)
+    return spark.table(f"{db}.incidents_raw")
