@@ -21,6 +21,7 @@ from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
 from blotter.sources import sinks
 from blotter.sources.readers import read_export_lines, read_incidents, read_object_events
+from blotter.streaming import file_loads
 
 # The offence type the per-type location report is published for.
 FEATURED_TYPE = "BATTERY"
@@ -375,3 +376,43 @@ def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         ingest.ingest_export_lines(spark, read_export_lines(spark, data_dir), db, work)
     return spark.table(f"{db}.incidents_raw")
+
+
+# -- streams over report folders -------------------------------------------------
+
+def stream_report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report folders, then stream each folder into its table, twice.
+
+    The second run restarts every stream from its checkpoint and adds nothing.
+    """
+    work, db = _workspace(spark, "stream-reports")
+    etl_db = new_database(spark, "etl", f"{work}/etl-db")
+    pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports", etl_db,
+                      reports.current_year(), table_dir=f"{work}/etl-tables")
+    for _ in range(2):
+        file_loads.load_folders(spark, f"{work}/reports", db, f"{work}/tables",
+                                f"{work}/checkpoints")
+    return pipelines.read_report_tables(spark, db)
+
+
+def stream_route_by_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land two report folders with different schemas; stream each into its table."""
+    work, db = _workspace(spark, "route-folders")
+    prepared = _prepared(spark, data_dir)
+    landing = f"{work}/landing"
+    sinks.write_report_folder(reports.yearly_totals(prepared), f"{landing}/yearly_totals")
+    sinks.write_report_folder(reports.top_theft_locations(prepared, reports.current_year()),
+                              f"{landing}/top_theft_locations")
+    folders = file_loads.load_folders(spark, landing, db, f"{work}/tables",
+                                      f"{work}/checkpoints")
+    parts = []
+    for name in folders:
+        _, key, count = reports.REPORTS[name]
+        spark.catalog.refreshTable(f"{db}.{name}")
+        parts.append(spark.table(f"{db}.{name}").select(
+            F.lit(name).alias("report"), F.col(key).cast("string").alias("group_key"),
+            F.col(count).alias("n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -97,15 +97,23 @@ def _bound(names: Column, values: Column, column: str) -> Column:
     return F.when(value != F.lit(""), value)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with ``kind`` (header, blank, data), ``reason`` and bound fields.
 
     ``reason`` is NULL for good data lines.  The text columns of
-    ``EXPORT_COLUMNS`` are filled for data lines that split cleanly.
+    ``EXPORT_COLUMNS`` are filled for data lines that split cleanly.  By
+    default each file's header is taken from its line 1 in ``lines``; a
+    caller that tracks headers separately (a stream, where a header may land
+    after its data) passes ``headers`` and only lines of those files are
+    classified.
     """
-    headers = file_headers(lines)
     text = clean_line("line")
-    joined = lines.withColumn("text", text).join(headers, "file_name", "left")
+    lines = lines.withColumn("text", text)
+    if headers is None:
+        joined = lines.join(file_headers(lines), "file_name", "left")
+    else:
+        joined = lines.join(headers.select("file_name", "header_text", "header_names"),
+                            "file_name", "inner")
     kind = (F.when((F.col("line_number") == 1) | (F.col("text") == F.col("header_text")),
                    F.lit(HEADER))
             .when(F.col("text") == F.lit(""), F.lit(BLANK))

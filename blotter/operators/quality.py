@@ -41,13 +41,15 @@ def latest_versions(df: DataFrame, key: str = "id",
                     version: Column | None = None) -> DataFrame:
     """The latest version of each ``key`` by export time; columns unchanged.
 
-    Among distinct rows sharing an id's latest time any one is kept.
+    Distinct rows sharing an id's latest time are ordered by their values,
+    so the choice among them is deterministic and merging the same rows
+    again never changes the result.
     """
     version = export_time() if version is None else version
     cols = df.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), version)
-    return df.groupBy(key).agg(latest.alias("row")).select(*[F.col(f"row.{c}").alias(c)
-                                                            for c in cols])
+    ranked = F.struct(version.alias("version"), F.struct(*[F.col(c) for c in cols]).alias("row"))
+    return (df.groupBy(key).agg(F.max(ranked).alias("latest"))
+            .select(*[F.col(f"latest.row.{c}").alias(c) for c in cols]))
 
 
 def incident_reasons(date: str = "date", year: str = "year", primary_type: str = "primary_type",

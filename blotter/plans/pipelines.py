@@ -97,6 +97,7 @@ def read_report_tables(spark: SparkSession, database: str) -> DataFrame:
     """The five report tables of a database as ``(report, group_key, n)`` rows."""
     parts = []
     for name, (_, key, count) in REPORTS.items():
+        spark.catalog.refreshTable(f"{database}.{name}")
         t = spark.table(f"{database}.{name}")
         parts.append(t.select(F.lit(name).alias("report"),
                               F.col(key).cast("string").alias("group_key"),

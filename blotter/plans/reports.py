@@ -71,18 +71,28 @@ def monthly_totals(df: DataFrame, as_of_year: int, require_date: bool = False,
     year.  Rows without a date form the NULL month unless ``require_date``.
     -> ``month int, total_crimes bigint``, month ascending, NULL first.
     """
+    counts = monthly_counts(df, as_of_year, require_date, lag, trailing)
+    return counts.orderBy(F.col("month").asc_nulls_first())
+
+
+def monthly_counts(df: DataFrame, as_of_year: int, require_date: bool = False,
+                   lag: int = 5, trailing: bool = False) -> DataFrame:
+    """The unordered counts behind ``monthly_totals``."""
     window = (trailing_years("year", as_of_year, lag) if trailing
               else lagged_year("year", as_of_year, lag))
     rows = _dated(df, require_date).where(window)
-    counts = count_values_by(rows, F.month("date").alias("month"), "primary_type",
-                             "total_crimes")
-    return counts.orderBy(F.col("month").asc_nulls_first())
+    return count_values_by(rows, F.month("date").alias("month"), "primary_type",
+                           "total_crimes")
 
 
 def yearly_totals(df: DataFrame) -> DataFrame:
     """Rows per non-NULL year. -> ``year int, total_crimes bigint``, year ascending."""
-    counts = count_rows_by(df.where(F.col("year").isNotNull()), "year", "total_crimes")
-    return counts.orderBy("year")
+    return yearly_counts(df).orderBy("year")
+
+
+def yearly_counts(df: DataFrame) -> DataFrame:
+    """The unordered counts behind ``yearly_totals``."""
+    return count_rows_by(df.where(F.col("year").isNotNull()), "year", "total_crimes")
 
 
 def arrest_counts_by_type(df: DataFrame, lo: int = 2016, hi: int = 2019,

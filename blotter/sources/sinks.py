@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,38 @@ def write_raw_table(df: DataFrame, table: str, path: str, files_per_year: int =
     write_table(df, table, path, partition_by=["year"], files_per_partition=files_per_year)
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions written."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _overwrite_partitions(df: DataFrame, table: str) -> None:
+    with _dynamic_overwrite(df.sparkSession):
+        df.write.mode("overwrite").insertInto(table, overwrite=True)
+
+
+def replace_partitions(df: DataFrame, table: str, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``table`` that ``df`` holds rows for.
+
+    Writing the same rows again leaves the table as it was, which makes this
+    the idempotent append used by micro-batches (partitioned by batch id).
+    """
+    register_existing(spark=df.sparkSession, table=table, path=path)
+    if not df.sparkSession.catalog.tableExists(table):
+        write_table(df, table, path, partition_by=partition_by, mode="overwrite")
+        return
+    df.sparkSession.catalog.refreshTable(table)
+    columns = df.sparkSession.table(table).columns
+    _overwrite_partitions(df.select(*columns), table)
+
+
 def read_raw_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """Read the raw table back, with its columns in their original order."""
     df = spark.table(table)
@@ -105,3 +139,37 @@ def load_report_folder(spark: SparkSession, folder: str, table: str, path: str,
             df.write.mode("append").format("parquet").saveAsTable(table)
             return
     write_table(df, table, path, mode=mode)
+
+
+BUCKET = "id_bucket"
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
+                 key: str = "id", buckets: int = 64) -> None:
+    """Upsert ``updates`` into ``table`` keeping only each key's latest version.
+
+    The table is partitioned by a hash bucket of the key.  A merge reads only
+    the buckets the updates touch, computes the latest version per key over
+    those rows plus the updates, and replaces just those buckets (dynamic
+    partition overwrite).  Taking the latest version is idempotent, so
+    merging a batch again -- after a restart, or in another order -- leaves
+    the table unchanged, and an older version arriving late changes nothing.
+    """
+    from blotter.operators.quality import latest_versions
+
+    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    register_existing(spark, table, path)
+    if not spark.catalog.tableExists(table):
+        write_table(latest_versions(updates, key), table, path, partition_by=[BUCKET])
+        return
+    spark.catalog.refreshTable(table)
+    current = spark.table(table)
+    touched = current.join(updates.select(BUCKET).distinct(), BUCKET, "left_semi")
+    merged = latest_versions(touched.unionByName(updates), key).select(*current.columns)
+    _overwrite_partitions(merged.checkpoint(eager=True), table)
+
+
+def read_merged(spark: SparkSession, table: str) -> DataFrame:
+    """A merged table without its bucket column."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop(BUCKET)
