@@ -4,8 +4,8 @@ Export times are local wall-clock text such as ``06/13/2001 02:32:31 PM`` with
 no zone.  They are parsed into ``TIMESTAMP_NTZ`` so that no session time zone
 ever moves them: a time that falls in a daylight-saving gap stays as written.
 
-Parsing is done with built-in expressions only (a regular expression check,
-a split and ``try_make_timestamp_ntz``), so it stays inside whole-stage
+Parsing is done with built-in expressions only (one regular expression
+check, string slicing and ``try_make_timestamp_ntz``), so it stays inside whole-stage
 codegen and never raises under ANSI mode: anything that is not a real
 calendar time in the expected layout becomes NULL.
 """
@@ -15,36 +15,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month/day/year hour:minute:second AM|PM, one or two digits per field except
-# a four-digit year, single spaces, AM/PM in any case, nothing before or after.
-INCIDENT_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]\z"
+# Month/day/year hour:minute:second AM|PM with one or two digits per field
+# (month 1-12, day 1-31, hour 1-12, minute and second 0-59), a four-digit
+# year, single spaces, AM/PM in any case, nothing before or after.  Whether
+# the day exists in its month is left to ``try_make_timestamp_ntz``.
+INCIDENT_TIME_PATTERN = (r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12]\d|3[01])/\d{4} "
+                         r"(0?[1-9]|1[0-2]):[0-5]?\d:[0-5]?\d [AaPp][Mm]\z")
 
 # The export's own zero-padded layout, used for the always-present
 # ``updated_on`` column: MM/dd/yyyy hh:mm:ss AM|PM.
-PADDED_TIME_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]\z"
+PADDED_TIME_PATTERN = (r"^(0[1-9]|1[0-2])/(0[1-9]|[12]\d|3[01])/\d{4} "
+                       r"(0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z")
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _nth(text: Column, sep: str, n: int) -> Column:
+    """The n-th (1-based) ``sep``-separated piece of ``text``."""
+    return F.substring_index(F.substring_index(text, sep, n), sep, -1)
+
+
 def _parse(text: Column, pattern: str) -> Column:
-    parts = F.split(text, "[/: ]")
+    # One regular expression validates the layout and every field's range;
+    # the fields are then cut out with plain string functions, which stay
+    # cheap even where a filter repeats the expression.
+    rest = F.substring_index(text, "/", -1)            # yyyy h:m:s AM
+    clock = _nth(rest, " ", 2)                          # h:m:s
 
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+    def num(c: Column) -> Column:
+        return c.try_cast("int")
 
-    month, day, year = part(1), part(2), part(3)
-    hour12, minute, second = part(4), part(5), part(6)
-    pm = F.upper(F.try_element_at(parts, F.lit(7))) == F.lit("PM")
+    hour12 = num(F.substring_index(clock, ":", 1))
+    pm = F.upper(F.substring_index(text, " ", -1)) == F.lit("PM")
     hour24 = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    valid = (
-        text.rlike(pattern)
-        & hour12.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
+        num(F.substring_index(rest, " ", 1)),
+        num(F.substring_index(text, "/", 1)),
+        num(_nth(text, "/", 2)),
+        hour24,
+        num(_nth(clock, ":", 2)),
+        num(F.substring_index(clock, ":", -1)),
+    ))
 
 
 def parse_incident_time(text: Column | str) -> Column:

@@ -34,12 +34,12 @@ def year_range(year: Column | str, lo: int = 2016, hi: int = 2019) -> Column:
 def hour_band(ts: Column | str, start: int = 22, end: int = 4) -> Column:
     """Hour of day in ``start..end`` inclusive, wrapping past midnight.
 
-    With ``start <= end`` the band is one range; otherwise it is
-    ``hour >= start OR hour <= end``, so 22..4 keeps 22:00:00 to 04:59:59.
+    With ``start <= end`` the band is one range; otherwise it wraps past
+    midnight (``hour >= start OR hour <= end``), so 22..4 keeps 22:00:00 to
+    04:59:59.  Both cases are one test on the hours elapsed since ``start``,
+    so the hour -- and the date parse behind it -- is evaluated once per row.
     """
     if not (0 <= start <= 23 and 0 <= end <= 23):
         raise ValueError("hours must lie in 0..23")
-    hour = F.hour(_col(ts))
-    if start <= end:
-        return hour.between(start, end)
-    return (hour >= start) | (hour <= end)
+    span = (end - start) % 24
+    return F.pmod(F.hour(_col(ts)) - F.lit(start), F.lit(24)) <= F.lit(span)
