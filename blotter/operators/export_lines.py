@@ -67,9 +67,14 @@ def split_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
 
+def field_count(text: Column) -> Column:
+    """How many fields a CSV line splits into, without building them."""
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(_FIELD))
+
+
 def unquote(field: Column) -> Column:
     """Drop a field's outer quotes and undouble inner ones."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"\z', 1), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -91,10 +96,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name"]))
 
 
-def _bound(names: Column, values: Column, column: str) -> Column:
+def _bound(names: Column, raw_fields: Column, column: str) -> Column:
+    """The unquoted text of ``column``'s field, NULL if absent or empty.
+
+    Fields are kept as raw (quoted) tokens and unquoted one at a time here:
+    ``transform`` over the whole array would fall out of code generation and
+    be re-evaluated for every column bound.
+    """
     pos = F.array_position(names, F.lit(column)).cast("int")
-    value = F.when(pos > 0, F.try_element_at(values, F.greatest(pos, F.lit(1))))
-    return F.when(value != F.lit(""), value)
+    # An absent column reads past the end (NULL) instead of branching, so the
+    # token array stays one shared subexpression for all columns.
+    index = F.when(pos > 0, pos).otherwise(F.lit(2147483647))
+    raw = F.try_element_at(raw_fields, index)
+    return F.nullif(unquote(raw), F.lit(""))
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -119,16 +133,17 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
             .when(F.col("text") == F.lit(""), F.lit(BLANK))
             .otherwise(F.lit(DATA)))
     staged = joined.withColumn("kind", kind).withColumn(
-        "values", F.when(F.col("kind") == F.lit(DATA), field_values(F.col("text"))))
+        "values", F.when(F.col("kind") == F.lit(DATA), split_fields(F.col("text"))))
     fields = {c: _bound(F.col("header_names"), F.col("values"), c) for c in EXPORT_COLUMNS}
     staged = staged.withColumns(fields)
-    id_text = F.col("id")
+    # The reject tests are written so that each expensive piece appears once:
+    # filters that Catalyst pushes below this projection re-evaluate them.
+    integer_id = F.regexp_extract(F.col("id"), r"^([+-]?\d+)\z", 1).try_cast("bigint")
     reason = (F.when(F.col("kind") != F.lit(DATA), F.lit(None).cast("string"))
               .when(~is_well_formed(F.col("text")), F.lit(UNCLOSED_QUOTE))
-              .when(F.col("header_names").isNull()
-                    | (F.size("values") != F.size("header_names")), F.lit(FIELD_COUNT))
-              .when(id_text.isNull() | ~id_text.rlike(r"^[+-]?\d+\z")
-                    | id_text.try_cast("bigint").isNull(), F.lit(BAD_ID)))
+              .when(F.coalesce(field_count(F.col("text")) != F.size("header_names"),
+                               F.lit(True)), F.lit(FIELD_COUNT))
+              .when(integer_id.isNull(), F.lit(BAD_ID)))
     return staged.withColumn("reason", reason)
 
 
