@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
-from blotter.operators import counts, events, export_lines, quality
+from blotter.operators import counts, events, export_lines, heavy_hitters, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
@@ -416,3 +416,27 @@ def stream_route_by_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- approximate rankings --------------------------------------------------------
+
+def approx_top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading theft locations of the trailing years from bounded summaries."""
+    prepared = _prepared(spark, data_dir)
+    year = reports.current_year()
+    thefts = prepared.where((F.col("primary_type") == F.lit(reports.THEFT))
+                            & trailing_years("year", year, 3))
+    return heavy_hitters.approx_top_k(thefts, "location_description", 10, "count")
+
+
+def approx_top_arrest_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence types with most arrests in 2016..2019 from bounded summaries."""
+    prepared = _prepared(spark, data_dir)
+    arrests = prepared.where(F.col("arrest").try_cast("boolean") & year_range("year", 2016, 2019))
+    has_type = F.when(F.col("primary_type").isNotNull(), 1).otherwise(0)
+    return heavy_hitters.approx_top_k(arrests, "primary_type", 15, "arrest_count", has_type)
+
+
+def approx_quietest_night_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quietest night locations; rare keys need the exact aggregation."""
+    return reports.quietest_night_locations(_prepared(spark, data_dir))

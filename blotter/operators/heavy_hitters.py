@@ -1,0 +1,83 @@
+"""Approximate top-k with a bounded, mergeable frequency summary.
+
+Each partition keeps a Misra-Gries summary of at most ``capacity`` keys: a
+batch of rows is first counted with a vectorised pandas ``groupby``, added to
+the summary, and when more than ``capacity`` keys are held, the
+``(capacity+1)``-th largest count is subtracted from all and non-positive
+keys are dropped.  A partition's estimate of a key undercounts its true
+weight by at most ``N_p / (capacity + 1)``.  Summing the partition summaries
+with an ordinary aggregation keeps the total error below
+``N / (capacity + 1)``, so memory per task is bounded no matter how many
+distinct keys the data holds, and only ``capacity`` rows per partition are
+shuffled.  With no more distinct keys than ``capacity`` the counts are exact.
+
+Ranking the estimates then gives a top-k in which every key whose true count
+clears the k-th count by twice the error bound appears, and no key below it
+by that margin does.
+
+The summary answers "which keys are frequent"; it cannot answer "which are
+rare", because the rarest keys are exactly the ones it forgets.  Bottom-k
+reports therefore keep using the exact aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from blotter.operators.counts import top_k
+
+DEFAULT_CAPACITY = 2047
+_SUMMARY_SCHEMA = "is_null boolean, key string, w double"
+
+
+def _summarize(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="float64")
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys = pd.MultiIndex.from_arrays(
+                [batch["is_null"].astype(bool), batch["key"].fillna("")],
+                names=["is_null", "key"])
+            counts = pd.Series(batch["w"].to_numpy(dtype="float64"), index=keys)
+            counts = counts.groupby(level=[0, 1]).sum()
+            summary = counts if summary.empty else summary.add(counts, fill_value=0.0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if not summary.empty:
+            out = summary.reset_index()
+            out.columns = ["is_null", "key", "w"]
+            yield out
+
+    return run
+
+
+def frequency_summary(df: DataFrame, key: str | Column, weight: Column | None = None,
+                      capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Estimated weight per key (``key string, n bigint``) from partition summaries.
+
+    ``weight`` is each row's contribution (default 1); NULL keys are a group.
+    """
+    key_col = F.col(key) if isinstance(key, str) else key
+    weight = F.lit(1) if weight is None else weight
+    rows = df.select(key_col.isNull().alias("is_null"),
+                     key_col.cast("string").alias("key"),
+                     weight.cast("double").alias("w"))
+    summaries = rows.mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
+    return (summaries.groupBy("is_null", "key").agg(F.sum("w").alias("w"))
+            .select(F.when(~F.col("is_null"), F.col("key")).alias("key"),
+                    F.round("w").cast("bigint").alias("n")))
+
+
+def approx_top_k(df: DataFrame, key: str, k: int, name: str = "n",
+                 weight: Column | None = None, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """The k keys with the largest estimated weight; ties by key, NULL last."""
+    est = frequency_summary(df, key, weight, capacity).withColumnsRenamed(
+        {"key": key, "n": name})
+    return top_k(est, key, name, k)

@@ -1,0 +1,62 @@
+"""Approximate top-k: the error bound and the inclusion rules, by brute force."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from blotter.operators.heavy_hitters import approx_top_k, frequency_summary
+
+
+def skewed_rows(n=20000, seed=3):
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        r = rng.random()
+        if r < 0.3:
+            key = "HOT"  # one key holds about a third of the rows
+        elif r < 0.35:
+            key = None
+        else:
+            key = f"k{int(rng.paretovariate(1.1)) % 3000}"
+        rows.append((key,))
+    return rows
+
+
+def test_summary_error_bound(spark):
+    rows = skewed_rows()
+    df = spark.createDataFrame(rows, "location_description string").repartition(6)
+    capacity = 63
+    est = {r.key: r.n for r in frequency_summary(df, "location_description",
+                                                capacity=capacity).collect()}
+    true = Counter(k for (k,) in rows)
+    bound = len(rows) / (capacity + 1)
+    for key, c in true.items():
+        e = est.get(key, 0)
+        assert c - bound - 1e-6 <= e <= c
+
+
+def test_top_k_inclusion_rules(spark):
+    rows = skewed_rows()
+    df = spark.createDataFrame(rows, "location_description string").repartition(4)
+    capacity, k = 255, 10
+    got = [r.location_description for r in approx_top_k(df, "location_description", k,
+                                                        capacity=capacity).collect()]
+    true = Counter(key for (key,) in rows)
+    ck = sorted(true.values(), reverse=True)[k - 1]
+    margin = 2 * len(rows) / (capacity + 1)
+    assert len(got) == k
+    for key, c in true.items():
+        if c >= ck + margin:
+            assert key in got
+        if c < ck - margin:
+            assert key not in got
+
+
+def test_few_groups_are_exact_including_zero_weight(spark):
+    from pyspark.sql import functions as F
+    rows = [("A",), ("A",), ("B",), (None,)]
+    df = spark.createDataFrame(rows, "primary_type string")
+    w = F.when(F.col("primary_type").isNotNull(), 1).otherwise(0)
+    got = [tuple(r) for r in approx_top_k(df, "primary_type", 15, "arrest_count", w).collect()]
+    assert got == [("A", 2), ("B", 1), (None, 0)]

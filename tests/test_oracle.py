@@ -100,3 +100,14 @@ def test_latest_versions_job_agrees_with_brute_force(spark, folder, duck):
         "SELECT id, arg_max(updated_on, strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')) "
         "FROM incidents GROUP BY id").fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("approx,exact", [
+    ("approx_top_theft_locations_job", "top_theft_locations_job"),
+    ("approx_top_arrest_types_job", "top_arrest_types_job"),
+    ("approx_quietest_night_locations_job", "quietest_night_locations_job"),
+])
+def test_approximate_rankings_are_exact_below_capacity(spark, folder, approx, exact):
+    got = [tuple(r) for r in getattr(jobs, approx)(spark, folder).collect()]
+    want = [tuple(r) for r in getattr(jobs, exact)(spark, folder).collect()]
+    assert got == want
