@@ -14,6 +14,7 @@ CASES = {
     "parse_timestamp": (jobs.parse_timestamp_job, "blotter.operators.sql"),
     "shift_years": (jobs.shift_years_job, "blotter.operators.sql"),
     "prepare_incidents": (jobs.prepare_incidents_job, "blotter.operators.sql"),
+    "normalize_column_names": (jobs.normalize_column_names_job, "blotter.operators.sql"),
     "filter_trailing_years": (jobs.filter_trailing_years_job, "blotter.operators.sql"),
     "filter_lagged_year": (jobs.filter_lagged_year_job, "blotter.operators.sql"),
     "filter_year_range": (jobs.filter_year_range_job, "blotter.operators.sql"),
