@@ -69,7 +69,8 @@ def report_counts(prepared: DataFrame, as_of_year: int, require_date: bool = Fal
               ptype, has_type),
         entry("quietest_night_locations", dated & hour_band("date", 22, 4), location, one),
     )
-    exploded = (prepared.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    exploded = (prepared.select(F.explode(entries).alias("e"))
+                .where(F.col("e").isNotNull())
                 .select("e.report", "e.group_key", "e.v"))
     return exploded.groupBy("report", "group_key").agg(F.sum("v").cast("bigint").alias("n"))
 
