@@ -28,7 +28,9 @@ def ingest_export_lines(spark: SparkSession, lines: DataFrame, database: str, ro
     sinks.register_existing(spark, ledger_table, f"{root}/{ledger}")
     if spark.catalog.tableExists(ledger_table):
         lines = lines.join(spark.table(ledger_table), "file_name", "left_anti")
-    classified = xl.classify_lines(lines).checkpoint(eager=True)
+    classified = (xl.classify_lines(lines)
+                  .select("file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS)
+                  .checkpoint(eager=True))
     accepted = xl.typed_rows(classified)
     sinks.write_table(accepted, f"{database}.{raw}", f"{root}/{raw}", mode="append")
     sinks.write_table(xl.quarantined_lines(classified), f"{database}.{quarantine}",

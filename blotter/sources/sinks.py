@@ -27,38 +27,38 @@ def write_report_folder(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _spread(df: DataFrame, partition_by: list[str], files_per_partition: int) -> DataFrame:
-    """Cluster rows by the partition columns plus a deterministic salt.
-
-    Each output partition value is written by at most ``files_per_partition``
-    tasks, so a hot partition (a year holding a third of all rows) is split
-    across several writers instead of one, and a cold one does not leave a
-    small file in every task.  The salt is a hash of the row, so a retried
-    task sends every row to the same place again.
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks:
+    a partition value holding a third of all rows (a hot year) is split
+    across several tasks, small ones are packed together, and no task
+    writes a small file for every partition value.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_table(df: DataFrame, table: str, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", fmt: str = "parquet",
-                files_per_partition: int | None = None) -> None:
-    """Write ``df`` as catalog table ``table`` stored at ``path``."""
-    if partition_by and files_per_partition:
-        df = _spread(df, partition_by, files_per_partition)
+                mode: str = "overwrite", fmt: str = "parquet", cluster: bool = False) -> None:
+    """Write ``df`` as catalog table ``table`` stored at ``path``.
+
+    ``cluster`` groups rows by the partition columns first (see ``_clustered``).
+    """
+    if partition_by and cluster:
+        df = _clustered(df, partition_by)
     writer = df.write.mode(mode).format(fmt).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
 
 
-def write_raw_table(df: DataFrame, table: str, path: str, files_per_year: int = 4) -> None:
+def write_raw_table(df: DataFrame, table: str, path: str) -> None:
     """Replace the raw incident table: every row, names normalised, partitioned by year.
 
     A NULL year is written to its own partition.
     """
     df = df.toDF(*normalized_names(df.columns))
-    write_table(df, table, path, partition_by=["year"], files_per_partition=files_per_year)
+    write_table(df, table, path, partition_by=["year"], cluster=True)
 
 
 @contextmanager
@@ -145,7 +145,7 @@ BUCKET = "id_bucket"
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
-                 key: str = "id", buckets: int = 64) -> None:
+                 key: str = "id", buckets: int = 256) -> None:
     """Upsert ``updates`` into ``table`` keeping only each key's latest version.
 
     The table is partitioned by a hash bucket of the key.  A merge reads only
@@ -154,19 +154,22 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
     partition overwrite).  Taking the latest version is idempotent, so
     merging a batch again -- after a restart, or in another order -- leaves
     the table unchanged, and an older version arriving late changes nothing.
+    ``buckets`` bounds how much one merge rewrites: a batch touching few ids
+    rewrites few buckets; size it so a bucket is a few files at full scale.
     """
     from blotter.operators.quality import latest_versions
 
     updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     register_existing(spark, table, path)
     if not spark.catalog.tableExists(table):
-        write_table(latest_versions(updates, key), table, path, partition_by=[BUCKET])
+        write_table(latest_versions(updates, key), table, path, partition_by=[BUCKET],
+                    cluster=True)
         return
     spark.catalog.refreshTable(table)
     current = spark.table(table)
     touched = current.join(updates.select(BUCKET).distinct(), BUCKET, "left_semi")
     merged = latest_versions(touched.unionByName(updates), key).select(*current.columns)
-    _overwrite_partitions(merged.checkpoint(eager=True), table)
+    _overwrite_partitions(_clustered(merged.checkpoint(eager=True), [BUCKET]), table)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

@@ -4,12 +4,13 @@ Lines of one file may arrive over several micro-batches, and a file's
 header line may arrive before or after its data lines.  Each micro-batch
 ``b``:
 
-1. stores its lines in a line store and the headers it carries in a header
-   table, both partitioned by batch id;
+1. stores the headers it carries in a header table, partitioned by batch id;
 2. classifies the lines that become readable now -- its own lines whose
-   file header is known by ``b``, plus earlier lines whose header arrived in
-   ``b`` -- so every line is handled exactly once, in the batch where both
-   it and its header are present;
+   file header is known by ``b``, plus earlier pending lines whose header
+   arrived in ``b`` -- so every line is handled exactly once, in the batch
+   where both it and its header are present.  Its own lines whose header
+   has not arrived yet are parked in a pending table; only that table, not
+   every line seen so far, is revisited by later batches;
 3. writes accepted rows to the raw incident table and rejected lines to the
    quarantine, again in partition ``batch_id = b``.
 
@@ -31,21 +32,22 @@ def ingest_lines_stream(spark: SparkSession, stream: DataFrame, database: str, r
                         checkpoint: str, raw: str = "incidents_raw",
                         quarantine: str = "export_quarantine") -> None:
     """Keep ``database.<raw>`` and ``database.<quarantine>`` fed from landing lines."""
-    store, heads = f"{database}.export_line_store", f"{database}.export_headers"
+    pending, heads = f"{database}.export_pending_lines", f"{database}.export_headers"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         b = F.lit(batch_id).cast("long")
         lines = batch.select("file_name", "line_number", "line").withColumn("batch_id", b)
         lines = lines.persist()
-        sinks.replace_partitions(lines, store, f"{root}/export_line_store", ["batch_id"])
         new_heads = xl.file_headers(lines).withColumn("batch_id", b)
         sinks.replace_partitions(new_heads, heads, f"{root}/export_headers", ["batch_id"])
         session.catalog.refreshTable(heads)
-        session.catalog.refreshTable(store)
         known = session.table(heads).where(F.col("batch_id") <= b).dropDuplicates(["file_name"])
+        waiting = lines.join(known.select("file_name"), "file_name", "left_anti")
+        sinks.replace_partitions(waiting, pending, f"{root}/export_pending_lines", ["batch_id"])
+        session.catalog.refreshTable(pending)
         arrived = session.table(heads).where(F.col("batch_id") == b).select("file_name")
-        earlier = (session.table(store).where(F.col("batch_id") < b)
+        earlier = (session.table(pending).where(F.col("batch_id") < b)
                    .join(arrived, "file_name", "left_semi"))
         todo = lines.unionByName(earlier).drop("batch_id")
         classified = xl.classify_lines(todo, known).withColumn("batch_id", b)
