@@ -22,6 +22,9 @@ work from that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +82,20 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _each_report(action: Callable[[str], None]) -> None:
+    """Run ``action`` for every report at once.
+
+    Each action is a small job over the checkpointed counts; submitting them
+    from separate threads lets the scheduler run them side by side instead
+    of paying each job's latency in turn.  Errors are raised after all
+    actions have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        futures = [pool.submit(action, name) for name in REPORTS]
+    for f in futures:
+        f.result()
+
+
 def finished_report(counts: DataFrame, name: str) -> DataFrame:
     """One report, ranked and typed as published, from ``report_counts`` rows."""
     _, key, count = REPORTS[name]
@@ -119,11 +136,13 @@ def run_etl(spark: SparkSession, incidents: DataFrame, out_dir: str, database: s
     """
     table_dir = table_dir or f"{out_dir.rstrip('/')}-tables"
     counts = _checkpointed(report_counts(prepare_incidents(incidents, years), as_of_year))
-    for name in REPORTS:
+
+    def publish(name: str) -> None:
         sinks.write_report_folder(finished_report(counts, name), f"{out_dir}/{name}")
-    for name in REPORTS:
         sinks.load_report_folder(spark, f"{out_dir}/{name}", f"{database}.{name}",
                                  f"{table_dir}/{name}", mode="append")
+
+    _each_report(publish)
     return read_report_tables(spark, database)
 
 
@@ -137,7 +156,6 @@ def run_elt(spark: SparkSession, incidents: DataFrame, raw_table: str, raw_path:
     sinks.write_raw_table(prepared, raw_table, raw_path)
     raw = spark.table(raw_table)
     counts = _checkpointed(report_counts(raw, as_of_year, require_date=True))
-    for name in REPORTS:
-        sinks.query_to_table(spark, finished_report(counts, name), f"{database}.{name}",
-                             f"{table_dir}/{name}")
+    _each_report(lambda name: sinks.query_to_table(
+        spark, finished_report(counts, name), f"{database}.{name}", f"{table_dir}/{name}"))
     return read_report_tables(spark, database)
