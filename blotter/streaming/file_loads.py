@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from blotter.streaming.common import file_stream, run_until_caught_up
+from blotter.streaming.common import file_stream
 
 
 def load_new_files(spark: SparkSession, folder: str, table: str, table_path: str,
@@ -53,4 +53,4 @@ def load_folders(spark: SparkSession, root: str, database: str, table_root: str,
     return folders
 
 
-__all__ = ["load_folders", "load_new_files", "report_folders", "run_until_caught_up"]
+__all__ = ["load_folders", "load_new_files", "report_folders"]

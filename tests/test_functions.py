@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.functions.dates import is_blank, parse_incident_time, shift_timestamp
 from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
