@@ -6,7 +6,9 @@
   aggregation holds the counts per key in the checkpointed state store, and
   every micro-batch republishes the ranked report from the complete counts,
   replacing the result table.  Replaying a batch after a failure rewrites
-  the same result, so a restart never loses or double-counts rows.
+  the same result, so a restart never loses or double-counts rows.  Counts
+  are kept per year where a report's window depends on the as-of year, so
+  a run with a new as-of year publishes the new window from the same state.
 * ``validate_stream`` routes clean rows and flagged rows (with reasons) to
   two tables, each through its own exactly-once file sink.
 * ``latest_versions_stream`` merges every micro-batch into a current-state
@@ -17,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.filters import lagged_year, trailing_years
 from blotter.operators import quality
 from blotter.operators.counts import bottom_k, top_k
 from blotter.operators.prepare import prepare_incidents
@@ -53,31 +56,51 @@ def running_report(spark: SparkSession, counts: DataFrame,
                         checkpoint)
 
 
-# The streaming reports: name -> (counts of prepared rows, ranking of the counts).
-def report_counts(name: str, as_of_year: int):
-    """The streaming count plan and ranking step of one report."""
+def _by_year_and(key: Column, name: str, value: Column | None = None):
+    """A streaming count per (year, key), summed over a year window later."""
+    def counts(df: DataFrame) -> DataFrame:
+        agg = F.count(F.lit(1)) if value is None else F.count(value)
+        return df.groupBy(F.col("year"), key).agg(agg.alias(name))
+    return counts
+
+
+def _window_sum(counts: DataFrame, window: Column, key: str, name: str) -> DataFrame:
+    return (counts.where(window).groupBy(key)
+            .agg(F.sum(name).cast("bigint").alias(name)))
+
+
+def report_plan(name: str, as_of_year: int):
+    """The streaming count and the publishing step of one report.
+
+    Clock-dependent reports keep their running counts per (year, key) and
+    apply the year window when they publish, so the state does not depend on
+    the as-of year and stays bounded by years times keys.
+    """
+    reports.check_report_name(name)
     if name == "yearly_totals":
         return (reports.yearly_counts, lambda c: c.orderBy("year"))
     if name == "monthly_totals":
-        return (lambda df: reports.monthly_counts(df, as_of_year),
-                lambda c: c.orderBy(c["month"].asc_nulls_first()))
+        count = _by_year_and(F.month("date").alias("month"), "total_crimes", F.col("primary_type"))
+        return (count, lambda c: _window_sum(c, lagged_year("year", as_of_year, 5), "month",
+                                             "total_crimes")
+                .orderBy(F.col("month").asc_nulls_first()))
     if name == "top_theft_locations":
-        return (lambda df: reports.locations_for_type(df, reports.THEFT, as_of_year),
-                lambda c: top_k(c, "location_description", "count", 10))
+        count = _by_year_and(F.col("location_description"), "count")
+        return (lambda df: count(df.where(F.col("primary_type") == F.lit(reports.THEFT))),
+                lambda c: top_k(_window_sum(c, trailing_years("year", as_of_year, 3),
+                                            "location_description", "count"),
+                                "location_description", "count", 10))
     if name == "top_arrest_types":
         return (reports.arrest_counts_by_type,
                 lambda c: top_k(c, "primary_type", "arrest_count", 15))
-    if name == "quietest_night_locations":
-        return (reports.night_location_counts,
-                lambda c: bottom_k(c, "location_description", "location_count", 15))
-    reports.check_report_name(name)
-    raise KeyError(name)
+    return (reports.night_location_counts,
+            lambda c: bottom_k(c, "location_description", "location_count", 15))
 
 
 def stream_report(spark: SparkSession, stream: DataFrame, name: str, as_of_year: int,
                   table: str, table_path: str, checkpoint: str, years: int = 3) -> None:
     """Keep report ``name`` current in ``table`` while raw incidents stream in."""
-    count_fn, finish = report_counts(name, as_of_year)
+    count_fn, finish = report_plan(name, as_of_year)
     running_report(spark, count_fn(prepare_incidents(stream, years)), finish, table,
                    table_path, checkpoint)
 

@@ -64,3 +64,22 @@ def test_export_lines_stream_with_header_after_data(spark, scratch):
     got = sorted((r.file_name, r.line_number) for r in stream_lines.read_ingested(spark, db)
                  .collect())
     assert got == [("f1", 2), ("f1", 3), ("f1", 10), ("f1", 11), ("f2", 2)]
+
+
+def test_running_report_follows_a_new_as_of_year_without_reprocessing(spark, scratch):
+    db = new_database(spark, "s", f"{scratch}/db")
+    landing = f"{scratch}/landing"
+    df = edge_incidents(spark)
+    df.write.parquet(landing)
+    table, cp = f"{db}.monthly", f"{scratch}/cp"
+    for year in (AS_OF_YEAR, AS_OF_YEAR + 1):
+        stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
+                                       "monthly_totals", year, table, f"{scratch}/t", cp)
+    # A run without new files publishes nothing, so land one more file.
+    df.where("id = 1").write.mode("append").parquet(landing)
+    stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
+                                   "monthly_totals", AS_OF_YEAR + 1, table, f"{scratch}/t", cp)
+    spark.catalog.refreshTable(table)
+    got = [tuple(r) for r in spark.table(table).collect()]
+    prepared = prepare_incidents(df.unionByName(df.where("id = 1")))
+    assert got == [tuple(r) for r in reports.monthly_totals(prepared, AS_OF_YEAR + 1).collect()]
