@@ -440,3 +440,8 @@ def approx_top_arrest_types_job(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_quietest_night_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest night locations; rare keys need the exact aggregation."""
     return reports.quietest_night_locations(_prepared(spark, data_dir))
+
+
+def report_folder_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live files and markers per landing folder."""
+    return events.report_folder_audit(read_object_events(spark, data_dir))

@@ -30,6 +30,7 @@ CASES = {
     "live_objects": (jobs.live_objects_job, "blotter.operators.sql"),
     "latest_file_per_folder": (jobs.latest_file_per_folder_job, "blotter.operators.sql"),
     "file_arrival_load": (jobs.file_arrival_load_job, "blotter.operators.sql"),
+    "report_folder_audit": (jobs.report_folder_audit_job, "blotter.operators.sql"),
     "csv_scan": (jobs.csv_scan_job, "blotter.operators.sql"),
     "quarantine_export_lines": (jobs.quarantine_export_lines_job, "blotter.operators.sql"),
     "export_file_summary": (jobs.export_file_summary_job, "blotter.operators.sql"),
