@@ -33,9 +33,14 @@ from blotter.streaming.common import run_until_caught_up
 
 def ingest_incidents(stream: DataFrame, table: str, table_path: str, checkpoint: str,
                      years: int = 3) -> None:
-    """Append every arriving incident row, prepared, to the raw table."""
+    """Append every arriving incident row, prepared, to the raw table.
+
+    The table is partitioned by the prepared year, like the batch raw table,
+    so report year windows read only their partitions.
+    """
     prepared = prepare_incidents(stream, years)
-    query = (prepared.writeStream.format("parquet").option("path", table_path)
+    query = (prepared.writeStream.format("parquet").partitionBy("year")
+             .option("path", table_path)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).toTable(table))
     query.awaitTermination()
