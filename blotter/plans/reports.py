@@ -137,8 +137,12 @@ def quietest_night_locations(df: DataFrame, as_of_year: int | None = None,
 
 def hour_of_day_totals(df: DataFrame) -> DataFrame:
     """Rows per hour of the prepared date; no date forms the NULL hour."""
-    counts = count_rows_by(df, F.hour("date").alias("hour"), "n")
-    return counts.orderBy(F.col("hour").asc_nulls_first())
+    return hour_of_day_counts(df).orderBy(F.col("hour").asc_nulls_first())
+
+
+def hour_of_day_counts(df: DataFrame) -> DataFrame:
+    """The unordered counts behind ``hour_of_day_totals``."""
+    return count_rows_by(df, F.hour("date").alias("hour"), "n")
 
 
 def _yearly(df: DataFrame, as_of_year: int | None = None,

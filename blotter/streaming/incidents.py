@@ -131,3 +131,13 @@ def latest_versions_stream(spark: SparkSession, stream: DataFrame, table: str,
         sinks.merge_latest(batch.sparkSession, batch, table, table_path, key)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
+def stream_hour_of_day_totals(spark: SparkSession, stream: DataFrame, table: str,
+                              table_path: str, checkpoint: str, years: int = 3) -> None:
+    """Keep rows per hour of the prepared date current (no date: the NULL hour)."""
+    def finish(counts: DataFrame) -> DataFrame:
+        return counts.orderBy(F.col("hour").asc_nulls_first())
+
+    running_report(spark, reports.hour_of_day_counts(prepare_incidents(stream, years)), finish,
+                   table, table_path, checkpoint)
