@@ -141,7 +141,11 @@ def load_report_folder(spark: SparkSession, folder: str, table: str, path: str,
     write_table(df, table, path, mode=mode)
 
 
-BUCKET = "id_bucket"
+BUCKET_PREFIX = "id_bucket_of_"
+
+
+def _bucket_column(columns: list[str]) -> str | None:
+    return next((c for c in columns if c.startswith(BUCKET_PREFIX)), None)
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
@@ -154,25 +158,35 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
     partition overwrite).  Taking the latest version is idempotent, so
     merging a batch again -- after a restart, or in another order -- leaves
     the table unchanged, and an older version arriving late changes nothing.
-    ``buckets`` bounds how much one merge rewrites: a batch touching few ids
-    rewrites few buckets; size it so a bucket is a few files at full scale.
+
+    ``buckets`` applies when the table is created and bounds how much one
+    merge rewrites; size it so a bucket is a few files at full scale.  The
+    count is part of the bucket column's name (``id_bucket_of_<n>``), and an
+    existing table always keeps its own count, so keys never move buckets.
     """
     from blotter.operators.quality import latest_versions
 
-    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     register_existing(spark, table, path)
-    if not spark.catalog.tableExists(table):
-        write_table(latest_versions(updates, key), table, path, partition_by=[BUCKET],
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        spark.catalog.refreshTable(table)
+        current = spark.table(table)
+        column = _bucket_column(current.columns)
+        buckets = int(column[len(BUCKET_PREFIX):])
+    else:
+        column = f"{BUCKET_PREFIX}{buckets}"
+    updates = updates.withColumn(column, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    if not exists:
+        write_table(latest_versions(updates, key), table, path, partition_by=[column],
                     cluster=True)
         return
-    spark.catalog.refreshTable(table)
-    current = spark.table(table)
-    touched = current.join(updates.select(BUCKET).distinct(), BUCKET, "left_semi")
+    touched = current.join(updates.select(column).distinct(), column, "left_semi")
     merged = latest_versions(touched.unionByName(updates), key).select(*current.columns)
-    _overwrite_partitions(_clustered(merged.checkpoint(eager=True), [BUCKET]), table)
+    _overwrite_partitions(_clustered(merged.checkpoint(eager=True), [column]), table)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """A merged table without its bucket column."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BUCKET)
+    df = spark.table(table)
+    return df.drop(_bucket_column(df.columns))

@@ -96,3 +96,15 @@ def test_csv_reader_round_trip(spark, scratch):
     prepared = prepare_incidents(text)
     assert "Primary_Type" in prepared.columns
     assert [r.Year for r in prepared.collect()] == [2018, None]
+
+
+def test_merge_keeps_the_tables_bucket_count(spark, scratch):
+    db = new_database(spark, "t", f"{scratch}/db")
+    rows = [(i, f"v{i}", "01/01/2020 01:00:00 AM") for i in range(40)]
+    df = spark.createDataFrame(rows, "id bigint, v string, updated_on string")
+    sinks.merge_latest(spark, df, f"{db}.m", f"{scratch}/m", buckets=8)
+    newer = df.withColumn("updated_on", F.lit("01/02/2020 01:00:00 AM"))
+    sinks.merge_latest(spark, newer, f"{db}.m", f"{scratch}/m", buckets=64)
+    got = sinks.read_merged(spark, f"{db}.m")
+    assert got.count() == 40
+    assert {r.updated_on for r in got.collect()} == {"01/02/2020 01:00:00 AM"}
