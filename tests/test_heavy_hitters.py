@@ -9,6 +9,7 @@ from blotter.operators.heavy_hitters import approx_top_k, frequency_summary
 
 
 def skewed_rows(n=20000, seed=3):
+    """Made-up location keys: one hot key, NULLs and a long heavy tail."""
     rng = random.Random(seed)
     rows = []
     for _ in range(n):
