@@ -4,12 +4,14 @@ One run reads the export lines of files not yet ingested (an anti-join
 against the ingested-files ledger, which holds one row per file), parses and
 types them by header name, appends the accepted rows to the raw incident
 table and the rejected lines, with their reason, to the quarantine table,
-and finally records the files in the ledger.  A file already in the ledger
-is never ingested again.
+and -- only once both writes have succeeded -- records the files in the
+ledger.  A file already in the ledger is never ingested again.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,15 @@ def ingest_export_lines(spark: SparkSession, lines: DataFrame, database: str, ro
                   .select("file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS)
                   .checkpoint(eager=True))
     accepted = xl.typed_rows(classified)
-    sinks.write_table(accepted, f"{database}.{raw}", f"{root}/{raw}", mode="append")
-    sinks.write_table(xl.quarantined_lines(classified), f"{database}.{quarantine}",
-                      f"{root}/{quarantine}", mode="append")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(sinks.write_table, accepted, f"{database}.{raw}", f"{root}/{raw}",
+                        mode="append"),
+            pool.submit(sinks.write_table, xl.quarantined_lines(classified),
+                        f"{database}.{quarantine}", f"{root}/{quarantine}", mode="append"),
+        ]
+    for w in writes:
+        w.result()
     files = classified.select("file_name").distinct().withColumn(
         "ingested_at", F.current_timestamp())
     sinks.write_table(files, ledger_table, f"{root}/{ledger}", mode="append")
