@@ -57,3 +57,26 @@ def top_k_groups(df: DataFrame, key: str = "primary_type", k: int = 10) -> DataF
 def bottom_k_groups(df: DataFrame, key: str = "location_description", k: int = 15) -> DataFrame:
     """Rows per key value, the k smallest groups present."""
     return bottom_k(count_rows_by(df, key), key, "n", k)
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    spread: int = 64, salt_of: str | None = None) -> DataFrame:
+    """The first ``k`` rows of every group under ``order``, in two bounded steps.
+
+    A single window over a group would sort all of the group's rows in one
+    task.  Instead rows are first ranked within (group, hash salt) -- the
+    salt is a hash of ``salt_of`` (or of the whole row) into ``spread``
+    slices -- keeping k per slice; the final window then sees at most
+    ``k * spread`` rows per group.  The result is the same as one window,
+    because a row outside its slice's first k cannot be in the group's.
+    """
+    from pyspark.sql import Window
+
+    salt_cols = [F.col(salt_of)] if salt_of else [F.col(c) for c in df.columns]
+    salted = df.withColumn("_slice", F.pmod(F.xxhash64(*salt_cols), F.lit(spread)))
+    first = Window.partitionBy(*group, "_slice").orderBy(*order)
+    kept = (salted.withColumn("_rank", F.row_number().over(first))
+            .where(F.col("_rank") <= k).drop("_rank", "_slice"))
+    final = Window.partitionBy(*group).orderBy(*order)
+    return (kept.withColumn("_rank", F.row_number().over(final))
+            .where(F.col("_rank") <= k).drop("_rank"))

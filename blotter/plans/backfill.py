@@ -6,15 +6,17 @@ at a time would scan the input once per year.  Instead each row is expanded
 to the as-of years it counts for -- a row of year ``y`` is a theft of years
 ``Y = y..y+3`` and belongs to the monthly report of ``Y = y+5`` -- and one
 aggregation counts every (as-of year, key) at once.  The ten largest
-locations per as-of year are then picked by a window over the aggregated
-counts, which hold one row per (as-of year, location), not per incident.
+locations per as-of year are then picked from the aggregated counts (one
+row per as-of year and location, not per incident) by a two-step top-k per
+group, so no task ever ranks all locations of a year at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.counts import top_k_per_group
 from blotter.plans.reports import THEFT
 
 
@@ -31,10 +33,8 @@ def report_backfill(prepared: DataFrame, first_year: int = 2004, last_year: int
               .select(F.explode(theft_years).alias("as_of_year"), "location_description")
               .groupBy("as_of_year", "location_description")
               .agg(F.count(F.lit(1)).alias("n")))
-    rank = Window.partitionBy("as_of_year").orderBy(
-        F.col("n").desc(), F.col("location_description").asc_nulls_last())
-    top = (thefts.withColumn("rank", F.row_number().over(rank))
-           .where(F.col("rank") <= k)
+    order = [F.col("n").desc(), F.col("location_description").asc_nulls_last()]
+    top = (top_k_per_group(thefts, ["as_of_year"], order, k, salt_of="location_description")
            .select(F.col("as_of_year").cast("int"), F.lit("top_theft_locations").alias("report"),
                    F.col("location_description").alias("group_key"), "n"))
     monthly = (prepared.where((year + F.lit(lag)).between(first_year, last_year))

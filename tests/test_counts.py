@@ -39,3 +39,19 @@ def test_counts_do_not_depend_on_partitioning(spark):
     one = sorted(count_rows_by(df.coalesce(1), "location_description").collect(), key=repr)
     many = sorted(count_rows_by(df.repartition(5), "location_description").collect(), key=repr)
     assert one == many
+
+
+def test_top_k_per_group_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from blotter.operators.counts import top_k_per_group
+
+    rows = [(g, f"k{i}", (i * 7919 + g) % 23) for g in range(4) for i in range(300)]
+    rows += [(0, None, 22), (0, "k0", 22)]  # made-up ties and a NULL key
+    df = spark.createDataFrame(rows, "g int, key string, n int")
+    order = [F.col("n").desc(), F.col("key").asc_nulls_last()]
+    got = top_k_per_group(df, ["g"], order, 5, spread=7, salt_of="key")
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumn("r", F.row_number().over(w)).where("r <= 5").drop("r")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
