@@ -13,7 +13,7 @@ so every cut is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,8 +70,6 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     ``k * spread`` rows per group.  The result is the same as one window,
     because a row outside its slice's first k cannot be in the group's.
     """
-    from pyspark.sql import Window
-
     salt_cols = [F.col(salt_of)] if salt_of else [F.col(c) for c in df.columns]
     salted = df.withColumn("_slice", F.pmod(F.xxhash64(*salt_cols), F.lit(spread)))
     first = Window.partitionBy(*group, "_slice").orderBy(*order)

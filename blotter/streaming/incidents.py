@@ -52,13 +52,28 @@ def running_report(spark: SparkSession, counts: DataFrame,
     """Keep ``table`` equal to ``finish(all counts so far)``.
 
     ``counts`` is a streaming aggregation; its complete result is small (one
-    row per key) and is ranked and written by each micro-batch.
+    row per key) and each micro-batch stores it next to the report (as
+    ``<table>_counts``) before ranking it into ``table``.  Once the stream has
+    caught up, the report is published again from the stored counts, so a
+    changed ``finish`` -- a new as-of year -- takes effect even when no new
+    rows arrived.
     """
+    counts_table, counts_path = f"{table}_counts", f"{table_path}_counts"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(finish(batch), table, table_path, mode="overwrite")
+        session = batch.sparkSession
+        sinks.write_table(batch, counts_table, counts_path, mode="overwrite")
+        session.catalog.refreshTable(counts_table)
+        sinks.write_table(finish(session.table(counts_table)), table, table_path,
+                          mode="overwrite")
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish),
                         checkpoint)
+    sinks.register_existing(spark, counts_table, counts_path)
+    if spark.catalog.tableExists(counts_table):
+        spark.catalog.refreshTable(counts_table)
+        sinks.write_table(finish(spark.table(counts_table)), table, table_path,
+                          mode="overwrite")
 
 
 def _by_year_and(key: Column, name: str, value: Column | None = None):

@@ -75,7 +75,10 @@ def test_running_report_follows_a_new_as_of_year_without_reprocessing(spark, scr
     for year in (AS_OF_YEAR, AS_OF_YEAR + 1):
         stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
                                        "monthly_totals", year, table, f"{scratch}/t", cp)
-    # A run without new files publishes nothing, so land one more file.
+        spark.catalog.refreshTable(table)
+        got = [tuple(r) for r in spark.table(table).collect()]
+        want = reports.monthly_totals(prepare_incidents(df), year).collect()
+        assert got == [tuple(r) for r in want]
     df.where("id = 1").write.mode("append").parquet(landing)
     stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
                                    "monthly_totals", AS_OF_YEAR + 1, table, f"{scratch}/t", cp)
