@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import export_lines as xl
+from blotter.session import checkpointed
 from blotter.sources import sinks
 
 
@@ -30,9 +31,8 @@ def ingest_export_lines(spark: SparkSession, lines: DataFrame, database: str, ro
     sinks.register_existing(spark, ledger_table, f"{root}/{ledger}")
     if spark.catalog.tableExists(ledger_table):
         lines = lines.join(spark.table(ledger_table), "file_name", "left_anti")
-    classified = (xl.classify_lines(lines)
-                  .select("file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS)
-                  .checkpoint(eager=True))
+    classified = checkpointed(xl.classify_lines(lines).select(
+        "file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS))
     accepted = xl.typed_rows(classified)
     with ThreadPoolExecutor(max_workers=2) as pool:
         writes = [

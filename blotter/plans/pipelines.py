@@ -32,6 +32,7 @@ from blotter.functions.filters import hour_band, lagged_year, trailing_years, ye
 from blotter.operators.counts import bottom_k, top_k
 from blotter.operators.prepare import prepare_incidents
 from blotter.plans.reports import REPORTS, THEFT
+from blotter.session import checkpointed
 from blotter.sources import sinks
 
 REPORT_ROWS_SCHEMA = "report string, group_key string, n bigint"
@@ -78,10 +79,6 @@ def report_counts(prepared: DataFrame, as_of_year: int, require_date: bool = Fal
     return exploded.groupBy("report", "group_key").agg(F.sum("v").cast("bigint").alias("n"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _each_report(action: Callable[[str], None]) -> None:
     """Run ``action`` for every report at once.
 
@@ -135,7 +132,7 @@ def run_etl(spark: SparkSession, incidents: DataFrame, out_dir: str, database: s
     Returns the loaded tables as ``(report, group_key, n)`` rows.
     """
     table_dir = table_dir or f"{out_dir.rstrip('/')}-tables"
-    counts = _checkpointed(report_counts(prepare_incidents(incidents, years), as_of_year))
+    counts = checkpointed(report_counts(prepare_incidents(incidents, years), as_of_year))
 
     def publish(name: str) -> None:
         sinks.write_report_folder(finished_report(counts, name), f"{out_dir}/{name}")
@@ -155,7 +152,7 @@ def run_elt(spark: SparkSession, incidents: DataFrame, raw_table: str, raw_path:
     prepared = prepare_incidents(incidents, years)
     sinks.write_raw_table(prepared, raw_table, raw_path)
     raw = spark.table(raw_table)
-    counts = _checkpointed(report_counts(raw, as_of_year, require_date=True))
+    counts = checkpointed(report_counts(raw, as_of_year, require_date=True))
     _each_report(lambda name: sinks.query_to_table(
         spark, finished_report(counts, name), f"{database}.{name}", f"{table_dir}/{name}"))
     return read_report_tables(spark, database)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.names import normalized_names
+from blotter.session import checkpointed
 
 
 def write_report_folder(df: DataFrame, path: str) -> None:
@@ -182,7 +183,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
         return
     touched = current.join(updates.select(column).distinct(), column, "left_semi")
     merged = latest_versions(touched.unionByName(updates), key).select(*current.columns)
-    _overwrite_partitions(_clustered(merged.checkpoint(eager=True), [column]), table)
+    _overwrite_partitions(_clustered(checkpointed(merged), [column]), table)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
