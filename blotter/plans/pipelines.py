@@ -12,9 +12,10 @@ Both publish the same five reports (``blotter.plans.reports.REPORTS``):
   replacing each.  Its reports drop rows without a usable date.
 
 Instead of five scans of the input (one per report), both jobs compute the
-counts of all five reports in a single pass: every row contributes at most
-one entry per report through ``stack``, and one hash aggregation with a
-map-side partial step reduces them to (report, key) counts.  The counts are
+counts of all five reports in a single pass: every row yields at most one
+(report, key, contribution) entry per report -- an array exploded inside
+the scan's generated code -- and one hash aggregation with a map-side
+partial step reduces them to (report, key) counts.  The counts are
 tiny and are checkpointed to the shared checkpoint folder, which cuts the
 lineage so a lost executor never forces a rescan; ranking and writing then
 work from that.
@@ -35,9 +36,6 @@ from blotter.plans.reports import REPORTS, THEFT
 from blotter.session import checkpointed
 from blotter.sources import sinks
 
-REPORT_ROWS_SCHEMA = "report string, group_key string, n bigint"
-
-
 def report_counts(prepared: DataFrame, as_of_year: int, require_date: bool = False) -> DataFrame:
     """Full (unranked) counts of all five reports in one pass.
 
