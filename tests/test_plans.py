@@ -24,3 +24,11 @@ def test_reports_stay_in_the_jvm_and_read_few_columns(spark, data_root):
     assert "PythonUDF" not in text and "EvalPython" not in text
     scan = [line for line in text.splitlines() if "ReadSchema" in line]
     assert scan and "updated_on" not in scan[0] and "latitude" not in scan[0]
+
+
+def test_five_reports_cost_one_scan_and_one_shuffle(spark, data_root):
+    prepared = prepare_incidents(read_incidents(spark, f"{data_root}/sf0.001"))
+    text = plan(pipelines.report_counts(prepared, 2024))
+    assert text.count("FileScan parquet") == 1
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in text
