@@ -373,8 +373,10 @@ def export_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed export files twice; the raw table holds each line once."""
     work, db = _workspace(spark, "ingest")
-    for _ in range(2):
-        ingest.ingest_export_lines(spark, read_export_lines(spark, data_dir), db, work)
+    runs = [ingest.ingest_export_lines(spark, read_export_lines(spark, data_dir), db, work)
+            for _ in range(2)]
+    if not spark.catalog.tableExists(f"{db}.incidents_raw"):
+        return runs[0]
     return spark.table(f"{db}.incidents_raw")
 
 

@@ -34,6 +34,8 @@ def ingest_export_lines(spark: SparkSession, lines: DataFrame, database: str, ro
     classified = checkpointed(xl.classify_lines(lines).select(
         "file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS))
     accepted = xl.typed_rows(classified)
+    if classified.isEmpty():
+        return accepted
     with ThreadPoolExecutor(max_workers=2) as pool:
         writes = [
             pool.submit(sinks.write_table, accepted, f"{database}.{raw}", f"{root}/{raw}",

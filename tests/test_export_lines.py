@@ -68,3 +68,17 @@ def test_file_summary_adds_up(spark):
         11, 2, 1, 4, 4, 8)
     assert (f2.lines, f2.headers, f2.blank, f2.rejected, f2.accepted, f2.columns) == (
         3, 1, 1, 0, 1, 10)
+
+
+def test_ingest_of_nothing_writes_nothing(spark, scratch):
+    from blotter.plans.ingest import ingest_export_lines
+    from blotter.session import new_database
+
+    db = new_database(spark, "ingest", f"{scratch}/db")
+    empty = spark.createDataFrame([], SCHEMA)
+    assert ingest_export_lines(spark, empty, db, scratch).count() == 0
+    assert not spark.catalog.tableExists(f"{db}.incidents_raw")
+    first = ingest_export_lines(spark, lines(spark), db, scratch).count()
+    again = ingest_export_lines(spark, lines(spark), db, scratch).count()
+    assert (first, again) == (5, 0)
+    assert spark.table(f"{db}.incidents_raw").count() == 5
