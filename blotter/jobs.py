@@ -447,3 +447,8 @@ def approx_quietest_night_locations_job(spark: SparkSession, data_dir: str) -> D
 def report_folder_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live files and markers per landing folder."""
     return events.report_folder_audit(read_object_events(spark, data_dir))
+
+
+def type_location_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per offence type and location over the trailing four years."""
+    return reports.type_location_counts(_prepared(spark, data_dir), reports.current_year())

@@ -46,6 +46,18 @@ def locations_for_type(df: DataFrame, primary_type: str, as_of_year: int,
     return count_rows_by(rows, "location_description", "count")
 
 
+def type_location_counts(df: DataFrame, as_of_year: int, years_back: int = 3) -> DataFrame:
+    """Incidents per (offence type, location) in years ``Y-3..Y``; NULLs are groups.
+
+    The cross-tab behind every per-type location report: one aggregation
+    with a map-side partial step, however hot a type or location is.
+    -> ``primary_type string, location_description string, n bigint``.
+    """
+    rows = df.where(trailing_years("year", as_of_year, years_back))
+    return rows.groupBy("primary_type", "location_description").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def top_locations_for_type(df: DataFrame, primary_type: str, as_of_year: int,
                            k: int = 10, years_back: int = 3,
                            require_date: bool = False) -> DataFrame:

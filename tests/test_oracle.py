@@ -47,6 +47,7 @@ CASES = {
     "night_location_counts": (jobs.night_location_counts_job, "blotter.plans.sql"),
     "hour_of_day_totals": (jobs.hour_of_day_totals_job, "blotter.plans.sql"),
     "top_locations_for_type": (jobs.top_locations_for_type_job, "blotter.plans.sql"),
+    "type_location_counts": (jobs.type_location_counts_job, "blotter.plans.sql"),
     "sql_over_frame": (jobs.sql_over_frame_job, "blotter.plans.sql"),
     "run_named_report": (jobs.run_named_report_job, "blotter.plans.sql"),
     "report_backfill_as_of_years": (jobs.report_backfill_as_of_years_job, "blotter.plans.sql"),
