@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,19 +108,18 @@ def query_to_table(spark: SparkSession, query: DataFrame | str, table: str, path
     write_table(df, table, path, mode="overwrite")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+def _has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds readable data files (markers and hidden files aside)."""
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
         return False
-    return any(not s.getPath().getName().startswith(("_", "."))
-               for s in fs.listStatus(hpath))
+    return True
 
 
 def register_existing(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> bool:
     """Register ``path`` as ``table`` if the table is unknown but data is there."""
-    if spark.catalog.tableExists(table) or not _has_data(spark, path):
+    if spark.catalog.tableExists(table) or not _has_data(spark, path, fmt):
         return False
     spark.catalog.createTable(table, path=path, source=fmt)
     return True

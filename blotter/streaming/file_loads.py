@@ -13,6 +13,7 @@ for a latest-only table.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from blotter.streaming.common import file_stream
 
@@ -32,12 +33,24 @@ def load_new_files(spark: SparkSession, folder: str, table: str, table_path: str
 
 
 def report_folders(spark: SparkSession, root: str) -> list[str]:
-    """First-level folders of a landing root, skipping hidden and marker names."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+    """First-level folders of a landing root that hold data files.
+
+    The listing is a ``binaryFile`` read of paths only (file contents are
+    never loaded); hidden and marker files, ``_temporary`` included, are
+    skipped by the file index.  Only the folder names reach the Spark driver.
+    """
+    base = root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(base).select("path"))
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _literal(base.split("://")[-1]) + "/", "")
+    folders = (files.select(F.substring_index(rel, "/", 1).alias("folder"))
+               .where(F.instr(rel, "/") > 0).distinct())
+    return sorted(r.folder for r in folders.collect())
+
+
+def _literal(text: str) -> str:
+    """``text`` as a regular expression matching itself."""
+    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
 def load_folders(spark: SparkSession, root: str, database: str, table_root: str,
