@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from blotter.operators.prepare import prepare_incidents
 from blotter.plans import pipelines, reports
 from blotter.sources.readers import read_incidents
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_ranked_reports_use_take_ordered(spark, data_root):

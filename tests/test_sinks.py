@@ -12,6 +12,7 @@ from blotter.session import new_database
 from blotter.sources import sinks
 from blotter.sources.readers import read_incident_csv
 from tests.fixtures import edge_incidents
+from tests.test_plans import plan as physical_plan
 
 
 def data_files(folder):
@@ -56,7 +57,7 @@ def test_raw_table_partitions_by_year_with_null(spark, scratch):
     assert sorted(back.collect(), key=repr) == sorted(prepared.collect(), key=repr)
     parts = sorted(os.listdir(f"{scratch}/raw"))
     assert "year=__HIVE_DEFAULT_PARTITION__" in parts
-    plan = back.where(F.col("year") == 2017)._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(back.where(F.col("year") == 2017))
     assert "PartitionFilters" in plan and "year" in plan
 
 
