@@ -86,3 +86,22 @@ def test_running_report_follows_a_new_as_of_year_without_reprocessing(spark, scr
     got = [tuple(r) for r in spark.table(table).collect()]
     prepared = prepare_incidents(df.unionByName(df.where("id = 1")))
     assert got == [tuple(r) for r in reports.monthly_totals(prepared, AS_OF_YEAR + 1).collect()]
+
+
+def test_routed_notifications_ignore_later_redeliveries(spark, scratch):
+    from blotter.streaming import events as stream_events
+    from tests.test_events import ROWS, SCHEMA as EVENT_SCHEMA
+
+    db = new_database(spark, "s", f"{scratch}/db")
+    landing, table = f"{scratch}/landing", f"{db}.routed"
+    events = spark.createDataFrame(ROWS, EVENT_SCHEMA)
+    first = events.where("event_id IN ('e1', 'e2', 'e3', 'e4')").dropDuplicates(["event_id"])
+    later = events.where("event_id NOT IN ('e2', 'e3', 'e4')")  # holds e1 twice more
+    for piece in (first, later, None):
+        if piece is not None:
+            piece.coalesce(1).write.mode("append").parquet(landing)
+        stream_events.route_events_stream(spark, file_stream(spark, landing, events.schema),
+                                          table, f"{scratch}/t", f"{scratch}/cp")
+    got = stream_events.read_routed(spark, table).collect()
+    assert len(got) == len({r[0] for r in ROWS}) == 13
+    assert {r.event_id: r.action for r in got}["e1"] == "load"
