@@ -105,3 +105,32 @@ def test_routed_notifications_ignore_later_redeliveries(spark, scratch):
     got = stream_events.read_routed(spark, table).collect()
     assert len(got) == len({r[0] for r in ROWS}) == 13
     assert {r.event_id: r.action for r in got}["e1"] == "load"
+
+
+def test_export_lines_stream_recovers_from_a_failed_batch(spark, scratch, monkeypatch):
+    import pytest
+
+    from blotter.sources import sinks as sink_module
+
+    db = new_database(spark, "s", f"{scratch}/db")
+    landing = f"{scratch}/landing"
+    df = spark.createDataFrame(LINES, LINE_SCHEMA)
+    df.coalesce(1).write.parquet(landing)
+    real = sink_module.replace_partitions
+    calls = {"n": 0}
+
+    def failing(frame, table, path, partition_by):
+        if table.endswith("incidents_raw") and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("simulated loss in the middle of a batch")
+        return real(frame, table, path, partition_by)
+
+    monkeypatch.setattr(sink_module, "replace_partitions", failing)
+    with pytest.raises(Exception):
+        stream_lines.ingest_lines_stream(spark, file_stream(spark, landing, df.schema), db,
+                                         scratch, f"{scratch}/cp")
+    stream_lines.ingest_lines_stream(spark, file_stream(spark, landing, df.schema), db,
+                                     scratch, f"{scratch}/cp")
+    got = sorted((r.file_name, r.line_number) for r in stream_lines.read_ingested(spark, db)
+                 .collect())
+    assert got == [("f1", 2), ("f1", 3), ("f1", 10), ("f1", 11), ("f2", 2)]
