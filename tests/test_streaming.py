@@ -134,3 +134,37 @@ def test_export_lines_stream_recovers_from_a_failed_batch(spark, scratch, monkey
     got = sorted((r.file_name, r.line_number) for r in stream_lines.read_ingested(spark, db)
                  .collect())
     assert got == [("f1", 2), ("f1", 3), ("f1", 10), ("f1", 11), ("f2", 2)]
+
+
+def test_running_report_recovers_from_a_failed_publish(spark, scratch, monkeypatch):
+    import pytest
+
+    from blotter.sources import sinks as sink_module
+
+    db = new_database(spark, "s", f"{scratch}/db")
+    landing, table = f"{scratch}/landing", f"{db}.yearly"
+    df = edge_incidents(spark)
+    df.where("id <= 6").write.parquet(landing)
+    stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
+                                   "yearly_totals", AS_OF_YEAR, table, f"{scratch}/t",
+                                   f"{scratch}/cp")
+    df.where("id > 6").write.mode("append").parquet(landing)
+    real = sink_module.write_table
+    calls = {"n": 0}
+
+    def failing(frame, name, path, *args, **kwargs):
+        if name == table and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("simulated loss while publishing")
+        return real(frame, name, path, *args, **kwargs)
+
+    monkeypatch.setattr(sink_module, "write_table", failing)
+    with pytest.raises(Exception):
+        stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
+                                       "yearly_totals", AS_OF_YEAR, table, f"{scratch}/t",
+                                       f"{scratch}/cp")
+    stream_incidents.stream_report(spark, file_stream(spark, landing, df.schema),
+                                   "yearly_totals", AS_OF_YEAR, table, f"{scratch}/t",
+                                   f"{scratch}/cp")
+    spark.catalog.refreshTable(table)
+    assert [tuple(r) for r in spark.table(table).collect()] == EXPECTED["yearly_totals"]
