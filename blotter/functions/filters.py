@@ -43,3 +43,23 @@ def hour_band(ts: Column | str, start: int = 22, end: int = 4) -> Column:
         raise ValueError("hours must lie in 0..23")
     span = (end - start) % 24
     return F.pmod(F.hour(_col(ts)) - F.lit(start), F.lit(24)) <= F.lit(span)
+
+
+def may_be_in_hour_band(text: Column | str, start: int = 22, end: int = 4) -> Column:
+    """A cheap pre-check on raw incident time text for ``hour_band``.
+
+    Reads the hour and AM/PM straight from the text with string slicing and
+    keeps every row whose text could parse to an hour in the band (and rows
+    it cannot read, which the full test then decides).  It never drops a row
+    that ``hour_band`` on the parsed, shifted date would keep -- a calendar
+    shift never changes the time of day -- so applying it before parsing
+    only saves work.
+    """
+    text = _col(text)
+    clock = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
+    hour12 = F.substring_index(clock, ":", 1).try_cast("int")
+    pm = F.upper(F.substring_index(text, " ", -1)) == F.lit("PM")
+    hour24 = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    span = (end - start) % 24
+    in_band = F.pmod(hour24 - F.lit(start), F.lit(24)) <= F.lit(span)
+    return F.coalesce(in_band, F.lit(True))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
-from blotter.functions.filters import hour_band, lagged_year, trailing_years, year_range
+from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
+                                      trailing_years, year_range)
 from blotter.operators import counts, events, export_lines, heavy_hitters, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
@@ -152,14 +153,20 @@ def arrest_counts_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.arrest_counts_by_type(_prepared(spark, data_dir))
 
 
+def _night_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows that may fall in the night band, pre-checked on the raw text."""
+    raw = read_incidents(spark, data_dir)
+    return prepare_incidents(raw.where(may_be_in_hour_band("date", 22, 4)))
+
+
 def quietest_night_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 locations with fewest night-time incidents."""
-    return reports.quietest_night_locations(_prepared(spark, data_dir))
+    return reports.quietest_night_locations(_night_candidates(spark, data_dir))
 
 
 def night_location_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night-time incidents per location."""
-    return reports.night_location_counts(_prepared(spark, data_dir))
+    return reports.night_location_counts(_night_candidates(spark, data_dir))
 
 
 def hour_of_day_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time, shift_timestamp
+from blotter.functions.filters import hour_band, may_be_in_hour_band
 from blotter.operators.prepare import prepare_incidents
 from blotter.plans import pipelines, reports
 
@@ -94,3 +95,13 @@ def test_report_invariants(spark, rows):
     night = reports.night_location_counts(prepared).agg(F.sum("location_count")).collect()[0][0]
     assert (night or 0) == prepared.where(
         (F.hour("date") >= 22) | (F.hour("date") <= 4)).count()
+
+
+@SETTINGS
+@given(st.lists(date_texts(), min_size=1, max_size=150),
+       st.integers(0, 23), st.integers(0, 23))
+def test_hour_pre_check_never_drops_a_kept_row(spark, texts, start, end):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    full = hour_band(shift_timestamp(parse_incident_time("t"), 3), start, end)
+    bad = df.where(F.coalesce(full, F.lit(False)) & ~may_be_in_hour_band("t", start, end))
+    assert bad.count() == 0
