@@ -63,3 +63,15 @@ def may_be_in_hour_band(text: Column | str, start: int = 22, end: int = 4) -> Co
     span = (end - start) % 24
     in_band = F.pmod(hour24 - F.lit(start), F.lit(24)) <= F.lit(span)
     return F.coalesce(in_band, F.lit(True))
+
+
+def raw_year_between(lo: int, hi: int, shift: int, year: Column | str = "year") -> Column:
+    """The raw-row form of ``lo <= year + shift <= hi``.
+
+    Preparation adds a fixed number of years, so a window on the prepared
+    year is the same window on the raw column moved back by the shift.
+    Stated on the raw column it reaches the Parquet scan (row-group
+    statistics, partition pruning), which the shifted expression cannot.
+    An integer column needs no cast, so the comparison stays pushable.
+    """
+    return _col(year).try_cast("int").between(lo - shift, hi - shift)

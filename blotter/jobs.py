@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
-                                      trailing_years, year_range)
+                                      raw_year_between, trailing_years, year_range)
 from blotter.operators import counts, events, export_lines, heavy_hitters, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
@@ -28,8 +28,27 @@ from blotter.streaming import file_loads
 FEATURED_TYPE = "BATTERY"
 
 
+SHIFT = 3
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_incidents(read_incidents(spark, data_dir))
+    return prepare_incidents(read_incidents(spark, data_dir), SHIFT)
+
+
+def _prepared_years(spark: SparkSession, data_dir: str, lo: int, hi: int) -> DataFrame:
+    """Prepared rows whose prepared year lies in ``lo..hi``, filtered at the scan."""
+    raw = read_incidents(spark, data_dir).where(raw_year_between(lo, hi, SHIFT))
+    return prepare_incidents(raw, SHIFT)
+
+
+def _trailing(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    year = reports.current_year()
+    return _prepared_years(spark, data_dir, year - n, year)
+
+
+def _lagged(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    year = reports.current_year() - n
+    return _prepared_years(spark, data_dir, year, year)
 
 
 # -- preparation ---------------------------------------------------------------
@@ -67,17 +86,22 @@ def _filtered(spark: SparkSession, data_dir: str, predicate) -> DataFrame:
 
 def filter_trailing_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of prepared years ``Y-3..Y``."""
-    return _filtered(spark, data_dir, trailing_years("year", reports.current_year(), 3))
+    year = reports.current_year()
+    return (_prepared_years(spark, data_dir, year - 3, year)
+            .where(trailing_years("year", year, 3)).select("id", "year", "date"))
 
 
 def filter_lagged_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of prepared year ``Y-5``."""
-    return _filtered(spark, data_dir, lagged_year("year", reports.current_year(), 5))
+    year = reports.current_year()
+    return (_prepared_years(spark, data_dir, year - 5, year - 5)
+            .where(lagged_year("year", year, 5)).select("id", "year", "date"))
 
 
 def filter_year_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of prepared years 2016..2019."""
-    return _filtered(spark, data_dir, year_range("year", 2016, 2019))
+    return (_prepared_years(spark, data_dir, 2016, 2019)
+            .where(year_range("year", 2016, 2019)).select("id", "year", "date"))
 
 
 def filter_hour_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,29 +136,29 @@ def bottom_k_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top theft locations, every row counted (extract-transform-load form)."""
-    return reports.top_theft_locations(_prepared(spark, data_dir), reports.current_year())
+    return reports.top_theft_locations(_trailing(spark, data_dir), reports.current_year())
 
 
 def top_theft_locations_dated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top theft locations among rows with a usable date (raw-table form)."""
-    return reports.top_theft_locations(_prepared(spark, data_dir), reports.current_year(),
+    return reports.top_theft_locations(_trailing(spark, data_dir), reports.current_year(),
                                        require_date=True)
 
 
 def monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of prepared year ``Y-5``, no date as the NULL month."""
-    return reports.monthly_totals(_prepared(spark, data_dir), reports.current_year())
+    return reports.monthly_totals(_lagged(spark, data_dir), reports.current_year())
 
 
 def monthly_totals_dated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of prepared year ``Y-5`` among rows with a date."""
-    return reports.monthly_totals(_prepared(spark, data_dir), reports.current_year(),
+    return reports.monthly_totals(_lagged(spark, data_dir), reports.current_year(),
                                   require_date=True)
 
 
 def monthly_totals_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals pooled over prepared years ``Y-5..Y``."""
-    return reports.monthly_totals(_prepared(spark, data_dir), reports.current_year(),
+    return reports.monthly_totals(_trailing(spark, data_dir, 5), reports.current_year(),
                                   trailing=True)
 
 
@@ -145,12 +169,12 @@ def yearly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_arrest_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 offence types with most arrests in prepared years 2016..2019."""
-    return reports.top_arrest_types(_prepared(spark, data_dir))
+    return reports.top_arrest_types(_prepared_years(spark, data_dir, 2016, 2019))
 
 
 def arrest_counts_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrests per offence type in prepared years 2016..2019."""
-    return reports.arrest_counts_by_type(_prepared(spark, data_dir))
+    return reports.arrest_counts_by_type(_prepared_years(spark, data_dir, 2016, 2019))
 
 
 def _night_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +200,7 @@ def hour_of_day_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_locations_for_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 leading locations of the featured offence type."""
-    return reports.top_locations_for_type(_prepared(spark, data_dir), FEATURED_TYPE,
+    return reports.top_locations_for_type(_trailing(spark, data_dir), FEATURED_TYPE,
                                           reports.current_year())
 
 
@@ -458,4 +482,4 @@ def report_folder_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_location_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per offence type and location over the trailing four years."""
-    return reports.type_location_counts(_prepared(spark, data_dir), reports.current_year())
+    return reports.type_location_counts(_trailing(spark, data_dir), reports.current_year())

@@ -39,3 +39,13 @@ def test_five_reports_cost_one_scan_and_one_shuffle(spark, data_root):
     assert text.count("FileScan parquet") == 1
     assert text.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in text
+
+
+def test_year_windows_reach_the_parquet_scan(spark, data_root):
+    from blotter import jobs
+
+    text = plan(jobs.top_arrest_types_job(spark, f"{data_root}/sf0.001"))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert pushed
+    assert "GreaterThanOrEqual(year,2013)" in pushed[0]
+    assert "LessThanOrEqual(year,2016)" in pushed[0]
