@@ -455,7 +455,7 @@ def stream_route_by_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading theft locations of the trailing years from bounded summaries."""
-    prepared = _prepared(spark, data_dir)
+    prepared = _trailing(spark, data_dir)
     year = reports.current_year()
     thefts = prepared.where((F.col("primary_type") == F.lit(reports.THEFT))
                             & trailing_years("year", year, 3))
@@ -464,7 +464,7 @@ def approx_top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_arrest_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offence types with most arrests in 2016..2019 from bounded summaries."""
-    prepared = _prepared(spark, data_dir)
+    prepared = _prepared_years(spark, data_dir, 2016, 2019)
     arrests = prepared.where(F.col("arrest").try_cast("boolean") & year_range("year", 2016, 2019))
     has_type = F.when(F.col("primary_type").isNotNull(), 1).otherwise(0)
     return heavy_hitters.approx_top_k(arrests, "primary_type", 15, "arrest_count", has_type)
