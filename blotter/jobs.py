@@ -10,6 +10,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -376,10 +378,15 @@ def validate_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split incidents into a clean and a quarantine table; the quarantine read back."""
     work, db = _workspace(spark, "validate")
     incidents = read_incidents(spark, data_dir)
-    sinks.write_table(quality.clean_rows(incidents), f"{db}.incidents_clean",
-                      f"{work}/incidents_clean")
-    sinks.write_table(quality.quarantined_rows(incidents), f"{db}.incidents_quarantine",
-                      f"{work}/incidents_quarantine")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(sinks.write_table, quality.clean_rows(incidents),
+                        f"{db}.incidents_clean", f"{work}/incidents_clean"),
+            pool.submit(sinks.write_table, quality.quarantined_rows(incidents),
+                        f"{db}.incidents_quarantine", f"{work}/incidents_quarantine"),
+        ]
+    for w in writes:
+        w.result()
     return spark.table(f"{db}.incidents_quarantine").select("id", "updated_on", "reasons")
 
 
