@@ -100,3 +100,16 @@ def test_normalized_names():
         "Primary_Type", "a__b", "a-b", "ID"]
     with pytest.raises(ValueError):
         normalized_names(["a b", "a_b"])
+
+
+def test_raw_year_between_matches_the_shifted_window(spark):
+    from blotter.functions.dates import shift_year
+    from blotter.functions.filters import raw_year_between
+
+    # Made-up year texts as an untyped CSV read yields them, junk included.
+    texts = [("2013",), ("2016",), ("2017",), (" 2015",), ("x",), (None,), ("2012",)]
+    df = spark.createDataFrame(texts, "year string")
+    pre = sorted(str(r[0]) for r in df.where(raw_year_between(2016, 2019, 3)).collect())
+    post = sorted(str(r[0]) for r in df.where(shift_year("year", 3).between(2016, 2019))
+                  .collect())
+    assert pre == post
