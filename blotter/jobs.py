@@ -82,10 +82,6 @@ def prepare_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- filters -------------------------------------------------------------------
 
-def _filtered(spark: SparkSession, data_dir: str, predicate) -> DataFrame:
-    return _prepared(spark, data_dir).where(predicate).select("id", "year", "date")
-
-
 def filter_trailing_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of prepared years ``Y-3..Y``."""
     year = reports.current_year()
@@ -108,7 +104,8 @@ def filter_year_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_hour_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose prepared time is 22:00:00 through 04:59:59."""
-    return _filtered(spark, data_dir, hour_band("date", 22, 4))
+    return (_night_candidates(spark, data_dir).where(hour_band("date", 22, 4))
+            .select("id", "year", "date"))
 
 
 # -- grouped counts ------------------------------------------------------------
