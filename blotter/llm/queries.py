@@ -6,11 +6,14 @@ derives what it publishes from the operator's output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import mixing
+from blotter.llm import mixing, packing, simhash, token_files
 from blotter.llm.rows import keyed, word_count
+from blotter.session import new_work_dir
 from blotter.sources.readers import read_table
 
 
@@ -25,3 +28,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(taken, "row", "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token-id files and list what the files hold."""
+    files = token_files.write_token_files(
+        read_table(spark, data_dir, "documents"), new_work_dir(spark, "token-ids"),
+        _tokenizer("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(files)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens."""
+    return packing.pack(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents and name the near-duplicate group of each."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "fingerprint", "component_id", "kept")
