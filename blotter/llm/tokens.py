@@ -3,13 +3,14 @@
 The tokenizers used here never form a token across a change from text to white
 space.  A text can therefore be cut in front of every run of white space and the ids
 of the parts put together.  Parts repeat far more often than texts do, so their ids
-are kept between batches.
+are kept between texts.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -18,37 +19,57 @@ from tokenizers import Tokenizer
 PART = re.compile(r"\s*\S+|\s+")
 # Python and the tokenizers disagree on whether these are white space: such texts go in whole.
 UNCLEAR = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]")
+PLAIN = re.compile(r" ?[A-Za-z]+")
+# How a tokenizer may spell a plain word for its own model, tried in turn.
+SPELLINGS = (lambda word: word.replace(" ", "Ġ"), lambda word: word.strip().lower())
+PROBES = ("The", " the", " Zyxqv", "worthwhile", " A", "xXx")
 
 
-class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``kept`` parts."""
+class _UnclearText(Exception):
+    """A text has to be encoded whole."""
 
-    def __init__(self, path: str, kept: int = 300_000):
+
+class TextEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids; maps up to ``kept`` parts to theirs."""
+
+    def __init__(self, path: str, kept: int = 700_000):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.kept = kept
-        self.known: dict[str, bytes] = {}
+        self.kept, self.model = kept, self.tokenizer.model
+        self.spell = next((s for s in SPELLINGS if all(
+            self._whole(w) == self._word(s, w) for w in PROBES)), None)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def _word(self, spell: Callable[[str], str], word: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spell(word))])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def __missing__(self, part: str) -> bytes:
+        if UNCLEAR.search(part):
+            raise _UnclearText
+        if self.spell and PLAIN.fullmatch(part):
+            ids = self._word(self.spell, part)
+        elif part[-1] in ".," and part[-2:-1].lower().isalpha():
+            ids = self[part[:-1]] + self[part[-1]]  # a mark after a letter is always its own token
+        else:
+            ids = self._whole(part)
+        if len(self) >= self.kept:
+            self.clear()
+        self[part] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; null and empty texts have none."""
         if not text:
             return b""
-        if UNCLEAR.search(text):
-            return self._encode([text])[0]
-        parts = PART.findall(text)
-        new = list(set(parts).difference(self.known))
-        if len(self.known) + len(new) > self.kept:
-            self.known = {}
-            new = list(set(parts))
-        for i in range(0, len(new), 10_000):
-            batch = new[i:i + 10_000]
-            self.known.update(zip(batch, self._encode(batch)))
-        return b"".join(map(self.known.__getitem__, parts))
+        try:
+            return b"".join(map(self.__getitem__, PART.findall(text)))
+        except _UnclearText:
+            return self._whole(text)
 
 
 @lru_cache(maxsize=4)
