@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import mixing, packing, simhash, token_files
+from blotter.llm import (byte_repeats, line_runs, mixing, neighbours, packing, page_text, simhash,
+                         token_files, toxicity, vector_duplicates)
 from blotter.llm.rows import keyed, word_count
 from blotter.session import new_work_dir
 from blotter.sources.readers import read_table
@@ -51,3 +52,46 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint all documents and name the near-duplicate group of each."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "fingerprint", "component_id", "kept")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents what an earlier one has too, in strings of at least 50 bytes."""
+    return byte_repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def held_out(doc_id: str) -> Column:
+    """The quarter of documents that no model learns from; it includes those without an id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(True))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a network trained on labels outside the held-out quarter."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding, searched among all embeddings."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.filter("vec_id % 20 = 0"))
+
+
+def line_run_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later copies of line runs of 50 or more words."""
+    return line_runs.without_repeated_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", "n_lines", "n_removed")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings of a label with a cosine of at least 0.93 and name their groups."""
+    return vector_duplicates.duplicate_vectors(read_table(spark, data_dir, "embeddings"))
