@@ -49,7 +49,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
     year = args.as_of_year or reports.current_year()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}")
+    databases = {args.database}
+    if args.job == "elt" and "." in args.raw_table:
+        databases.add(args.raw_table.rpartition(".")[0])
+    for database in databases:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     incidents = _read(spark, args.input, args.format, not args.no_infer_schema)
     if args.job == "etl":
         return pipelines.run_etl(spark, incidents, args.out, args.database, year,

@@ -3,7 +3,7 @@
 Each function reads the input tables it needs from ``data_dir`` (Parquet
 files named after the tables), runs the job over all of their rows and
 returns the resulting DataFrame without collecting it.  Jobs that stand for
-"now" resolve the as-of year once, from today's date.  Jobs that write
+"now" take an ``as_of_year``; without one they read today's date once.  Jobs that write
 folders, tables or checkpoints do so below the session's shared checkpoint
 folder and return what they wrote, read back.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
                                       raw_year_between, trailing_years, year_range)
-from blotter.operators import counts, events, export_lines, heavy_hitters, quality
+from blotter.operators import counts, events, export_lines, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
-from blotter.plans import backfill, ingest, pipelines, reports, sql_reports
+from blotter.plans import arrivals, backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
 from blotter.sources import sinks
-from blotter.sources.readers import read_export_lines, read_incidents, read_object_events
+from blotter.sources.readers import (read_export_lines, read_incidents, read_object_events,
+                                     read_table)
 from blotter.streaming import file_loads
 
 # The offence type the per-type location report is published for.
@@ -43,14 +44,12 @@ def _prepared_years(spark: SparkSession, data_dir: str, lo: int, hi: int) -> Dat
     return prepare_incidents(raw, SHIFT)
 
 
-def _trailing(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    year = reports.current_year()
+def _trailing(spark: SparkSession, data_dir: str, year: int, n: int = 3) -> DataFrame:
     return _prepared_years(spark, data_dir, year - n, year)
 
 
-def _lagged(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    year = reports.current_year() - n
-    return _prepared_years(spark, data_dir, year, year)
+def _lagged(spark: SparkSession, data_dir: str, year: int, n: int = 5) -> DataFrame:
+    return _prepared_years(spark, data_dir, year - n, year - n)
 
 
 # -- preparation ---------------------------------------------------------------
@@ -82,16 +81,18 @@ def prepare_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- filters -------------------------------------------------------------------
 
-def filter_trailing_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_trailing_years_job(spark: SparkSession, data_dir: str,
+                              as_of_year: int | None = None) -> DataFrame:
     """Rows of prepared years ``Y-3..Y``."""
-    year = reports.current_year()
+    year = as_of_year or reports.current_year()
     return (_prepared_years(spark, data_dir, year - 3, year)
             .where(trailing_years("year", year, 3)).select("id", "year", "date"))
 
 
-def filter_lagged_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_lagged_year_job(spark: SparkSession, data_dir: str,
+                           as_of_year: int | None = None) -> DataFrame:
     """Rows of prepared year ``Y-5``."""
-    year = reports.current_year()
+    year = as_of_year or reports.current_year()
     return (_prepared_years(spark, data_dir, year - 5, year - 5)
             .where(lagged_year("year", year, 5)).select("id", "year", "date"))
 
@@ -133,31 +134,41 @@ def bottom_k_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports -------------------------------------------------------------------
 
-def top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_theft_locations_job(spark: SparkSession, data_dir: str,
+                            as_of_year: int | None = None) -> DataFrame:
     """Top theft locations, every row counted (extract-transform-load form)."""
-    return reports.top_theft_locations(_trailing(spark, data_dir), reports.current_year())
+    year = as_of_year or reports.current_year()
+    return reports.top_theft_locations(_trailing(spark, data_dir, year), year)
 
 
-def top_theft_locations_dated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_theft_locations_dated_job(spark: SparkSession, data_dir: str,
+                                  as_of_year: int | None = None) -> DataFrame:
     """Top theft locations among rows with a usable date (raw-table form)."""
-    return reports.top_theft_locations(_trailing(spark, data_dir), reports.current_year(),
+    year = as_of_year or reports.current_year()
+    return reports.top_theft_locations(_trailing(spark, data_dir, year), year,
                                        require_date=True)
 
 
-def monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_totals_job(spark: SparkSession, data_dir: str,
+                       as_of_year: int | None = None) -> DataFrame:
     """Monthly totals of prepared year ``Y-5``, no date as the NULL month."""
-    return reports.monthly_totals(_lagged(spark, data_dir), reports.current_year())
+    year = as_of_year or reports.current_year()
+    return reports.monthly_totals(_lagged(spark, data_dir, year), year)
 
 
-def monthly_totals_dated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_totals_dated_job(spark: SparkSession, data_dir: str,
+                             as_of_year: int | None = None) -> DataFrame:
     """Monthly totals of prepared year ``Y-5`` among rows with a date."""
-    return reports.monthly_totals(_lagged(spark, data_dir), reports.current_year(),
+    year = as_of_year or reports.current_year()
+    return reports.monthly_totals(_lagged(spark, data_dir, year), year,
                                   require_date=True)
 
 
-def monthly_totals_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_totals_trailing_job(spark: SparkSession, data_dir: str,
+                                as_of_year: int | None = None) -> DataFrame:
     """Monthly totals pooled over prepared years ``Y-5..Y``."""
-    return reports.monthly_totals(_trailing(spark, data_dir, 5), reports.current_year(),
+    year = as_of_year or reports.current_year()
+    return reports.monthly_totals(_trailing(spark, data_dir, year, 5), year,
                                   trailing=True)
 
 
@@ -197,25 +208,30 @@ def hour_of_day_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hour_of_day_totals(_prepared(spark, data_dir))
 
 
-def top_locations_for_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_locations_for_type_job(spark: SparkSession, data_dir: str,
+                               as_of_year: int | None = None) -> DataFrame:
     """The 10 leading locations of the featured offence type."""
-    return reports.top_locations_for_type(_trailing(spark, data_dir), FEATURED_TYPE,
-                                          reports.current_year())
+    year = as_of_year or reports.current_year()
+    return reports.top_locations_for_type(_trailing(spark, data_dir, year), FEATURED_TYPE,
+                                          year)
 
 
 # -- SQL, named reports and backfills -----------------------------------------
 
-def sql_over_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_over_frame_job(spark: SparkSession, data_dir: str,
+                       as_of_year: int | None = None) -> DataFrame:
     """The theft-locations report as SQL over the prepared frame."""
-    return sql_reports.sql_over_frame(spark, _prepared(spark, data_dir), reports.current_year())
+    year = as_of_year or reports.current_year()
+    return sql_reports.sql_over_frame(spark, _prepared(spark, data_dir), year)
 
 
 def run_named_report_job(spark: SparkSession, data_dir: str,
                          name: str = "top_theft_locations",
-                         require_date: bool = False) -> DataFrame:
+                         require_date: bool = False, as_of_year: int | None = None) -> DataFrame:
     """One report chosen by name; the name is checked before any data is read."""
+    year = as_of_year or reports.current_year()
     reports.check_report_name(name)
-    return reports.run_named_report(_prepared(spark, data_dir), name, reports.current_year(),
+    return reports.run_named_report(_prepared(spark, data_dir), name, year,
                                     require_date)
 
 
@@ -231,25 +247,30 @@ def _workspace(spark: SparkSession, label: str) -> tuple[str, str]:
     return work, new_database(spark, label, f"{work}/db")
 
 
-def etl_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_reports_job(spark: SparkSession, data_dir: str,
+                    as_of_year: int | None = None) -> DataFrame:
     """Run the extract-transform-load job once; the loaded tables as report rows."""
+    year = as_of_year or reports.current_year()
     work, db = _workspace(spark, "etl")
     return pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports", db,
-                             reports.current_year(), table_dir=f"{work}/tables")
+                             year, table_dir=f"{work}/tables")
 
 
-def elt_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def elt_reports_job(spark: SparkSession, data_dir: str,
+                    as_of_year: int | None = None) -> DataFrame:
     """Run the extract-load-transform job once; the report tables as report rows."""
+    year = as_of_year or reports.current_year()
     work, db = _workspace(spark, "elt")
     return pipelines.run_elt(spark, read_incidents(spark, data_dir), f"{db}.crime_data",
                              f"{work}/raw/crime_data", db, f"{work}/tables",
-                             reports.current_year())
+                             year)
 
 
-def etl_rerun_loaded_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_rerun_loaded_tables_job(spark: SparkSession, data_dir: str,
+                                as_of_year: int | None = None) -> DataFrame:
     """Run the extract-transform-load job twice; each loaded row with its copy count."""
+    year = as_of_year or reports.current_year()
     work, db = _workspace(spark, "etl-rerun")
-    year = reports.current_year()
     for _ in range(2):
         loaded = pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports",
                                    db, year, table_dir=f"{work}/tables")
@@ -258,11 +279,10 @@ def etl_rerun_loaded_tables_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def raw_table_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the prepared rows to the year-partitioned raw table twice; read it back."""
+    """Write the prepared rows to the year-partitioned raw table; read it back."""
     work, db = _workspace(spark, "raw")
     prepared = _prepared(spark, data_dir)
-    for _ in range(2):
-        sinks.write_raw_table(prepared, f"{db}.crime_data", f"{work}/crime_data")
+    sinks.write_raw_table(prepared, f"{db}.crime_data", f"{work}/crime_data")
     return sinks.read_raw_table(spark, f"{db}.crime_data", prepared.columns)
 
 
@@ -359,6 +379,15 @@ def file_arrival_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.file_loads(read_object_events(spark, data_dir))
 
 
+def load_notified_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the announced report files into their folders' tables; all tables read back."""
+    work = new_work_dir(spark, "arrivals")
+    arrivals.load_notified_files(events.file_loads(read_object_events(spark, data_dir)),
+                                 read_table(spark, data_dir, "report_rows"), work)
+    return arrivals.read_loaded(spark, work).select(
+        "destination", "bucket", "name", "generation", "row_number", "group_key", "n")
+
+
 # -- data quality --------------------------------------------------------------
 
 def dedupe_exact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,39 +435,41 @@ def export_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landed export files twice; the raw table holds each line once."""
-    work, db = _workspace(spark, "ingest")
-    runs = [ingest.ingest_export_lines(spark, read_export_lines(spark, data_dir), db, work)
-            for _ in range(2)]
-    if not spark.catalog.tableExists(f"{db}.incidents_raw"):
-        return runs[0]
-    return spark.table(f"{db}.incidents_raw")
+    """Ingest the landed export files; the accepted rows read back."""
+    work, lines = new_work_dir(spark, "ingest"), read_export_lines(spark, data_dir)
+    ingest.ingest_export_lines(lines, work)
+    rows = ingest.read_incident_rows(spark, work)
+    return export_lines.typed_rows(export_lines.classify_lines(lines)) if rows is None else rows
 
 
 # -- streams over report folders -------------------------------------------------
 
-def stream_report_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_tables_job(spark: SparkSession, data_dir: str,
+                             as_of_year: int | None = None) -> DataFrame:
     """Publish the report folders, then stream each folder into its table, twice.
 
     The second run restarts every stream from its checkpoint and adds nothing.
     """
+    year = as_of_year or reports.current_year()
     work, db = _workspace(spark, "stream-reports")
     etl_db = new_database(spark, "etl", f"{work}/etl-db")
     pipelines.run_etl(spark, read_incidents(spark, data_dir), f"{work}/reports", etl_db,
-                      reports.current_year(), table_dir=f"{work}/etl-tables")
+                      year, table_dir=f"{work}/etl-tables")
     for _ in range(2):
         file_loads.load_folders(spark, f"{work}/reports", db, f"{work}/tables",
                                 f"{work}/checkpoints")
     return pipelines.read_report_tables(spark, db)
 
 
-def stream_route_by_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_by_folder_job(spark: SparkSession, data_dir: str,
+                               as_of_year: int | None = None) -> DataFrame:
     """Land two report folders with different schemas; stream each into its table."""
+    year = as_of_year or reports.current_year()
     work, db = _workspace(spark, "route-folders")
     prepared = _prepared(spark, data_dir)
     landing = f"{work}/landing"
     sinks.write_report_folder(reports.yearly_totals(prepared), f"{landing}/yearly_totals")
-    sinks.write_report_folder(reports.top_theft_locations(prepared, reports.current_year()),
+    sinks.write_report_folder(reports.top_theft_locations(prepared, year),
                               f"{landing}/top_theft_locations")
     folders = file_loads.load_folders(spark, landing, db, f"{work}/tables",
                                       f"{work}/checkpoints")
@@ -455,35 +486,13 @@ def stream_route_by_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# -- approximate rankings --------------------------------------------------------
-
-def approx_top_theft_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leading theft locations of the trailing years from bounded summaries."""
-    prepared = _trailing(spark, data_dir)
-    year = reports.current_year()
-    thefts = prepared.where((F.col("primary_type") == F.lit(reports.THEFT))
-                            & trailing_years("year", year, 3))
-    return heavy_hitters.approx_top_k(thefts, "location_description", 10, "count")
-
-
-def approx_top_arrest_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offence types with most arrests in 2016..2019 from bounded summaries."""
-    prepared = _prepared_years(spark, data_dir, 2016, 2019)
-    arrests = prepared.where(F.col("arrest").try_cast("boolean") & year_range("year", 2016, 2019))
-    has_type = F.when(F.col("primary_type").isNotNull(), 1).otherwise(0)
-    return heavy_hitters.approx_top_k(arrests, "primary_type", 15, "arrest_count", has_type)
-
-
-def approx_quietest_night_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quietest night locations; rare keys need the exact aggregation."""
-    return reports.quietest_night_locations(_night_candidates(spark, data_dir))
-
-
 def report_folder_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live files and markers per landing folder."""
     return events.report_folder_audit(read_object_events(spark, data_dir))
 
 
-def type_location_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_location_counts_job(spark: SparkSession, data_dir: str,
+                             as_of_year: int | None = None) -> DataFrame:
     """Incidents per offence type and location over the trailing four years."""
-    return reports.type_location_counts(_trailing(spark, data_dir), reports.current_year())
+    year = as_of_year or reports.current_year()
+    return reports.type_location_counts(_trailing(spark, data_dir, year), year)

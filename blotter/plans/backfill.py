@@ -5,7 +5,7 @@ monthly totals of year ``Y-5``.  Rebuilding their past tables one as-of year
 at a time would scan the input once per year.  Instead each row is expanded
 to the as-of years it counts for -- a row of year ``y`` is a theft of years
 ``Y = y..y+3`` and belongs to the monthly report of ``Y = y+5`` -- and one
-aggregation counts every (as-of year, key) at once.  The ten largest
+aggregation per report counts every (as-of year, key) at once.  The ten largest
 locations per as-of year are then picked from the aggregated counts (one
 row per as-of year and location, not per incident) by a two-step top-k per
 group, so no task ever ranks all locations of a year at once.
@@ -24,13 +24,13 @@ def report_backfill(prepared: DataFrame, first_year: int = 2004, last_year: int
                     k: int = 10, years_back: int = 3, lag: int = 5) -> DataFrame:
     """``as_of_year int, report string, group_key string, n bigint`` per year and group."""
     year = F.col("year")
+    prepared = prepared.where(year.between(first_year - max(years_back, lag), last_year))
     theft_years = F.when(
         F.col("primary_type") == F.lit(THEFT),
-        F.filter(F.sequence(year, year + F.lit(years_back)),
+        F.filter(F.sequence(year, F.try_add(year, F.lit(years_back))),
                  lambda y: y.between(first_year, last_year)),
     )
-    thefts = (prepared.where(year.isNotNull())
-              .select(F.explode(theft_years).alias("as_of_year"), "location_description")
+    thefts = (prepared.select(F.explode(theft_years).alias("as_of_year"), "location_description")
               .groupBy("as_of_year", "location_description")
               .agg(F.count(F.lit(1)).alias("n")))
     order = [F.col("n").desc(), F.col("location_description").asc_nulls_last()]

@@ -1,51 +1,39 @@
-"""Batch ingestion of landed export files into the raw incident table.
-
-One run reads the export lines of files not yet ingested (an anti-join
-against the ingested-files ledger, which holds one row per file), parses and
-types them by header name, appends the accepted rows to the raw incident
-table and the rejected lines, with their reason, to the quarantine table,
-and -- only once both writes have succeeded -- records the files in the
-ledger.  A file already in the ledger is never ingested again.
+"""Batch ingestion of landed export files, each file once.
+
+A run classifies the lines of files that no completed run has covered and stores the result once,
+partitioned by whether a line was accepted.  The raw incident rows and the quarantine are two views
+of what is stored.  A run that stops anywhere adds nothing and is safe to repeat (see
+``blotter.sources.runs``).
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import export_lines as xl
-from blotter.session import checkpointed
-from blotter.sources import sinks
-
-
-def ingest_export_lines(spark: SparkSession, lines: DataFrame, database: str, root: str,
-                        raw: str = "incidents_raw", quarantine: str = "export_quarantine",
-                        ledger: str = "ingested_files") -> DataFrame:
-    """Ingest the not-yet-ingested files in ``lines``; returns the new accepted rows.
-
-    Tables live in ``database`` and are stored under ``root``.
-    """
-    ledger_table = f"{database}.{ledger}"
-    sinks.register_existing(spark, ledger_table, f"{root}/{ledger}")
-    if spark.catalog.tableExists(ledger_table):
-        lines = lines.join(spark.table(ledger_table), "file_name", "left_anti")
-    classified = checkpointed(xl.classify_lines(lines).select(
-        "file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS))
-    accepted = xl.typed_rows(classified)
-    if classified.isEmpty():
-        return accepted
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [
-            pool.submit(sinks.write_table, accepted, f"{database}.{raw}", f"{root}/{raw}",
-                        mode="append"),
-            pool.submit(sinks.write_table, xl.quarantined_lines(classified),
-                        f"{database}.{quarantine}", f"{root}/{quarantine}", mode="append"),
-        ]
-    for w in writes:
-        w.result()
-    files = classified.select("file_name").distinct().withColumn(
-        "ingested_at", F.current_timestamp())
-    sinks.write_table(files, ledger_table, f"{root}/{ledger}", mode="append")
-    return accepted
+from blotter.sources import runs
+
+
+def ingest_export_lines(lines: DataFrame, root: str) -> None:
+    """Ingest the files in ``lines`` that aren't stored below ``root`` yet."""
+    lines = runs.not_covered(lines, root, ["file_name"])
+    if lines.isEmpty():
+        return
+    rejected = F.col("reason").isNotNull()
+    classified = xl.classify_lines(lines).withColumn("rejected", rejected).select(
+        "file_name", "line_number", F.when(rejected, F.col("line")).alias("line"), "kind", "reason",
+        "rejected", *xl.EXPORT_COLUMNS)
+    runs.add_run(classified, root, ["file_name"], partition_by="rejected")
+
+
+def read_incident_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """The typed rows of all accepted lines; None before the first run."""
+    stored = runs.read_runs(spark, root)
+    return None if stored is None else xl.typed_rows(stored.where(~F.col("rejected")))
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rejected lines with their reasons; None before the first run."""
+    stored = runs.read_runs(spark, root)
+    return None if stored is None else xl.quarantined_lines(stored.where("rejected"))

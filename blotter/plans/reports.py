@@ -159,7 +159,7 @@ def hour_of_day_counts(df: DataFrame) -> DataFrame:
 
 def _yearly(df: DataFrame, as_of_year: int | None = None,
             require_date: bool = False) -> DataFrame:
-    return yearly_totals(df)
+    return yearly_totals(_dated(df, require_date))
 
 
 Report = Callable[..., DataFrame]

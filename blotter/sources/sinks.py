@@ -14,14 +14,10 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.names import normalized_names
-from blotter.session import checkpointed
 
 
 def write_report_folder(df: DataFrame, path: str) -> None:
@@ -49,6 +45,8 @@ def write_table(df: DataFrame, table: str, path: str, partition_by: list[str] |
     if partition_by and cluster:
         df = _clustered(df, partition_by)
     writer = df.write.mode(mode).format(fmt).option("path", path)
+    # Replacing a table replaces all of it, whatever the session's overwrite mode.
+    writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -63,23 +61,6 @@ def write_raw_table(df: DataFrame, table: str, path: str) -> None:
     write_table(df, table, path, partition_by=["year"], cluster=True)
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions written."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
-    with _dynamic_overwrite(df.sparkSession):
-        df.write.mode("overwrite").insertInto(table, overwrite=True)
-
-
 def replace_partitions(df: DataFrame, table: str, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``table`` that ``df`` holds rows for.
 
@@ -90,9 +71,10 @@ def replace_partitions(df: DataFrame, table: str, path: str, partition_by: list[
     if not df.sparkSession.catalog.tableExists(table):
         write_table(df, table, path, partition_by=partition_by, mode="overwrite")
         return
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    df.sparkSession.catalog.recoverPartitions(table)
     df.sparkSession.catalog.refreshTable(table)
-    columns = df.sparkSession.table(table).columns
-    _overwrite_partitions(df.select(*columns), table)
 
 
 def read_raw_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
@@ -118,10 +100,12 @@ def _has_data(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 def register_existing(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> bool:
-    """Register ``path`` as ``table`` if the table is unknown but data is there."""
+    """Register ``path``, with all its partitions, if the table is unknown but data is there."""
     if spark.catalog.tableExists(table) or not _has_data(spark, path, fmt):
         return False
     spark.catalog.createTable(table, path=path, source=fmt)
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
     return True
 
 
@@ -142,52 +126,34 @@ def load_report_folder(spark: SparkSession, folder: str, table: str, path: str,
     write_table(df, table, path, mode=mode)
 
 
-BUCKET_PREFIX = "id_bucket_of_"
+def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
+                 key: str = "id") -> None:
+    """Add a batch of row versions to ``table``; ``read_merged`` gives each key's latest.
 
+    A merge appends the batch and neither reads nor rewrites stored rows, so its cost is
+    the batch's own and a stop at any point leaves them as they were.  Merging a
+    batch again, or batches in another order, changes nothing that is read.
+    """
+    from blotter.operators.quality import latest_versions
 
-def _bucket_column(columns: list[str]) -> str | None:
-    return next((c for c in columns if c.startswith(BUCKET_PREFIX)), None)
+    register_existing(spark, table, path)
+    write_table(latest_versions(updates, key), table, path, mode="append")
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, table: str, path: str,
-                 key: str = "id", buckets: int = 256) -> None:
-    """Upsert ``updates`` into ``table`` keeping only each key's latest version.
-
-    The table is partitioned by a hash bucket of the key.  A merge reads only
-    the buckets the updates touch, computes the latest version per key over
-    those rows plus the updates, and replaces just those buckets (dynamic
-    partition overwrite).  Taking the latest version is idempotent, so
-    merging a batch again -- after a restart, or in another order -- leaves
-    the table unchanged, and an older version arriving late changes nothing.
-
-    ``buckets`` applies when the table is created and bounds how much one
-    merge rewrites; size it so a bucket is a few files at full scale.  The
-    count is part of the bucket column's name (``id_bucket_of_<n>``), and an
-    existing table always keeps its own count, so keys never move buckets.
-    """
+def read_merged(spark: SparkSession, table: str, key: str = "id") -> DataFrame:
+    """The latest version of every key merged into ``table``."""
     from blotter.operators.quality import latest_versions
 
-    register_existing(spark, table, path)
-    exists = spark.catalog.tableExists(table)
-    if exists:
-        spark.catalog.refreshTable(table)
-        current = spark.table(table)
-        column = _bucket_column(current.columns)
-        buckets = int(column[len(BUCKET_PREFIX):])
-    else:
-        column = f"{BUCKET_PREFIX}{buckets}"
-    updates = updates.withColumn(column, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    if not exists:
-        write_table(latest_versions(updates, key), table, path, partition_by=[column],
-                    cluster=True)
-        return
-    touched = current.join(updates.select(column).distinct(), column, "left_semi")
-    merged = latest_versions(touched.unionByName(updates), key).select(*current.columns)
-    _overwrite_partitions(_clustered(checkpointed(merged), [column]), table)
+    spark.catalog.refreshTable(table)
+    return latest_versions(spark.table(table), key)
+
 
+def compact_merged(spark: SparkSession, table: str, new_path: str, key: str = "id") -> None:
+    """Move ``table`` to ``new_path``, keeping only latest versions, to make reading cheaper.
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """A merged table without its bucket column."""
+    The table points at its old files until the new ones are complete, and those files
+    stay where they are.  No batch may be merged meanwhile.
+    """
+    read_merged(spark, table, key).write.mode("errorifexists").parquet(new_path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(table)
-    df = spark.table(table)
-    return df.drop(_bucket_column(df.columns))

@@ -6,8 +6,8 @@ notification id in streaming state forever, the routed-events table is its
 own memory: it is partitioned by the notification's event date (the same
 for every copy, since copies are identical), and each micro-batch appends
 only the notifications whose id is not yet stored for that date.  The
-anti-join reads just the partitions of the dates in the batch (dynamic
-partition pruning), and a replayed batch finds its rows already stored, so a
+anti-join reads just the partitions of the dates in the batch, a short list
+that is put into the query, and a replayed batch finds its rows already stored, so a
 restart neither loses nor repeats rows.
 """
 
@@ -35,7 +35,9 @@ def route_events_stream(spark: SparkSession, stream: DataFrame, table: str, tabl
         sinks.register_existing(session, table, table_path)
         if session.catalog.tableExists(table):
             session.catalog.refreshTable(table)
-            seen = session.table(table).select("event_date", "event_id")
+            dates = [r.event_date for r in routed.select("event_date").distinct().collect()]
+            seen = (session.table(table).where(F.col("event_date").isin(dates))
+                    .select("event_date", "event_id"))
             routed = routed.join(seen, ["event_date", "event_id"], "left_anti")
         sinks.write_table(routed, table, table_path, partition_by=["event_date"], mode="append")
 

@@ -5,12 +5,11 @@ header line may arrive before or after its data lines.  Each micro-batch
 ``b``:
 
 1. stores the headers it carries in a header table, partitioned by batch id;
-2. classifies the lines that become readable now -- its own lines whose
-   file header is known by ``b``, plus earlier pending lines whose header
-   arrived in ``b`` -- so every line is handled exactly once, in the batch
-   where both it and its header are present.  Its own lines whose header
-   has not arrived yet are parked in a pending table; only that table, not
-   every line seen so far, is revisited by later batches;
+2. takes its own lines and those batch ``b - 1`` left waiting, and classifies
+   the ones whose file header is known by ``b``, so every line is handled
+   exactly once.  Lines still without a header are left waiting in partition
+   ``b``; the next batch reads that partition only, so handled lines are
+   never read again;
 3. writes accepted rows to the raw incident table and rejected lines to the
    quarantine, again in partition ``batch_id = b``.
 
@@ -20,7 +19,7 @@ same rows and a restart neither loses nor repeats lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import export_lines as xl
@@ -37,26 +36,32 @@ def ingest_lines_stream(spark: SparkSession, stream: DataFrame, database: str, r
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         b = F.lit(batch_id).cast("long")
-        lines = batch.select("file_name", "line_number", "line").withColumn("batch_id", b)
-        lines = lines.persist()
+        lines = batch.select("file_name", "line_number", "line").persist()
+        try:
+            ingest(session, lines, b)
+        finally:
+            lines.unpersist()
+
+    def ingest(session: SparkSession, lines: DataFrame, b: Column) -> None:
         new_heads = xl.file_headers(lines).withColumn("batch_id", b)
         sinks.replace_partitions(new_heads, heads, f"{root}/export_headers", ["batch_id"])
         session.catalog.refreshTable(heads)
         known = session.table(heads).where(F.col("batch_id") <= b).dropDuplicates(["file_name"])
-        waiting = lines.join(known.select("file_name"), "file_name", "left_anti")
-        sinks.replace_partitions(waiting, pending, f"{root}/export_pending_lines", ["batch_id"])
-        session.catalog.refreshTable(pending)
-        arrived = session.table(heads).where(F.col("batch_id") == b).select("file_name")
-        earlier = (session.table(pending).where(F.col("batch_id") < b)
-                   .join(arrived, "file_name", "left_semi"))
-        todo = lines.unionByName(earlier).drop("batch_id")
+        todo, waiting_path = lines, f"{root}/export_pending_lines"
+        sinks.register_existing(session, pending, waiting_path)
+        if session.catalog.tableExists(pending):
+            session.catalog.refreshTable(pending)
+            todo = lines.unionByName(session.table(pending).where(F.col("batch_id") == b - 1)
+                                     .drop("batch_id"))
+        waiting = todo.join(known.select("file_name"), "file_name", "left_anti")
+        sinks.replace_partitions(waiting.withColumn("batch_id", b), pending, waiting_path,
+                                 ["batch_id"])
         classified = xl.classify_lines(todo, known).withColumn("batch_id", b)
         sinks.replace_partitions(xl.typed_rows(classified).withColumn("batch_id", b),
                                  f"{database}.{raw}", f"{root}/{raw}", ["batch_id"])
         sinks.replace_partitions(xl.quarantined_lines(classified).withColumn("batch_id", b),
                                  f"{database}.{quarantine}", f"{root}/{quarantine}",
                                  ["batch_id"])
-        lines.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 

@@ -17,7 +17,7 @@ def test_cli_etl_and_elt_match_the_library(spark, scratch):
     db = new_database(spark, "lib", f"{scratch}/lib")
     lib = pipelines.run_etl(spark, edge_incidents(spark), f"{scratch}/r2", db, AS_OF_YEAR)
     assert sorted(etl.collect(), key=repr) == sorted(lib.collect(), key=repr)
-    elt = main(["elt", "--input", src, "--format", "parquet", "--raw-table", "cli_elt.raw",
+    elt = main(["elt", "--input", src, "--format", "parquet", "--raw-table", "cli_elt_raw.raw",
                 "--raw-path", f"{scratch}/raw", "--table-dir", f"{scratch}/elt",
                 "--database", "cli_elt", "--as-of-year", str(AS_OF_YEAR)], spark)
     assert ("yearly_totals", "2015", 3) in [tuple(r) for r in elt.collect()]

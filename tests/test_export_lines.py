@@ -70,15 +70,25 @@ def test_file_summary_adds_up(spark):
         3, 1, 1, 0, 1, 10)
 
 
-def test_ingest_of_nothing_writes_nothing(spark, scratch):
-    from blotter.plans.ingest import ingest_export_lines
-    from blotter.session import new_database
-
-    db = new_database(spark, "ingest", f"{scratch}/db")
-    empty = spark.createDataFrame([], SCHEMA)
-    assert ingest_export_lines(spark, empty, db, scratch).count() == 0
-    assert not spark.catalog.tableExists(f"{db}.incidents_raw")
-    first = ingest_export_lines(spark, lines(spark), db, scratch).count()
-    again = ingest_export_lines(spark, lines(spark), db, scratch).count()
-    assert (first, again) == (5, 0)
-    assert spark.table(f"{db}.incidents_raw").count() == 5
+def test_ingest_covers_each_file_once_despite_stops(spark, scratch, monkeypatch):
+    import pytest
+
+    from blotter.plans import ingest
+    from blotter.sources import runs
+
+    ingest.ingest_export_lines(spark.createDataFrame([], SCHEMA), scratch)
+    assert ingest.read_incident_rows(spark, scratch) is None
+
+    def stop(*_):
+        raise RuntimeError("simulated stop")
+
+    with monkeypatch.context() as m:  # the rows are written, their ledger entry is not
+        m.setattr(runs.uuid, "uuid4", lambda: type("Id", (), {"hex": "stopped"}))
+        m.setattr(runs.DataFrame, "coalesce", stop)
+        with pytest.raises(RuntimeError):
+            ingest.ingest_export_lines(lines(spark), scratch)
+    assert spark.read.parquet(f"{scratch}/rows/run=stopped").count() > 0
+    for _ in range(2):
+        ingest.ingest_export_lines(lines(spark), scratch)
+        assert ingest.read_incident_rows(spark, scratch).count() == 5
+        assert ingest.read_quarantine(spark, scratch).count() == 4

@@ -76,7 +76,7 @@ def test_merge_latest_is_idempotent_and_order_free(spark, scratch):
     df = spark.createDataFrame(rows, "id bigint, v string, updated_on string")
     one, two = df.where("v in ('b', 'c', 'e')"), df.where("v in ('a', 'd')")
     for batch in (one, two, one, two):
-        sinks.merge_latest(spark, batch, f"{db}.m", f"{scratch}/m", buckets=4)
+        sinks.merge_latest(spark, batch, f"{db}.m", f"{scratch}/m")
     got = sorted((r.id, r.v) for r in sinks.read_merged(spark, f"{db}.m").collect())
     assert got == [(1, "b"), (2, "c"), (3, "d")]
 
@@ -99,13 +99,41 @@ def test_csv_reader_round_trip(spark, scratch):
     assert [r.Year for r in prepared.collect()] == [2018, None]
 
 
-def test_merge_keeps_the_tables_bucket_count(spark, scratch):
+def test_merged_ids_survive_a_lost_catalog_entry_and_compaction(spark, scratch):
     db = new_database(spark, "t", f"{scratch}/db")
     rows = [(i, f"v{i}", "01/01/2020 01:00:00 AM") for i in range(40)]
     df = spark.createDataFrame(rows, "id bigint, v string, updated_on string")
-    sinks.merge_latest(spark, df, f"{db}.m", f"{scratch}/m", buckets=8)
-    newer = df.withColumn("updated_on", F.lit("01/02/2020 01:00:00 AM"))
-    sinks.merge_latest(spark, newer, f"{db}.m", f"{scratch}/m", buckets=64)
-    got = sinks.read_merged(spark, f"{db}.m")
-    assert got.count() == 40
-    assert {r.updated_on for r in got.collect()} == {"01/02/2020 01:00:00 AM"}
+    sinks.merge_latest(spark, df, f"{db}.m", f"{scratch}/m")
+    spark.sql(f"DROP TABLE {db}.m")
+    newer = df.where("id < 4").withColumn("updated_on", F.lit("01/02/2020 01:00:00 AM"))
+    sinks.merge_latest(spark, newer, f"{db}.m", f"{scratch}/m")
+    for _ in range(2):
+        got = sinks.read_merged(spark, f"{db}.m").collect()
+        assert sorted(r.id for r in got) == list(range(40))
+        assert sum(r.updated_on == "01/02/2020 01:00:00 AM" for r in got) == 4
+        if spark.table(f"{db}.m").count() == 44:
+            sinks.compact_merged(spark, f"{db}.m", f"{scratch}/m2")
+    assert spark.table(f"{db}.m").count() == 40
+
+
+def test_partitioned_tables_survive_a_lost_catalog_entry(spark, scratch):
+    db = new_database(spark, "t", f"{scratch}/db")
+    for part in (1, 2, 2):
+        sinks.replace_partitions(spark.createDataFrame([(part * 10, part)], "x int, p int"),
+                                 f"{db}.t", f"{scratch}/t", ["p"])
+        spark.sql(f"DROP TABLE {db}.t")
+    sinks.register_existing(spark, f"{db}.t", f"{scratch}/t")
+    assert sorted(r.x for r in spark.table(f"{db}.t").collect()) == [10, 20]
+
+
+def test_replacing_a_table_ignores_the_sessions_overwrite_mode(spark, scratch):
+    db = new_database(spark, "t", f"{scratch}/db")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(key, "dynamic")
+    try:
+        for years in ([2001, 2002], [2002]):
+            sinks.write_raw_table(spark.createDataFrame([(y, "x") for y in years], "year int, v string"),
+                                  f"{db}.raw", f"{scratch}/raw")
+    finally:
+        spark.conf.unset(key)
+    assert [r.year for r in spark.table(f"{db}.raw").collect()] == [2002]
