@@ -106,14 +106,16 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray, least: int) -> tuple[np.n
         counts[int(label), np.unique(words)] += 1
     total = np.bincount(toxic.astype(int), minlength=2)
     odds = np.log((counts[1] + 0.5) / (total[1] + 1)) - np.log((counts[0] + 0.5) / (total[0] + 1))
-    seen = counts.sum(axis=0) >= least
+    texts_with = counts.sum(axis=0)
+    odds *= texts_with / (texts_with + 5)  # a few texts prove little
+    seen = texts_with >= least
     seen[0] = False
     embedding = np.random.default_rng(1).normal(0, 0.05, (BUCKETS, DIMS))
     embedding[:, 0] = np.clip(odds, -3, 6)
     return embedding * seen[:, None], seen
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, least: int = 3,
+def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: int = 3,
           rate: float = 0.01, seed: int = 1) -> ToxicityModel:
     """Fit the network to hashed ``texts``; a quarter of them only sets the thresholds.
 
@@ -171,7 +173,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, least: in
     return model
 
 
-def _threshold(raw: np.ndarray, toxic: np.ndarray, otherwise: float, least: int = 10) -> float:
+def _threshold(raw: np.ndarray, toxic: np.ndarray, otherwise: float, least: int = 25) -> float:
     """The middle of the gap that gives the best F1; ``otherwise`` with too few toxic rows."""
     if toxic.sum() < least:
         return otherwise
