@@ -138,7 +138,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
     for _ in range(epochs if len(set(toxic[fit])) == 2 else 0):
         for batch in np.array_split(pick.permutation(fit), max(1, len(fit) // 128)):
             step += 1
-            tables = [[embedding @ part for part in f] for f in filters]
+            tables = [[(embedding @ part).astype(np.float32) for part in f] for f in filters]
             change = [np.zeros_like(v) for v in values]
             for i in batch:
                 words, pooled, where = texts[i], [], []
@@ -183,7 +183,7 @@ def _threshold(raw: np.ndarray, toxic: np.ndarray, otherwise: float, least: int
     return float(np.mean(raw[order][best:best + 2]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
     """Train on at most ``max_rows`` of ``labels`` (doc_id, toxic), taken in hash order."""
     chosen = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
