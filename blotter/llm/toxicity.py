@@ -74,7 +74,8 @@ class ToxicityModel:
     thresholds: np.ndarray
 
     def raw(self, words: np.ndarray) -> float:
-        pooled = [_respond(tables, words).max(axis=0) for tables in self.responses]
+        found = [_respond(tables, words) for tables in self.responses]
+        pooled = [f[f.argmax(axis=0), np.arange(FILTERS)] for f in found]
         return float(np.maximum(np.concatenate(pooled), 0) @ self.weights + self.bias)
 
     def score(self, words: np.ndarray, languages: np.ndarray) -> float:
@@ -93,9 +94,9 @@ def guess_language(words: np.ndarray, languages: np.ndarray) -> int:
 def _respond(tables: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     """The filters' responses at every place of a text."""
     n = len(words) - len(tables) + 1
-    total = tables[0][words[:n]]
+    total = tables[0].take(words[:n], axis=0)
     for offset, table in enumerate(tables[1:], start=1):
-        total = total + table[words[offset:offset + n]]
+        total += table.take(words[offset:offset + n], axis=0)
     return total
 
 
@@ -127,6 +128,10 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
     fit, held = order[len(order) // 4:], order[:len(order) // 4]
     n = FILTERS * len(WIDTHS)
     embedding, seen = _start([texts[i] for i in fit], toxic[fit], least)
+    learning = np.flatnonzero(seen)  # all others stay zero, like bucket 0
+    place = np.zeros(BUCKETS, dtype=np.int32)
+    place[learning] = np.arange(1, len(learning) + 1)
+    embedding = np.concatenate([np.zeros((1, DIMS)), embedding[learning]])
     filters = [pick.normal(0, 0.1, (w, DIMS, FILTERS)) for w in WIDTHS]
     for f in filters:
         f[:, 0, 0] += 1 / len(f)
@@ -141,7 +146,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
             tables = [[(embedding @ part).astype(np.float32) for part in f] for f in filters]
             change = [np.zeros_like(v) for v in values]
             for i in batch:
-                words, pooled, where = texts[i], [], []
+                words, pooled, where = place.take(texts[i]), [], []
                 for t in tables:
                     found = _respond(t, words)
                     where.append(found.argmax(axis=0))
@@ -156,12 +161,14 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
                         at = words[where[k] + offset]
                         change[1 + k][offset] += embedding[at].T * back[k]
                         np.add.at(change[0], at, (f[offset] * back[k]).T)
-            change[0] *= seen[:, None]
+            change[0][0] = 0
             for v, c, a, b in zip(values, change, first, second):
                 c /= len(batch)
                 a += 0.1 * (c - a)
                 b += 0.001 * (c * c - b)
                 v -= rate * (a / (1 - 0.9 ** step)) / (np.sqrt(b / (1 - 0.999 ** step)) + 1e-8)
+    known, embedding = embedding, np.zeros((BUCKETS, DIMS))
+    embedding[learning] = known[1:]
     responses = [[(embedding @ part).astype(np.float32) for part in f] for f in filters]
     model = ToxicityModel(responses, weights, float(bias[0]), np.zeros(len(COMMON) + 1))
     languages = _languages()
