@@ -64,6 +64,11 @@ def anchors(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash: with its bucket enough to find shared anchors, as texts are compared later."""
+    return (hashes >> 32).astype(np.int32)
+
+
 def _anchors_by_bucket(buckets: int, least: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,7 +89,7 @@ def _anchors_by_bucket(buckets: int, least: int):
                 full = np.flatnonzero(np.diff(cuts))
                 parts = [order[cuts[b]:cuts[b + 1]] for b in full]
                 yield pd.DataFrame({"bucket": full, "known": known,
-                                    "hashes": [h[p].tobytes() for p in parts],
+                                    "hashes": [_short(h[p]).tobytes() for p in parts],
                                     "rows": [r[p].tobytes() for p in parts]})
     return run
 
@@ -92,7 +97,7 @@ def _anchors_by_bucket(buckets: int, least: int):
 def _shared(group: pd.DataFrame) -> pd.DataFrame:
     """The anchors of one bucket that stand in more than one document, by document."""
     def joined(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return (np.frombuffer(b"".join(part["hashes"]), np.int64),
+        return (np.frombuffer(b"".join(part["hashes"]), np.int32),
                 np.frombuffer(b"".join(part["rows"]), np.int64))
 
     known, row_of_known = joined(group[group["known"]])
@@ -158,7 +163,7 @@ def repeated_bytes(texts: DataFrame, least: int) -> DataFrame:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (texts.select("row", "text").mapInPandas(
         _anchors_by_bucket(buckets, least), "bucket long, known boolean, hashes binary, rows binary")
-        .groupBy("bucket").applyInPandas(lambda g: _shared(g), "row long, anchor long")
+        .groupBy("bucket").applyInPandas(lambda g: _shared(g), "row long, anchor int")
         .groupBy("row").agg(F.collect_set("anchor").alias("shared")))
     fields = "anchor long, doc long, row long, start long, around binary, known boolean"
 
@@ -167,7 +172,7 @@ def repeated_bytes(texts: DataFrame, least: int) -> DataFrame:
             out = []
             for row, doc, text, wanted in zip(batch["row"], batch["doc"], batch["text"], batch["shared"]):
                 hashes, first, last = anchors(text, least)
-                for i in np.flatnonzero(np.isin(hashes, wanted)).tolist():
+                for i in np.flatnonzero(np.isin(_short(hashes), wanted)).tolist():
                     out.append((int(hashes[i]), doc, row, int(first[i]), text[first[i]:last[i] + least]))
             found = pd.DataFrame(out, columns=["anchor", "doc", "row", "start", "around"])
             cover, keep = _settle(found, least, final=False)
