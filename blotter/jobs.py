@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
                                       raw_year_between, trailing_years, year_range)
-from blotter.operators import counts, events, export_lines, quality
+from blotter.operators import analysis, counts, events, export_lines, quality
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import arrivals, backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
@@ -496,3 +496,26 @@ def type_location_counts_job(spark: SparkSession, data_dir: str,
     """Incidents per offence type and location over the trailing four years."""
     year = as_of_year or reports.current_year()
     return reports.type_location_counts(_trailing(spark, data_dir, year), year)
+
+
+# -- analysis ------------------------------------------------------------------
+
+def incident_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every incident, when it was current and what it corrected."""
+    return analysis.incident_history(read_incidents(spark, data_dir))
+
+
+def reporting_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each year's incidents were after how many months."""
+    return analysis.reporting_delay(read_incidents(spark, data_dir))
+
+
+def incident_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where incidents concentrate significantly."""
+    return analysis.incident_hotspots(read_incidents(spark, data_dir))
+
+
+def report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each published report from one run to the next."""
+    return analysis.report_changes(read_object_events(spark, data_dir),
+                                   read_table(spark, data_dir, "report_rows"))

@@ -21,7 +21,7 @@ def ingest_export_lines(lines: DataFrame, root: str) -> None:
     if lines.isEmpty():
         return
     rejected = F.col("reason").isNotNull()
-    classified = xl.classify_lines(lines).withColumn("rejected", rejected).select(
+    classified = xl.classify_lines(lines).withColumn("rejected", rejected.cast("int")).select(
         "file_name", "line_number", F.when(rejected, F.col("line")).alias("line"), "kind", "reason",
         "rejected", *xl.EXPORT_COLUMNS)
     runs.add_run(classified, root, ["file_name"], partition_by="rejected")
@@ -30,10 +30,10 @@ def ingest_export_lines(lines: DataFrame, root: str) -> None:
 def read_incident_rows(spark: SparkSession, root: str) -> DataFrame | None:
     """The typed rows of all accepted lines; None before the first run."""
     stored = runs.read_runs(spark, root)
-    return None if stored is None else xl.typed_rows(stored.where(~F.col("rejected")))
+    return None if stored is None else xl.typed_rows(stored.where("rejected = 0"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame | None:
     """The rejected lines with their reasons; None before the first run."""
     stored = runs.read_runs(spark, root)
-    return None if stored is None else xl.quarantined_lines(stored.where("rejected"))
+    return None if stored is None else xl.quarantined_lines(stored.where("rejected = 1"))

@@ -83,11 +83,10 @@ def test_ingest_covers_each_file_once_despite_stops(spark, scratch, monkeypatch)
         raise RuntimeError("simulated stop")
 
     with monkeypatch.context() as m:  # the rows are written, their ledger entry is not
-        m.setattr(runs.uuid, "uuid4", lambda: type("Id", (), {"hex": "stopped"}))
-        m.setattr(runs.DataFrame, "coalesce", stop)
+        m.setattr(runs, "_enter", stop)
         with pytest.raises(RuntimeError):
             ingest.ingest_export_lines(lines(spark), scratch)
-    assert spark.read.parquet(f"{scratch}/rows/run=stopped").count() > 0
+    assert spark.read.parquet(f"{scratch}/rows").count() > 0
     for _ in range(2):
         ingest.ingest_export_lines(lines(spark), scratch)
         assert ingest.read_incident_rows(spark, scratch).count() == 5

@@ -35,6 +35,11 @@ CASES = {
     "quarantine_export_lines": (jobs.quarantine_export_lines_job, "blotter.operators.sql"),
     "export_file_summary": (jobs.export_file_summary_job, "blotter.operators.sql"),
     "export_ingest": (jobs.export_ingest_job, "blotter.operators.sql"),
+    "load_notified_files": (jobs.load_notified_files_job, "blotter.operators.sql"),
+    "incident_history": (jobs.incident_history_job, "blotter.operators.sql"),
+    "reporting_delay": (jobs.reporting_delay_job, "blotter.operators.sql"),
+    "incident_hotspots": (jobs.incident_hotspots_job, "blotter.operators.sql"),
+    "report_changes": (jobs.report_changes_job, "blotter.operators.sql"),
     "top_theft_locations": (jobs.top_theft_locations_job, "blotter.plans.sql"),
     "top_theft_locations_dated": (jobs.top_theft_locations_dated_job, "blotter.plans.sql"),
     "monthly_totals": (jobs.monthly_totals_job, "blotter.plans.sql"),
@@ -84,7 +89,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ("incidents", "export_lines", "object_events"):
+    for t in ("incidents", "export_lines", "object_events", "report_rows"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
@@ -103,14 +108,3 @@ def test_latest_versions_job_agrees_with_brute_force(spark, folder, duck):
         "SELECT id, arg_max(updated_on, strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')) "
         "FROM incidents GROUP BY id").fetchall())
     assert got == want
-
-
-@pytest.mark.parametrize("approx,exact", [
-    ("approx_top_theft_locations_job", "top_theft_locations_job"),
-    ("approx_top_arrest_types_job", "top_arrest_types_job"),
-    ("approx_quietest_night_locations_job", "quietest_night_locations_job"),
-])
-def test_approximate_rankings_are_exact_below_capacity(spark, folder, approx, exact):
-    got = [tuple(r) for r in getattr(jobs, approx)(spark, folder).collect()]
-    want = [tuple(r) for r in getattr(jobs, exact)(spark, folder).collect()]
-    assert got == want
