@@ -200,13 +200,14 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     One row per document: (row, doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept); ``kept`` holds the
     remaining bytes of texts that lost a part, and is null where all or nothing is left.
     """
-    rows = keyed(documents, "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = keyed(documents, "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     doc = F.coalesce("doc_id", F.lit(int(LAST)))
-    sums = stored(rows.select("row", "doc_id", doc.alias("doc"), F.octet_length("text").cast("long").alias("n_bytes"),
-                              F.sha2(F.col("text").cast("binary"), 256).alias("sum")), "text-sums")
+    rows = stored(rows.select("row", "doc_id", doc.alias("doc"), F.octet_length("text").cast("long").alias("n_bytes"),
+                              F.sha2("text", 256).alias("sum"), "text"), "numbered-texts")
+    sums = rows.drop("text")
     firsts = sums.groupBy("sum").agg(F.min(F.struct("doc", "row")).alias("first"))
     alone = sums.join(firsts, "sum").filter("row = first.row and n_bytes >= " + str(least)).select("row", "doc")
-    texts = rows.select("row", F.col("text").cast("binary").alias("text")).join(alone, "row")
+    texts = rows.select("row", "text").join(alone, "row")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.rows import keyed, word_count
+from blotter.llm.rows import stored, word_count
 
 
 def _run(frame: Window, names: list[str], ends: list[str]) -> Column:
@@ -75,14 +75,15 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
 
 def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``documents`` in their own columns plus ``n_lines`` and ``n_removed``, later copies deleted."""
-    runs = repeated_runs(keyed(documents, "doc_id", "text"), min_words)
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    runs = repeated_runs(rows.select(F.col("_row").alias("row"), "doc_id", "text"), min_words)
     cuts = runs.groupBy(F.col("row").alias("_row")).agg(
         F.collect_list(F.struct("first", "last")).alias("_cuts"),
         F.sum(F.col("last") - F.col("first") + 1).alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists(
         "_cuts", lambda cut: (i >= cut["first"]) & (i <= cut["last"])))
     own = [F.col(c) for c in documents.columns if c not in ("text", "n_lines", "n_removed")]
-    return (documents.withColumn("_row", F.monotonically_increasing_id()).join(cuts, "_row", "left")
+    return (rows.join(cuts, "_row", "left")
             .select(*own, F.when(F.col("_cuts").isNull(), F.col("text"))
                     .otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),

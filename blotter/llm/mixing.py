@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.rows import running_total, shuffled, word_count
+from blotter.llm.rows import running_total, shuffled, stored, word_count
 
 POINTS = 1 << 16
 
@@ -111,7 +111,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Where a source's target ends inside a document, only its first words are kept,
     joined by single spaces.
     """
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     sizes = rows.select(F.col("_row").alias("row"), "source", word_count("text").alias("size"))
     _, mix = mix_sources(sizes, **options)
     taken = mix.groupBy("row", "epoch").agg(F.sum("n_words").alias("_taken"))

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from blotter.llm import (byte_repeats, line_runs, mixing, neighbours, packing, page_text, simhash,
                          token_files, toxicity, vector_duplicates)
-from blotter.llm.rows import keyed, word_count
+from blotter.llm.rows import keyed, stored, word_count
 from blotter.session import new_work_dir
 from blotter.sources.readers import read_table
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words a weighted mix of all documents takes from each document."""
-    documents = (keyed(read_table(spark, data_dir, "documents"), "doc_id", "source", "text")
-                 .withColumn("size", word_count("text")).drop("text"))
+    documents = stored(keyed(read_table(spark, data_dir, "documents"), "doc_id", "source",
+                             word_count("text").alias("size")), "document-sizes")
     sources, mix = mixing.mix_sources(documents)
     taken = mix.groupBy("row").agg(F.sum("n_words").alias("taken"))
     named = sources.select(F.col("source").alias("_source"), "source_size", "target")

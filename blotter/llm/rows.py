@@ -13,8 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 def keyed(df: DataFrame, *columns: str) -> DataFrame:
     """Only ``columns``, with a long ``row`` that tells rows with repeated or null ids apart.
 
-    The number comes from a row's place in its input split, so the input has to
-    give the same rows in the same order whenever it is read, as stored files do.
+    The number comes from a row's place in its input split, and splits change with
+    the cores at hand: a later read may number the same rows differently.  Store what is
+    used more than once.
     """
     return df.select(F.monotonically_increasing_id().alias("row"), *columns)
 

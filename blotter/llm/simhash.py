@@ -111,6 +111,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     ``max_bits`` is at most 3.  One row per document: (row, doc_id, fingerprint,
     component_id, kept); the document with the smallest id of a component is kept.
     """
+    return _groups(keyed(documents, "doc_id", "text"), shingle_words, max_bits, seed)
+
+
+def _groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, seed: int = 42) -> DataFrame:
+    """``near_duplicates`` of documents that have their ``row`` already."""
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors within two bits cover differences of at most 3 bits")
 
@@ -120,7 +125,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
             yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"].astype("Int64"),
                                 "print": np.array(found, dtype=np.uint64).view(np.int64)})
 
-    rows = stored(keyed(documents, "doc_id", "text")
+    rows = stored(documents.select("row", "doc_id", "text")
                   .mapInPandas(prints_of, "row long, doc_id long, print long"), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     prints = rows.groupBy("print").agg(first)
@@ -137,6 +142,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """``documents`` in their own columns, one of each group of near-duplicates."""
-    kept = near_duplicates(documents, **options).filter("kept").select(F.col("row").alias("_row"))
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = (_groups(rows.select(F.col("_row").alias("row"), "doc_id", "text"), **options)
+            .filter("kept").select(F.col("row").alias("_row")))
     return rows.join(kept, "_row", "left_semi").select(*documents.columns)

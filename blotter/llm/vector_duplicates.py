@@ -100,7 +100,7 @@ def duplicate_vectors(embeddings: DataFrame, limit: float = 0.93) -> DataFrame:
             for _, group in groups.groupby("tile"):
                 yield _compare(group, limit)
 
-    rows = keyed(embeddings, "vec_id", F.col("embedding").alias("vector"), "label")
+    rows = stored(keyed(embeddings, "vec_id", F.col("embedding").alias("vector"), "label"), "numbered-vectors")
     good = rows.filter(F.col("label").isNotNull() & usable("vector"))
     first = F.min(F.struct(F.col("vec_id").isNull().alias("no_id"), "vec_id", "row")).alias("first")
     nodes = stored(good.groupBy("label", "vector").agg(first, F.count("*").alias("copies"))
