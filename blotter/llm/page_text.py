@@ -1,14 +1,12 @@
-"""Main text of web pages by deducing each site's template from its pages.
+"""Main text of web pages, without what each site repeats on its pages.
 
-A page is a sequence of tokens: its tags with their class, id and role.  Over the pages of one
-host, every token has an occurrence vector: how often it stands on each page.  Tokens with the same
-vector form an equivalence class.  A class is valid, and part of the site's template, if its
-tokens stand at most once on a page and on at least ``SUPPORT`` of the pages; such tokens nest and
-mark fixed slots.  Vectors are compared by the sum of their entries' hashes, so a
-host of any size is only ever counted, never gathered.
+A page is a tree of elements that hold blocks of text.  A block is part of its site's template if it stands in
+the same kind of element on at least ``SUPPORT`` of the site's pages, and on ``LEAST`` of them.  Pages with the
+same text count once, so copies of an article don't make it a template.  An element whose own blocks all
+belong to the template is left out; any other keeps all of its blocks, wherever it stands on the page.
+If nothing would be left, everything is kept.
 
-On each page, the text of the innermost template slot that holds most of the page's text
-is extracted.  Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
+Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
 styles are left out by the names of their elements.  Character references are decoded, white space
 in a block becomes one space, and blocks are joined by one space.
 
@@ -20,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +27,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUPPORT = 0.1
+from blotter.llm.rows import stored
+
+SUPPORT, LEAST = 0.5, 3
+PAGE = 0  # the key that stands once on every page
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)"
                     r"(?P<rest>(?>\"[^\"]*\"|'[^']*'|[^\"'>]|[\"'])*+)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,131 +45,139 @@ comments complementary contentinfo cookie cookies consent disqus footer header m
 nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget""".split())
 SLOTS = set("body main article section div td".split())
+# Elements that end where the next of their kind begins.
+UNCLOSED = {"p", "li"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr""".split())
 
 
 @dataclass
-class Slot:
-    """An element that may hold the article, and the text blocks from ``first`` to ``last``."""
+class Element:
+    """An element with a name or a role in the layout; ``last`` is the last element inside it."""
 
     token: str
-    first: int
-    last: int | None = None
+    parent: int
+    holder: int
+    aside: bool
+    last: int = 0
+    size: int = 0
 
 
 @dataclass
-class Page:
-    """What one pass over a page's markup finds."""
+class Block:
+    """A block of text, the element it stands in, and a hash of both."""
 
-    blocks: list[str] = field(default_factory=list)
-    slots: list[Slot] = field(default_factory=list)
-    tokens: Counter = field(default_factory=Counter)
+    holder: int
+    text: str
+    key: int
 
 
-def read_page(text: str | None) -> Page:
-    """Tokens, text blocks outside of boilerplate elements, and slots of one page."""
-    page, block, text = Page(), [], text or ""
-    opened: list[tuple[str, Slot | None, bool]] = []
-    hidden, at = 0, 0
+def _hidden(elements: list[Element]) -> list[bool]:
+    """Which elements are boilerplate by their names, or inside of such."""
+    hidden: list[bool] = []
+    for e in elements:  # parents come first
+        hidden.append(e.aside or e.parent >= 0 and hidden[e.parent])
+    return hidden
 
-    def close_block() -> None:
-        words = " ".join("".join(block).split())
-        block.clear()
-        if words:
-            page.blocks.append(words)
+
+def read_page(text: str | None) -> list[Block]:
+    """The text blocks of one page outside of boilerplate elements."""
+    text, at = text or "", 0
+    elements = [Element("", -1, 0, False)]
+    opened, names_open = [("", 0)], Counter()
+    blocks: list[list[tuple[int, str]]] = [[]]
 
     def leave(depth: int) -> None:
-        nonlocal hidden
         while len(opened) > depth:
-            _, slot, aside = opened.pop()
-            hidden -= aside
-            if slot:
-                slot.last = len(page.blocks)
+            name, element = opened.pop()
+            names_open[name] -= 1
+            elements[element].last = len(elements) - 1
 
     while at < len(text):
         tag = MARKUP.search(text, at)
-        if not hidden:
-            block.append(html.unescape(text[at:tag.start() if tag else len(text)]))
+        words = text[at:tag.start() if tag else len(text)]
+        if words:
+            blocks[-1].append((opened[-1][1], html.unescape(words)))
         if not tag:
             break
         at = tag.end()
         if not tag["name"]:
             continue
         name = tag["name"].lower()
-        if name not in INLINE:
-            close_block()
+        if name not in INLINE and blocks[-1]:
+            blocks.append([])
         if tag["end"]:
-            depth = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
-            if depth is not None:
-                leave(depth)
+            if names_open[name]:
+                leave(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name))
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(text, at)
             at = end.end() if end else len(text)
             continue
-        if name not in SLOTS and name not in ASIDE and "=" not in tag["rest"]:
+        if name in UNCLOSED and opened[-1][0] == name:
+            leave(len(opened) - 1)
+        if name in VOID or tag["rest"].endswith("/"):
             continue
-        names = [a or b or c for a, b, c in NAMES.findall(tag["rest"])]
-        token = " ".join([name, *names]).lower()
-        page.tokens[token] += 1
+        names = [a or b or c for a, b, c in NAMES.findall(tag["rest"])] if "=" in tag["rest"] else []
         aside = name in ASIDE or name != "body" and not ASIDE_NAMES.isdisjoint(
             PIECES.findall(" ".join(names).lower()))
-        if name in VOID or tag["rest"].endswith("/") or not (aside or name in SLOTS):
+        if not aside and (name in INLINE or not names and name not in SLOTS):
             continue
-        slot = Slot(token, len(page.blocks)) if name in SLOTS and not aside and not hidden else None
-        if slot:
-            page.slots.append(slot)
-        opened.append((name, slot, aside))
-        hidden += aside
-    close_block()
+        parent = opened[-1][1]
+        holder = elements[parent].holder if name in INLINE else len(elements)
+        opened.append((name, len(elements)))
+        names_open[name] += 1
+        elements.append(Element(" ".join([name, *names]).lower(), parent, holder, aside))
     leave(0)
-    return page
+    for pieces in blocks:
+        for element, words in pieces:
+            elements[element].size += len(words.strip())
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+    hidden, found = _hidden(elements), []
+    for pieces in blocks:
+        shown = [(element, words) for element, words in pieces if not hidden[element]]
+        words = " ".join("".join([w for _, w in shown]).split())
+        if words:
+            holder = elements[shown[0][0]].holder
+            key = xxhash.xxh64_intdigest(f"{elements[holder].token}\n{words}".encode("utf-8", "replace"))
+            found.append(Block(holder, words, key - 2 ** 63))
+    return found
 
 
-def main_text(page: Page, template: set[str]) -> str:
-    """The blocks of the innermost template slot that holds at least half of the page's text."""
-    size = [len(b) for b in page.blocks]
-    blocks = page.blocks
-    for slot in page.slots:  # outer slots come first
-        if slot.token in template and 2 * sum(size[slot.first:slot.last]) >= sum(size):
-            blocks = page.blocks[slot.first:slot.last]
-    return " ".join(blocks)
+def main_text(blocks: list[Block], template: set[int]) -> str:
+    """The blocks of all elements that hold any text of the page's own."""
+    own = {b.holder for b in blocks if b.key not in template}
+    return " ".join([b.text for b in blocks if b.holder in own or not own])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Each host's template: (host, template), from all ``pages`` (row, host, html)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each host's template: (host, template), the keys of its blocks, from all ``pages`` (host, html)."""
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-            for row, host, text in zip(batch["row"], batch["host"], batch["html"]):
-                tokens = read_page(text).tokens
-                tokens[""] = 1  # stands once on every page
-                for token, n in tokens.items():
-                    entry = found[host, token]
-                    entry[0] += xxhash.xxh64_intdigest(f"{row} {n}") >> 32
-                    entry[1] += 1
-                    entry[2] = max(entry[2], n)
-            yield pd.DataFrame([(*key, *entry) for key, entry in found.items()],
-                               columns=["host", "token", "vector", "n_pages", "most"])
-
-    tokens = (pages.mapInPandas(count, "host string, token string, vector long, n_pages long, most long")
-              .groupBy("host", "token").agg(F.sum("vector").alias("vector"), F.max("most").alias("most"),
-                                            F.sum("n_pages").alias("n_pages")))
-    all_pages = tokens.filter("token = ''").select("host", F.col("n_pages").alias("of_pages"))
-    classes = tokens.groupBy("host", "vector", "n_pages").agg(
-        F.max("most").alias("most"), F.collect_set("token").alias("tokens"))
-    return (classes.join(all_pages, "host").filter((F.col("most") == 1) & (F.col("n_pages") >= SUPPORT * F.col("of_pages")))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+            found = set()
+            for host, text in zip(batch["host"], batch["html"]):
+                blocks = read_page(text)
+                page = hash(tuple(b.key for b in blocks))
+                found.update((host, b.key, page) for b in blocks)
+                found.add((host, PAGE, page))
+            yield pd.DataFrame(list(found), columns=["host", "key", "page"])
+
+    counts = stored(pages.mapInPandas(keys, "host string, key long, page long").distinct()
+                    .groupBy("host", "key").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST), "page-blocks")
+    all_pages = counts.filter(F.col("key") == PAGE).select("host", F.col("n").alias("of_pages"))
+    return (counts.filter(F.col("key") != PAGE).join(all_pages, "host")
+            .filter(F.col("n") >= SUPPORT * F.col("of_pages"))
+            .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and any others) with the main text of each in a column ``text``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#]*@)?([^/:?#]*)", 1)),
                       F.lit(""))
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), host.alias("host"), "html")
-    templates = site_templates(rows).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    templates = site_templates(pages.select(host.alias("host"), "html")).select(
+        F.col("host").alias("_host"), F.col("template").alias("_template"))
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, template: pd.Series) -> pd.Series:

@@ -24,5 +24,13 @@ def test_articles_without_their_surroundings(spark):
                      (6, ""), (7, ""), (8, "plain <text"), (9, "a b"), (9, ("long " * 100_000).strip())]
 
 
+def test_all_parts_of_an_article_stay(spark):
+    pages = [(f"https://a.example/{n}", "<body><p>Our site</p><article><h1>Head {0}</h1><div class=lead>Lead {0} is the "
+              "longest part of it all</div><div class=rest>Rest {0}</div></article></body>".format(n)) for n in range(4)]
+    found = extract_main_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.text for r in found) == [
+        f"Head {n} Lead {n} is the longest part of it all Rest {n}" for n in range(4)]
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0
