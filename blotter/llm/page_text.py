@@ -7,7 +7,8 @@ belong to the template is left out; any other keeps all of its blocks, wherever
 If nothing would be left, everything is kept.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-styles are left out by the names of their elements.  Character references are decoded, white space
+styles are left out by the names of their elements.  A name alone never hides most of a page's text, such as
+a layout named after its sidebar, unless the page marks an article elsewhere.  Character references are decoded, white space
 in a block becomes one space, and blocks are joined by one space.
 
 Null and empty pages, and pages without text, give an empty text.  Pages without a host share
@@ -44,6 +45,7 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement banner banners breadcru
 comments complementary contentinfo cookie cookies consent disqus footer header masthead menu menus
 nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget""".split())
+ARTICLES = {"article", "main"}
 SLOTS = set("body main article section div td".split())
 # Elements that end where the next of their kind begins.
 UNCLOSED = {"p", "li"}
@@ -74,11 +76,22 @@ class Block:
 
 
 def _hidden(elements: list[Element]) -> list[bool]:
-    """Which elements are boilerplate by their names, or inside of such."""
-    hidden: list[bool] = []
-    for e in elements:  # parents come first
-        hidden.append(e.aside or e.parent >= 0 and hidden[e.parent])
-    return hidden
+    """Which elements are boilerplate by their names, or inside of such.
+
+    An element that holds most of the page's text is not, unless an article stands outside of it.
+    """
+    def within(asides: list[bool]) -> list[bool]:
+        hidden: list[bool] = []
+        for e, aside in zip(elements, asides):  # parents come first
+            hidden.append(aside or e.parent >= 0 and hidden[e.parent])
+        return hidden
+
+    large = [i for i, e in enumerate(elements) if e.aside and 2 * e.size > elements[0].size]
+    hidden = within([e.aside and 2 * e.size <= elements[0].size for e in elements])
+    articles = [i for i, e in enumerate(elements)
+                if large and e.size and not hidden[i] and e.token.split(" ")[0] in ARTICLES]
+    outer = {i for i in large if any(elements[a].last < i or a > elements[i].last for a in articles)}
+    return within([hidden[i] or i in outer for i in range(len(elements))]) if outer else hidden
 
 
 def read_page(text: str | None) -> list[Block]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from blotter.llm.page_text import extract_main_text
+import pytest
+
+from blotter.llm.page_text import extract_main_text, main_text, read_page
 
 ARTICLE = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav>"
            "<div class=\"ad\">Buy</div>{open}<h1>Head {n}</h1><p>One <b>t</b>wo &amp; three.<br><p>Fo\n  ur"
@@ -32,5 +34,17 @@ def test_all_parts_of_an_article_stay(spark):
         f"Head {n} Lead {n} is the longest part of it all Rest {n}" for n in range(4)]
 
 
+@pytest.mark.parametrize("page", [
+    "<html class=navbar-fixed><body><nav>Home</nav>{}</body></html>",
+    "<main class='has-sidebar'>{}<div class=sidebar>More</div></main>",
+    "<form action=/><div class=menu>Home</div>{}</form>",
+    "<head><title>T</title><body>{}",
+    "<div class=related><article>Other</article></div><form>{}</form>",
+    "<article>{}</article><div class=comments>" + "First! " * 50 + "</div>"])
+def test_names_do_not_hide_an_article(page):
+    text = "The whole article, which is most of the page."
+    assert main_text(read_page(page.replace("{}", f"<p>{text}</p>")), set()) == text
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0
