@@ -46,5 +46,15 @@ def test_names_do_not_hide_an_article(page):
     assert main_text(read_page(page.replace("{}", f"<p>{text}</p>")), set()) == text
 
 
+def test_repeated_blocks_go_under_any_name(spark):
+    page = ("<body><article><h2>Summary</h2><p>Text {0}</p><div class=legal>All rights reserved</div></article>"
+            "<ul class=recommended><li>Best of<li>Last week</ul></body>")
+    rows = [(f"https://a.example/{n}", page.format(n // 2)) for n in range(8)]
+    rows += [(f"https://b.example/{n}", page.format("copied")) for n in range(5)]
+    found = extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.text for r in found if "a.example" in r.url) == [f"Summary Text {n // 2}" for n in range(8)]
+    assert all("Text copied" in r.text for r in found if "b.example" in r.url)
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0
