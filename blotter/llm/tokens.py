@@ -36,7 +36,9 @@ class TextEncoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # An added token, such as an end mark, is one id wherever its text stands: such texts go in whole.
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.I)
         self.kept, self.model = kept, self.tokenizer.model
         self.spell = next((s for s in SPELLINGS if all(
             self._whole(w) == self._word(s, w) for w in PROBES)), None)
@@ -66,6 +68,8 @@ class TextEncoder(dict):
         """The ids of one whole text; null and empty texts have none."""
         if not text:
             return b""
+        if self.added.search(text):
+            return self._whole(text)
         try:
             return b"".join(map(self.__getitem__, PART.findall(text)))
         except _UnclearText:

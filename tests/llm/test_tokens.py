@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from blotter.llm.tokens import TextEncoder
 
@@ -18,10 +19,11 @@ PARTS = ["the", "The", "don't", "'s", "é", "é", "́", "ΟΔΟΣ", "Σ", "ß",
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_parts_give_the_ids_of_the_whole_text(name):
-    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), kept=50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain = TextEncoder(path, kept=50), Tokenizer.from_file(path)
     pick = random.Random(4)
     for _ in range(3000):
         text = "".join(pick.choices(PARTS, k=pick.randint(0, 12)))
-        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        whole = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, repr(text)
     assert encoder.encode(None) == b""
