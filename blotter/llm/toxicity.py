@@ -5,8 +5,8 @@ their strongest response anywhere in the text (max pooling), and a weighted sum
 responses is the score, so one insult in a long text is enough.
 
 Only a text is ever an input.  The language a threshold applies to is guessed from the text's own
-most frequent words.  Thresholds are set on rows the network hasn't learned from, and the
-published score is shifted so that ``CUT`` is the threshold of every language.
+most frequent words.  Thresholds are set on all labelled rows the network hasn't learned from; a
+language with few toxic ones among them leans on the others' rows.  The published score is shifted so that ``CUT`` is the threshold of every language.
 
 Null and empty texts score like a text without any telling word.  A model trained on no rows, or
 on one class only, gives every text the same low score.
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 WORDS = re.compile(r"\w+")
 BUCKETS, DIMS, WIDTHS, FILTERS, CUT = 1 << 17, 8, (1, 2, 3), 6, 0.3
 KNOWN_WORDS = 300_000
+BINS = 50  # of the histograms behind the thresholds, for each unit of the score
 # Frequent short words that tell the languages apart.
 COMMON = {
     "en": "the of and to in is that for was with by are be this from",
@@ -118,16 +119,14 @@ def _start(texts: list[np.ndarray], toxic: np.ndarray, least: int) -> tuple[np.n
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: int = 3,
           rate: float = 0.01, seed: int = 1) -> ToxicityModel:
-    """Fit the network to hashed ``texts``; a quarter of them only sets the thresholds.
+    """Fit the network to hashed ``texts``; all its thresholds are still zero.
 
     Buckets seen in fewer than ``least`` texts stay neutral.
     """
     pick = np.random.default_rng(seed)
     toxic = np.asarray(toxic, dtype=float)
-    order = pick.permutation(len(texts))
-    fit, held = order[len(order) // 4:], order[:len(order) // 4]
     n = FILTERS * len(WIDTHS)
-    embedding, seen = _start([texts[i] for i in fit], toxic[fit], least)
+    embedding, seen = _start(texts, toxic, least)
     learning = np.flatnonzero(seen)  # all others stay zero, like bucket 0
     place = np.zeros(BUCKETS, dtype=np.int32)
     place[learning] = np.arange(1, len(learning) + 1)
@@ -140,8 +139,8 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
     values = [embedding, *filters, weights, bias]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
-    for _ in range(epochs if len(set(toxic[fit])) == 2 else 0):
-        for batch in np.array_split(pick.permutation(fit), max(1, len(fit) // 128)):
+    for _ in range(epochs if len(set(toxic)) == 2 else 0):
+        for batch in np.array_split(pick.permutation(len(texts)), max(1, len(texts) // 128)):
             step += 1
             tables = [[(embedding @ part).astype(np.float32) for part in f] for f in filters]
             change = [np.zeros_like(v) for v in values]
@@ -170,39 +169,62 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, least: in
     known, embedding = embedding, np.zeros((BUCKETS, DIMS))
     embedding[learning] = known[1:]
     responses = [[(embedding @ part).astype(np.float32) for part in f] for f in filters]
-    model = ToxicityModel(responses, weights, float(bias[0]), np.zeros(len(COMMON) + 1))
-    languages = _languages()
-    raw = np.array([model.raw(texts[i]) for i in held])
-    spoken = np.array([guess_language(texts[i], languages) for i in held])
-    overall = _threshold(raw, toxic[held], 0.0)
-    model.thresholds = np.array([_threshold(raw[spoken == k], toxic[held][spoken == k], overall)
-                                 for k in range(len(COMMON) + 1)])
-    return model
+    return ToxicityModel(responses, weights, float(bias[0]), np.zeros(len(COMMON) + 1))
+
 
+def thresholds(counts: pd.DataFrame, lean: int = 10) -> np.ndarray:
+    """The threshold of each language with the best F1, from ``counts`` (language, toxic, bin, n).
 
-def _threshold(raw: np.ndarray, toxic: np.ndarray, otherwise: float, least: int = 25) -> float:
-    """The middle of the gap that gives the best F1; ``otherwise`` with too few toxic rows."""
-    if toxic.sum() < least:
-        return otherwise
-    order = np.argsort(-raw)
-    hits = np.cumsum(toxic[order])
-    best = int((2 * hits / (np.arange(1, len(raw) + 1) + toxic.sum())).argmax())
-    return float(np.mean(raw[order][best:best + 2]))
+    The rows of all languages together count as much as ``lean`` toxic rows of the language itself.
+    """
+    total = counts.loc[counts["toxic"] == 1, "n"].sum()
+    if not total:
+        return np.zeros(len(COMMON) + 1)
+    bins = np.sort(counts["bin"].unique())[::-1]
+    rows = np.zeros((len(COMMON) + 1, 2, len(bins)))
+    np.add.at(rows, (counts["language"], counts["toxic"], np.searchsorted(-bins, -counts["bin"])), counts["n"])
+    rows += rows.sum(axis=0) * lean / total
+    hits, taken = rows[:, 1].cumsum(axis=1), rows.sum(axis=1).cumsum(axis=1)
+    best = (2 * hits / (taken + hits[:, -1:])).argmax(axis=1)
+    below = bins[np.minimum(best + 1, len(bins) - 1)]
+    return np.where(below < bins[best], (bins[best] + below + 1) / 2, bins[best]) / BINS
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
-    """Train on at most ``max_rows`` of ``labels`` (doc_id, toxic), taken in hash order."""
-    chosen = (labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    """Train on at most ``max_rows`` of ``labels`` (doc_id, toxic), taken in hash order.
+
+    At least a quarter of the labels isn't trained on.  All of those set the thresholds.
+    """
+    labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
+    place = F.xxhash64("doc_id")
+    chosen = labels.filter(F.pmod(place, F.lit(4)) > 0).orderBy(place, "doc_id").limit(max_rows)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
                                 "words": [word_buckets(t).tobytes() for t in batch["text"]]})
 
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy("doc_id", F.xxhash64("text")).mapInPandas(hashed, "toxic int, words binary")).toPandas()
-    return train([np.frombuffer(w, np.int32) for w in rows["words"]], rows["toxic"].to_numpy() == 1)
+            .orderBy("doc_id", F.xxhash64("text"))
+            .mapInPandas(hashed, "doc_id long, toxic int, words binary")).toPandas()
+    model = train([np.frombuffer(w, np.int32) for w in rows["words"]], rows["toxic"].to_numpy() == 1)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        languages = _languages()
+        for batch in batches:
+            words = [word_buckets(t) for t in batch["text"]]
+            yield pd.DataFrame({"language": [guess_language(w, languages) for w in words],
+                                "toxic": (batch["toxic"] == 1).astype(int),
+                                "bin": [int(np.floor(shared.value.raw(w) * BINS)) for w in words]})
+
+    learned = documents.sparkSession.createDataFrame([(int(i),) for i in rows["doc_id"].unique()], "doc_id long")
+    others = labels.join(F.broadcast(learned), "doc_id", "left_anti")
+    counts = (documents.select("doc_id", "text").join(others, "doc_id")
+              .mapInPandas(binned, "language int, toxic int, bin long")
+              .groupBy("language", "toxic", "bin").agg(F.count("*").alias("n")).toPandas())
+    model.thresholds = thresholds(counts)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

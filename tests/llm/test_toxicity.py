@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from blotter.llm.toxicity import CUT, fit_toxicity, score_toxicity
+import pandas as pd
+
+from blotter.llm.toxicity import COMMON, CUT, fit_toxicity, score_toxicity, thresholds
 
 SCHEMA = "doc_id long, text string, toxic int, toxicity string"
 
@@ -38,3 +40,17 @@ def test_without_labels_no_text_is_toxic(spark):
     model = fit_toxicity(empty, empty.select("doc_id", "toxic"))
     texts = spark.createDataFrame(made_up(5, 3), SCHEMA)
     assert all(r.toxicity < CUT for r in score_toxicity(texts, model).collect())
+
+
+def test_every_label_that_is_not_learned_sets_the_thresholds(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("blotter.llm.toxicity.thresholds", lambda counts: seen.append(counts) or thresholds(counts))
+    known = spark.createDataFrame(made_up(900, 4), SCHEMA)
+    fit_toxicity(known, known.select("doc_id", "toxic"), max_rows=200)
+    assert seen[0]["n"].sum() == 700
+
+
+def test_few_toxic_rows_count_for_their_language():
+    rows = [(1, 1, 100, 500), (1, 0, 0, 5000), (4, 1, 300, 12), (4, 0, 200, 90)]
+    found = thresholds(pd.DataFrame(rows, columns=["language", "toxic", "bin", "n"]))
+    assert 0 < found[1] <= 2 and 4 < found[list(COMMON).index("es") + 1] <= 6
