@@ -9,7 +9,8 @@ No machine ever sorts all suffixes.  In each string of ``least`` bytes, the shor
 lowest hash is its anchor: equal strings have equal anchors, so they meet when text is dealt out by
 anchor.  Anchors found in one document only are dropped first.  The rest are sent with the
 text around them, and suffixes are sorted among texts that share an anchor.  Equal stretches seen by
-one task are settled there, so a passage in a third of all documents stays cheap.
+one task are settled there, so a passage in a third of all documents stays cheap.  Where very many different
+texts share an anchor, their strings are dealt out again by a hash of each, and the smallest document is counted.
 
 Documents are ordered by doc_id, null last.  Rows with equal ids don't count as earlier than each other.
 Later copies of a whole text are settled by its checksum.  Null texts count as empty.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from blotter.llm.groups import whole_groups
 from blotter.llm.rows import keyed, stored
 
 ANCHOR, CHUNK, SEVERAL = 20, 1 << 21, -1
+LARGE = 20_000  # texts of one anchor that a task compares by itself
 LAST = np.iinfo(np.int64).max
 
 
@@ -157,6 +160,28 @@ def _settle(found: pd.DataFrame, least: int, final: bool) -> tuple[list[tuple],
     return cover, keep
 
 
+def _by_size(sent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``sent`` whose anchors have few enough texts for one task, and the others."""
+    large = (sent.filter("not known").groupBy("anchor", "known").agg(F.count("*").alias("n"))
+             .filter(F.col("n") > LARGE).drop("n"))
+    return sent.join(large, ["anchor", "known"], "left_anti"), sent.join(large, ["anchor", "known"], "left_semi")
+
+
+def _spread(found: DataFrame, least: int) -> DataFrame:
+    """Strings of ``found`` (doc, row, start, around) that an earlier document has too: (row, from, to)."""
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([
+                (xxhash.xxh3_128_digest(text[i:i + least]), doc, row, start + i)
+                for doc, row, start, text in zip(batch["doc"], batch["row"], batch["start"], batch["around"])
+                for i in range(len(text) - least + 1)], columns=["string", "doc", "row", "from"])
+
+    each = found.mapInPandas(strings, "string binary, doc long, row long, from long")
+    firsts = each.groupBy("string").agg(F.min("doc").alias("first"))
+    return each.join(firsts, "string").filter("doc > first").select(
+        "row", "from", (F.col("from") + least).alias("to"))
+
+
 def repeated_bytes(texts: DataFrame, least: int) -> DataFrame:
     """Where ``texts`` (row, doc, text as bytes) repeat an earlier one: (row, cover)."""
     spark = texts.sparkSession
@@ -188,9 +213,11 @@ def repeated_bytes(texts: DataFrame, least: int) -> DataFrame:
             cover += zip(done["row"], done["start"], (int.from_bytes(b, "little") for b in done["around"]))
             yield pd.DataFrame(cover, columns=["row", "from", "to"])
 
-    sent = texts.join(shared, "row").select("row", "doc", "text", "shared").mapInPandas(around, fields)
-    return (sent.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInPandas(settle, "row long, from long, to long")
+    sent = stored(texts.join(shared, "row").select("row", "doc", "text", "shared").mapInPandas(around, fields),
+                  "shared-passages")
+    small, large = _by_size(sent)
+    return (small.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInPandas(settle, "row long, from long, to long").union(_spread(large, least))
             .groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("cover")))
 
 

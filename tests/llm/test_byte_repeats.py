@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
+from blotter.llm import byte_repeats
 from blotter.llm.byte_repeats import remove_repeats
 
 
@@ -23,7 +26,11 @@ def brute(rows, least):
     return sorted(out, key=str)
 
 
-def test_equals_direct_search(spark):
+@pytest.mark.parametrize("large", [byte_repeats.LARGE, 2])
+def test_equals_direct_search(spark, monkeypatch, large):
+    monkeypatch.setattr(byte_repeats, "LARGE", large)
+    groups, by_size = [], byte_repeats._by_size
+    monkeypatch.setattr(byte_repeats, "_by_size", lambda sent: groups.append(by_size(sent)) or groups[0])
     pick = random.Random(8)
     passages = ["".join(pick.choices("abcdé ", k=n)) for n in (40, 49, 50, 51, 75, 120, 300)]
     rows = []
@@ -37,6 +44,9 @@ def test_equals_direct_search(spark):
     found = remove_repeats(table, 50).collect()
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found),
                   key=str) == brute(rows, 50)
+    in_one_task = groups[0][0].filter("not known").groupBy("anchor").count().collect()
+    assert max(r["count"] for r in in_one_task) <= large
+    assert (groups[0][1].count() > 0) == (large == 2)
 
 
 def test_empty_table(spark):
