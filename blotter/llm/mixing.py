@@ -15,12 +15,17 @@ An empty table gives an empty mix.
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.rows import running_total, shuffled, stored, word_count
+from blotter.llm.rows import WORD, running_total, shuffled, stored, word_count
 
 POINTS = 1 << 16
+WORDS = re.compile(WORD)
 
 
 def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
@@ -108,16 +113,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, in the input's columns: one row for each time one is taken.
 
-    Where a source's target ends inside a document, only its first words are kept,
-    joined by single spaces.
+    They are in the order of their first slots, so sources alternate.  Where a source's target ends
+    inside a document, its text is kept as it is up to the last word taken.
     """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, taken: pd.Series) -> pd.Series:
+        return pd.Series([t[:next(islice(WORDS.finditer(t), n - 1, None)).end()]
+                          for t, n in zip(texts, taken)], dtype=object)
+
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     sizes = rows.select(F.col("_row").alias("row"), "source", word_count("text").alias("size"))
     _, mix = mix_sources(sizes, **options)
-    taken = mix.groupBy("row", "epoch").agg(F.sum("n_words").alias("_taken"))
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), " ")
-    whole = F.col("_taken") == word_count("text")
-    return (rows.join(taken.withColumnRenamed("row", "_row"), "_row")
-            .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
-            .select(*documents.columns))
+    taken = mix.groupBy("row", "epoch").agg(F.sum("n_words").alias("_taken"),
+                                            F.min(F.struct("slot", "first_word", "row")).alias("_place"))
+    found = rows.join(taken.withColumnRenamed("row", "_row").drop("epoch"), "_row").withColumn(
+        "_whole", F.col("_taken") == word_count("text"))
+    part = found.filter("not _whole").withColumn("text", cut("text", "_taken"))
+    return found.filter("_whole").unionByName(part).orderBy("_place").select(*documents.columns)

@@ -51,6 +51,15 @@ def test_mix_meets_its_targets(spark, odd):
     assert len(slots) == sum(-(-round(r.target) // 16) for r in targets.values())
 
 
+def test_mixed_documents_alternate_and_keep_their_white_space(spark):
+    texts = {i: "\n\n".join(f"w{i}x{n}" for n in range(30)) for i in range(60)}
+    docs = spark.createDataFrame([(i, t, f"s{i // 20}") for i, t in texts.items()], "doc_id long, text string, source string")
+    found = mixing.mixed_documents(docs, share=0.51, block_words=16).collect()
+    assert all(texts[r.doc_id].startswith(r.text) for r in found)
+    assert any(r.text != texts[r.doc_id] for r in found)
+    assert sum(a.source != b.source for a, b in zip(found, found[1:])) > len(found) / 3
+
+
 def test_pieces_hold_every_token_once(odd, tokenizer):
     encoder, pieces = TextEncoder(tokenizer), defaultdict(list)
     for p in packing.pack(odd[1], tokenizer, capacity=64).collect():
