@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (byte_repeats, line_runs, mixing, neighbours, packing, page_text, simhash,
+from blotter.llm import (benchmark_hits, byte_repeats, line_runs, mixing, neighbours, packing, page_text, simhash,
                          token_files, toxicity, vector_duplicates)
 from blotter.llm.rows import keyed, stored, word_count
 from blotter.session import new_work_dir
@@ -95,3 +95,12 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings of a label with a cosine of at least 0.93 and name their groups."""
     return vector_duplicates.duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, and in how many items."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_hits.find_benchmark(documents, read_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort("found.items"), ",")
+    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
