@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import (benchmark_hits, byte_repeats, line_runs, mixing, neighbours, packing, page_text, simhash,
-                         token_files, toxicity, vector_duplicates)
+from blotter.llm import (benchmark_hits, byte_repeats, line_runs, mixing, neighbours, packing, page_text, phrases,
+                         simhash, token_files, toxicity, vector_duplicates)
 from blotter.llm.rows import keyed, stored, word_count
 from blotter.session import new_work_dir
 from blotter.sources.readers import read_table
@@ -104,3 +104,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort("found.items"), ",")
     return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def leading_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language in all documents."""
+    found = phrases.collocations(read_table(spark, data_dir, "documents"))
+    return phrases.leading(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
