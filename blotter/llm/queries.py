@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (benchmark_hits, byte_repeats, line_runs, mixing, neighbours, packing, page_text, phrases,
-                         simhash, token_files, toxicity, vector_duplicates)
+                         simhash, token_files, token_links, toxicity, vector_duplicates)
 from blotter.llm.rows import keyed, stored, word_count
 from blotter.session import new_work_dir
 from blotter.sources.readers import read_table
@@ -110,3 +110,11 @@ def leading_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of each language in all documents."""
     found = phrases.collocations(read_table(spark, data_dir, "documents"))
     return phrases.leading(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = stored(token_links.align_tokens(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                              _tokenizer("piece_bpe_32k.model")), "aligned-tokens")
+    return token_links.with_link_counts(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -30,14 +30,18 @@ class _UnclearText(Exception):
 
 
 class TextEncoder(dict):
-    """Encodes texts to little-endian unsigned 32-bit ids; maps up to ``kept`` parts to theirs."""
+    """Encodes texts to little-endian unsigned 32-bit ids; maps up to ``kept`` parts to theirs.
 
-    def __init__(self, path: str, kept: int = 700_000):
+    With ``plain``, the text of an added token such as an end mark is text like any other.
+    """
+
+    def __init__(self, path: str, kept: int = 700_000, plain: bool = False):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         # An added token, such as an end mark, is one id wherever its text stands: such texts go in whole.
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (plain and t.special)]
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.I)
         self.kept, self.model = kept, self.tokenizer.model
         self.spell = next((s for s in SPELLINGS if all(
