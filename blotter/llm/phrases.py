@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,17 +98,19 @@ def count_phrases(documents: DataFrame, longest: int = 5, least: int = 100, shar
     dealt = spark.read.schema("lang string, text string, shard long").parquet(f"{folder}/texts")
     table, scan, end = np.full(1 << table_bits, NEVER, dtype=np.uint8), 0, shards
     while scan < end:
-        sent = spark.sparkContext.broadcast(table)
+        sent = spark.sparkContext.broadcast(zstandard.compress(table.tobytes()))
 
         def count(batches: Iterator[pd.DataFrame], scan: int = scan, sent=sent) -> Iterator[pd.DataFrame]:
+            known = np.frombuffer(zstandard.decompress(sent.value), np.uint8)
             for batch in batches:
                 chunk = batch["text"].str.len().cumsum() // CHUNK
                 for (_, lang), part in batch.groupby([chunk, "lang"]):
                     text = BREAK.join(t.encode() for t in part["text"])
-                    yield from _count(text, lang, sent.value, scan, shards, longest)
+                    yield from _count(text, lang, known, scan, shards, longest)
 
         (dealt.filter(F.col("shard") == scan % shards).select("lang", "text").mapInPandas(count, COUNTS)
          .write.option("compression", "zstd").parquet(f"{folder}/counts/scan={scan}"))
+        sent.destroy()
         scan += 1
         counts = spark.read.schema(f"{COUNTS}, scan int").parquet(f"{folder}/counts")
         recent = counts.filter((F.col("scan") >= scan - shards) & (F.col("size") < longest))

@@ -15,25 +15,30 @@ documents of their own.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from blotter.llm.rows import keyed, stored
-from blotter.llm.tokens import PART, UNCLEAR, TextEncoder
+from blotter.llm.tokens import PART, UNCLEAR
 
-CHUNK, KEPT = 4 << 20, 600_000  # characters of documents handled at once, parts remembered
+CHUNK, KEPT = 4 << 20, 250_000  # characters of documents handled at once, parts remembered
 SENT = 1_000_000  # links sent to every machine
+# How byte-level tokenizers split a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "groups_sha256 string, pairs array<long>, times array<long>")
 
@@ -65,41 +70,73 @@ def _spelling_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _counted(ids: list[int]) -> list[tuple[int, int]]:
+    """Ids with how often they stand; short lists may name one twice."""
+    return [(i, 1) for i in ids] if len(ids) < 10 else list(Counter(ids).items())
+
+
+def byte_level_encoder(path: str) -> tiktoken.Encoding:
+    """A fast encoder for a byte-level tokenizer file whose ids follow the order of its merges."""
+    tokenizer, spelled = Tokenizer.from_file(path), _spelling_of_bytes()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        vocabulary.pop(token.content, None)
+    merged = ("".join(pair) for pair in json.loads(tokenizer.to_str())["model"]["merges"])
+    if any(vocabulary[word] != i for i, word in enumerate(merged, start=256)):
+        raise ValueError(f"the ids of {path} don't follow its merges")
+    ranks = {bytes(spelled[c] for c in word): i for word, i in vocabulary.items()}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class Aligner(dict):
-    """Maps parts of texts to the place of their alignment in ``parts``."""
+    """Maps parts of texts to the place of their alignment in the lists ``groups``, ``pairs`` and ``times``.
+
+    ``numbers`` has four entries for each place: tokens of both kinds, groups and links.
+    """
 
     def __init__(self, byte_level: str, pieces: str):
         super().__init__()
-        self.a = TextEncoder(byte_level, kept=200_000, plain=True)
+        self.a = byte_level_encoder(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        spelled, size = _spelling_of_bytes(), self.a.tokenizer.get_vocab_size()
-        self.a_bytes = [bytes(spelled.get(c, 0) for c in self.a.tokenizer.id_to_token(i) or "") for i in range(size)]
+        self.a_bytes = {self.a.encode_single_token(t): t for t in self.a.token_byte_values()}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(n[1:-1], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode()
                         for i, n in enumerate(names)]
         joined = {c for n in names if len(n) > 1 for c in n if c.isspace()}
         self.whole = re.compile("[" + "".join(map(re.escape, sorted(joined))) + "]" if joined else r"(?!)")
         self.cut = "\n" not in joined
-        self.parts: list[tuple] = []
-
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """Tokens of both kinds, groups, links, the groups as text, and each pair of ids with its number of links."""
-        if not b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == text.encode():
-            return None
-        groups, links, pairs = [], 0, Counter()
-        for low, high, first, last in shared_groups(list(accumulate(len(self.a_bytes[i]) for i in a)),
-                                                    list(accumulate(len(self.b_bytes[i]) for i in b))):
-            some, others = a[low:high], b[first:last]
-            groups.append(f"{','.join(map(str, some))}|{','.join(map(str, others))}")
-            links += len(some) * len(others)
-            for x, n in Counter(some).items():
-                for y, m in Counter(others).items():
-                    pairs[x << 32 | y] += n * m
-        return len(a), len(b), len(groups), links, ";".join(groups), list(pairs), list(pairs.values())
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.numbers, self.groups, self.pairs, self.times = array("q"), [], [], []
 
     def _add(self, text: str, b: list[int]) -> int:
-        self.parts.append(self.align(text, np.frombuffer(self.a.encode(text), "<u4").tolist(), b))
-        return len(self.parts) - 1
+        """Align one text; if the tokens don't spell it, it gets -1 for all numbers."""
+        a = self.a.encode_ordinary(text)
+        some, others = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        groups, links, pairs = [], 0, {}
+        if b"".join(some) == b"".join(others) == text.encode():
+            for low, high, first, last in shared_groups(list(accumulate(map(len, some))), list(accumulate(map(len, others)))):
+                if high - low == last - first == 1:
+                    x, y = a[low], b[first]
+                    groups.append(f"{x}|{y}")
+                    pairs[x << 32 | y] = pairs.get(x << 32 | y, 0) + 1
+                    links += 1
+                else:
+                    groups.append(f"{','.join(map(str, a[low:high]))}|{','.join(map(str, b[first:last]))}")
+                    links += (high - low) * (last - first)
+                    those = _counted(b[first:last])
+                    for x, n in _counted(a[low:high]):
+                        for y, m in those:
+                            pairs[x << 32 | y] = pairs.get(x << 32 | y, 0) + n * m
+            self.numbers.extend((len(a), len(b), len(groups), links))
+        else:
+            self.numbers.extend((-1, -1, -1, -1))
+        self.groups.append(";".join(groups))
+        self.pairs.append(array("q", pairs).tobytes())
+        self.times.append(array("q", pairs.values()).tobytes())
+        return len(self.groups) - 1
 
     def __missing__(self, part: str) -> int:
         # Behind a line end, which is a token by itself, the model adds no space of its own.
@@ -111,10 +148,8 @@ class Aligner(dict):
         if not text:
             return []
         if self.cut and not UNCLEAR.search(text) and not self.whole.search(text):
-            places = list(map(self.__getitem__, PART.findall(" " + text)))
-        else:
-            places = [self._add(" " + text, self.b.encode(text))]
-        return [] if any(self.parts[p] is None for p in set(places)) else places
+            return list(map(self.__getitem__, PART.findall(" " + text)))
+        return [self._add(" " + text, self.b.encode(text))]
 
 
 @lru_cache(maxsize=2)
@@ -133,23 +168,24 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _aligned(chunk: pd.DataFrame, aligner: Aligner, with_groups: bool) -> pd.DataFrame:
     """One row per document of ``chunk``, with its distinct pairs of ids."""
     places = [aligner.places(t) for t in chunk["text"]]
-    sizes = np.array([len(p) for p in places], dtype=np.int64)
-    used, which = np.unique(np.array([p for line in places for p in line], dtype=np.int64), return_inverse=True)
-    parts = [aligner.parts[p] for p in used]
-    owner = np.repeat(np.arange(len(places)), sizes)
-    numbers = np.array([p[:4] for p in parts], dtype=np.int64).reshape(-1, 4)
-    totals = np.stack([np.bincount(owner, numbers[which, i], len(places)) for i in range(4)], axis=1).astype(np.int64)
+    owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    part = np.fromiter(chain.from_iterable(places), np.int64, len(owner))
+    numbers = np.array(aligner.numbers, dtype=np.int64).reshape(-1, 4)
+    spelled = np.bincount(owner, numbers[part, 0] < 0, len(places)) == 0
+    owner, part = owner[spelled[owner]], part[spelled[owner]]
+    totals = np.stack([np.bincount(owner, numbers[part, i], len(places)) for i in range(4)], axis=1).astype(np.int64)
+    groups = [";".join([aligner.groups[p] for p in line]) if good else "" for line, good in zip(places, spelled)]
     # Parts repeat in a document, and parts share pairs: sum up twice.
+    used, which = np.unique(part, return_inverse=True)
     seen, often = _sums(owner << 32 | which, np.ones(len(which), dtype=np.int64))
-    n_pairs = np.array([len(p[5]) for p in parts], dtype=np.int64)
-    codes, distinct = pd.factorize(np.array([x for p in parts for x in p[5]], dtype=np.int64))
-    times = np.array([x for p in parts for x in p[6]], dtype=np.int64)
+    n_pairs = np.array([len(aligner.pairs[p]) // 8 for p in used], dtype=np.int64)
+    codes, distinct = pd.factorize(np.frombuffer(b"".join([aligner.pairs[p] for p in used]), np.int64))
+    times = np.frombuffer(b"".join([aligner.times[p] for p in used]), np.int64)
     begin, part = np.cumsum(n_pairs) - n_pairs, seen & 0xFFFFFFFF
     count = n_pairs[part]
     at = np.repeat(begin[part] - (np.cumsum(count) - count), count) + np.arange(count.sum())
     keys, sums = _sums(np.repeat(seen >> 32, count) << 32 | codes[at], times[at] * np.repeat(often, count))
     cuts = np.searchsorted(keys >> 32, np.arange(1, len(places)))
-    groups = [";".join([aligner.parts[p][4] for p in line]) for line in places]
     return pd.DataFrame({
         "row": chunk["row"].to_numpy(), "doc_id": chunk["doc_id"].to_numpy(),
         **{name: totals[:, i] for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))},
@@ -164,17 +200,14 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: str, with_groups
     Returns per row: the numbers of tokens, groups and links; the groups as text (``a1,a2|b1;...``), if asked for, and its
     checksum; and the distinct linked ids as ``pairs`` (first id times 2^32, plus the second) with the ``times`` they are linked.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(byte_level, pieces)
         for batch in batches:
             batch["doc_id"] = batch["doc_id"].astype("Int64")
             for _, chunk in batch.groupby(batch["text"].str.len().fillna(0).cumsum() // CHUNK):
                 yield _aligned(chunk, aligner, with_groups)
-                if len(aligner.parts) > KEPT:
-                    aligner.clear()
-                    aligner.parts.clear()
+                if len(aligner.groups) > KEPT:
+                    aligner.forget()
 
     return keyed(documents, "doc_id", "text").mapInPandas(run, ALIGNED)
 
