@@ -2,12 +2,11 @@
 
 The texts are dealt out to shards, and the shards are scanned in turn, again and again.  One scan counts
 phrases of all lengths at once.  A phrase joins in as soon as both phrases it holds, without its last and without its
-first word, have been seen ``least`` times, and is done after one full cycle, so its count is exact.  Scanning ends when
-no phrase is left to count.
+first word, have been seen ``least`` times, and is done after one full cycle.  Scanning ends when no phrase is left to count.
 
-Which phrases have been seen often enough, and since which scan, stands in a table of one byte per hash
-value.  Its size is fixed however large the corpus is.  Phrases that share a value may start
-phrases too early, which costs time and changes no count.
+The scans count in a table of hash values, whose size is fixed however large the corpus is.  Phrases that share a
+value may seem frequent, but no frequent phrase is missed.  A last scan counts the phrases that are left exactly, so
+rare phrases, by far the most, are never sent anywhere.
 
 A text is cut into pieces at ``. , ; : ! ?`` and line ends, and a piece into words at blanks and tabs; A-Z count as a-z.
 Languages are counted apart; null is ``und``.  Null and empty texts have no words, and repeated rows count each time.
@@ -30,95 +29,136 @@ from blotter.session import new_work_dir
 BREAK = b"\xff"  # stands in no UTF-8 text
 PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\n\x0b\f\r\t", BREAK * 10 + b" "))
 CHUNK, NEVER, BASE = 6 << 20, 255, np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "lang string, phrase string, size int, slot int, n long"
-
-
-def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The place of each hash in the table."""
-    return ((hashes ^ hashes >> np.uint64(31)) * BASE >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
-
-
-def _count(text: bytes, lang: str, table: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pd.DataFrame]:
-    """Occurrences of every phrase in ``text`` that this ``scan`` has to count."""
-    words = text.translate(PLAIN).replace(BREAK, b" " + BREAK + b" ").split()
-    listed = np.array(words, dtype=object)
-    word, distinct = pd.factorize(listed)
-    seed = xxhash.xxh32_intdigest(lang)
-    of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in distinct], dtype=np.uint64)
-    # For every position: the phrase of the present length that starts there, and the scan that may extend it.
-    at, name, hashes = np.arange(len(words)), word, of_word
-    begin = np.where(distinct == BREAK, NEVER, 0)[word] if len(words) else np.empty(0, np.int64)
-    for size in range(1, longest + 1):
-        if size > 1:
-            start = np.maximum(ready[:-1], ready[1:])
-            at = np.flatnonzero(start <= scan)
-            begin = start[at]
-            last = word[at + size - 1]
-            name, pairs = pd.factorize(full[at] << 32 | last)
-            hashes = hashes[pairs >> 32] * BASE + of_word[pairs & 0xFFFFFFFF]
-        slots = _slots(hashes, table)
-        first = np.zeros(len(hashes), dtype=np.int64)
-        first[name[::-1]] = np.arange(len(name))[::-1]
-        active = np.flatnonzero((begin[first] <= scan) & (scan < begin[first] + shards)) if len(name) else first
-        if len(active):
-            yield pd.DataFrame({
-                "lang": lang, "phrase": [b" ".join(words[p:p + size]).decode() for p in at[first[active]]],
-                "size": size, "slot": slots[active], "n": np.bincount(name, minlength=len(hashes))[active]})
-        ready = np.full(max(len(words) - size + 1, 1), NEVER)
-        ready[at] = np.maximum(begin, table[slots][name])
-        full = np.zeros(len(ready), dtype=np.int64)
-        full[at] = name
-
-
-def _seen_often(counts: DataFrame, least: int, table: np.ndarray) -> np.ndarray:
-    """Places in ``table`` of the phrases that ``counts`` has at least ``least`` times."""
-    often = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("slot").alias("slot")).filter(
-        F.col("n") >= least)
-    place = F.col("slot") + 1
-    maps = often.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    marked = np.zeros(max(len(table), 1 << 15), dtype=bool)
-    for bucket, bits in maps:
-        begin = (bucket - 1) << 15
-        marked[begin:begin + (1 << 15)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-    return marked[:len(table)]
+BLOCKS, BLOCK = "block long, counts binary", 1 << 18
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray, last: bool) -> np.ndarray:
+    """The place of each hash in the table, whose upper half is for phrases that no other extends."""
+    half = len(table) // 2
+    return ((hashes ^ hashes >> np.uint64(31)) * BASE >> np.uint64(65 - half.bit_length())).astype(np.int64) + last * half
+
+
+class _Phrases:
+    """The phrases of one text that may be frequent by what ``table`` knows at a ``scan``, by length."""
+
+    def __init__(self, text: bytes, lang: str):
+        self.lang, self.words = lang, text.translate(PLAIN).replace(BREAK, b" " + BREAK + b" ").split()
+        self.word, self.distinct = pd.factorize(np.array(self.words, dtype=object))
+
+    def by_size(self, table: np.ndarray, scan: int, longest: int) -> Iterator[tuple]:
+        """For each length: (length, slot, first place, count, scan from which it counts) of the distinct phrases."""
+        word, seed = self.word, xxhash.xxh32_intdigest(self.lang)
+        of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.distinct], dtype=np.uint64)
+        at = np.flatnonzero((self.distinct != BREAK)[word]) if len(word) else np.empty(0, dtype=np.int64)
+        begin, name, hashes = np.zeros(len(at), dtype=np.uint8), word[at], of_word
+        for size in range(1, longest + 1):
+            if size > 1:
+                start = np.maximum(ready[:-1], ready[1:])
+                at = np.flatnonzero(start <= scan)
+                begin = start[at]
+                name, pairs = pd.factorize(full[at] << 32 | word[at + size - 1])
+                hashes = hashes[pairs >> 32] * BASE + of_word[pairs & 0xFFFFFFFF]
+            if not len(at):
+                return
+            slots, count = _slots(hashes, table, size == longest), np.bincount(name, minlength=len(hashes))
+            first = np.zeros(len(hashes), dtype=np.int64)
+            first[name[::-1]] = np.arange(len(name))[::-1]
+            there = np.flatnonzero(count)
+            yield size, slots[there], at[first[there]], count[there], begin[first[there]]
+            # For every position: the phrase that starts there, and the scan from which it may be extended.
+            ready = np.full(max(len(word) - size + 1, 1), NEVER, dtype=np.uint8)
+            ready[at] = np.maximum(begin, table[slots][name])
+            full = np.zeros(len(ready), dtype=np.int64)
+            full[at] = name
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[_Phrases]:
+    for batch in batches:
+        chunk = batch["text"].str.len().cumsum() // CHUNK
+        for (_, lang), part in batch.groupby([chunk, "lang"]):
+            yield _Phrases(BREAK.join(t.encode() for t in part["text"]), lang)
+
+
+def _summed(blocks: DataFrame) -> DataFrame:
+    """Add up the counters of each block of the table."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch["block"], batch["counts"]):
+                counts = np.frombuffer(zstandard.decompress(packed), np.int64)
+                sums[block] = sums[block] + counts if block in sums else counts
+        if sums:
+            yield pd.DataFrame({"block": list(sums), "counts": [zstandard.compress(c.tobytes()) for c in sums.values()]})
+
+    return blocks.repartition("block").mapInPandas(add, BLOCKS)
 
 
 def count_phrases(documents: DataFrame, longest: int = 5, least: int = 100, shards: int = 3,
                   table_bits: int = 24) -> DataFrame:
     """How often phrases stand in ``documents`` (text, lang): (lang, phrase, size, n).
 
-    Holds all phrases of 2 to ``longest`` words found at least ``least`` times, and all single words.
+    Holds all phrases of up to ``longest`` words found at least ``least`` times, and the number of all words of
+    each language under size 0.
     """
     spark = documents.sparkSession
-    folder = new_work_dir(spark, "phrase-counts")
+    folder = new_work_dir(spark, "phrase-texts")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text != ''")
     (texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.option("compression", "zstd")
-     .partitionBy("shard").parquet(f"{folder}/texts"))
-    dealt = spark.read.schema("lang string, text string, shard long").parquet(f"{folder}/texts")
+     .partitionBy("shard").parquet(folder))
+    dealt = spark.read.schema("lang string, text string, shard long").parquet(folder)
     table, scan, end = np.full(1 << table_bits, NEVER, dtype=np.uint8), 0, shards
+    size, counts = min(len(table), BLOCK), spark.createDataFrame([], BLOCKS)
+
+    def known(sent) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(sent.value), np.uint8)
+
     while scan < end:
         sent = spark.sparkContext.broadcast(zstandard.compress(table.tobytes()))
 
         def count(batches: Iterator[pd.DataFrame], scan: int = scan, sent=sent) -> Iterator[pd.DataFrame]:
-            known = np.frombuffer(zstandard.decompress(sent.value), np.uint8)
+            table = known(sent)
+            counters = np.zeros(len(table), dtype=np.int32)
+            for found in _chunks(batches):
+                for _, slots, _, n, begin in found.by_size(table, scan, longest):
+                    active = scan < begin.astype(int) + shards
+                    np.add.at(counters, slots[active], n[active])
+            for block in range(len(counters) // size):
+                part = counters[block * size:(block + 1) * size]
+                if part.any():
+                    yield pd.DataFrame({"block": [block], "counts": [zstandard.compress(part.astype(np.int64).tobytes())]})
+
+        def often(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                chunk = batch["text"].str.len().cumsum() // CHUNK
-                for (_, lang), part in batch.groupby([chunk, "lang"]):
-                    text = BREAK.join(t.encode() for t in part["text"])
-                    yield from _count(text, lang, known, scan, shards, longest)
+                yield batch.assign(counts=[np.packbits(np.frombuffer(zstandard.decompress(c), np.int64) >= least).tobytes()
+                                           for c in batch["counts"]])
 
-        (dealt.filter(F.col("shard") == scan % shards).select("lang", "text").mapInPandas(count, COUNTS)
-         .write.option("compression", "zstd").parquet(f"{folder}/counts/scan={scan}"))
+        shard = dealt.filter(F.col("shard") == scan % shards).select("lang", "text")
+        counts = stored(_summed(counts.union(shard.mapInPandas(count, BLOCKS))), "phrase-counters")
         sent.destroy()
+        new = np.zeros(len(table), dtype=bool)
+        for block, bits in counts.mapInPandas(often, BLOCKS).collect():
+            new[block * size:(block + 1) * size] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
+        new &= table == NEVER
         scan += 1
-        counts = spark.read.schema(f"{COUNTS}, scan int").parquet(f"{folder}/counts")
-        recent = counts.filter((F.col("scan") >= scan - shards) & (F.col("size") < longest))
-        new = _seen_often(recent, least, table) & (table == NEVER)
-        if new.any():
-            table, end = np.where(new, np.uint8(scan), table), scan + shards
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter(
-        (F.col("size") == 1) | (F.col("n") >= least))
+        if new[:len(table) // 2].any():
+            end = scan + shards
+        table = np.where(new, np.uint8(scan), table)
+    sent = spark.sparkContext.broadcast(zstandard.compress(table.tobytes()))
+
+    def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = known(sent)
+        for found in _chunks(batches):
+            for size, slots, at, n, _ in found.by_size(table, NEVER - 1, longest):
+                if size == 1:
+                    yield pd.DataFrame([(found.lang, "", 0, int(n.sum()))], columns=["lang", "phrase", "size", "n"])
+                some = table[slots] != NEVER
+                if some.any():
+                    yield pd.DataFrame({
+                        "lang": found.lang, "phrase": [b" ".join(found.words[p:p + size]).decode() for p in at[some]],
+                        "size": size, "n": n[some]})
+
+    return (dealt.select("lang", "text").mapInPandas(exact, "lang string, phrase string, size int, n long")
+            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("size") == 0) | (F.col("n") >= least)))
 
 
 def collocations(documents: DataFrame, longest: int = 5, least: int = 100, **options) -> DataFrame:
@@ -128,8 +168,8 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, **opt
     where that makes it least surprising, its parts stand ``l`` and ``r`` times; ``score`` is 1000 a n / (l r), rounded down.
     """
     counts = stored(count_phrases(documents, longest, least, **options), "phrases")
-    totals = counts.filter("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    often = counts.filter(F.col("n") >= least)
+    totals = counts.filter("size = 0").select("lang", "n")
+    often = counts.filter("size > 0")
     found = often.filter("size > 1").withColumnRenamed("n", "a")
     inner = F.explode(F.array(F.expr("substring_index(phrase, ' ', size - 1)"),
                               F.expr("substring_index(phrase, ' ', 1 - size)")))

@@ -105,6 +105,7 @@ class Aligner(dict):
         joined = {c for n in names if len(n) > 1 for c in n if c.isspace()}
         self.whole = re.compile("[" + "".join(map(re.escape, sorted(joined))) + "]" if joined else r"(?!)")
         self.cut = "\n" not in joined
+        self.marks = not any(re.search("[A-Za-z][.,]", n) for n in names)
         self.forget()
 
     def forget(self) -> None:
@@ -115,30 +116,42 @@ class Aligner(dict):
         """Align one text; if the tokens don't spell it, it gets -1 for all numbers."""
         a = self.a.encode_ordinary(text)
         some, others = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        groups, links, pairs = [], 0, {}
+        groups, pairs, times = [], [], []
         if b"".join(some) == b"".join(others) == text.encode():
             for low, high, first, last in shared_groups(list(accumulate(map(len, some))), list(accumulate(map(len, others)))):
                 if high - low == last - first == 1:
                     x, y = a[low], b[first]
                     groups.append(f"{x}|{y}")
-                    pairs[x << 32 | y] = pairs.get(x << 32 | y, 0) + 1
-                    links += 1
+                    pairs.append(x << 32 | y)
+                    times.append(1)
                 else:
                     groups.append(f"{','.join(map(str, a[low:high]))}|{','.join(map(str, b[first:last]))}")
-                    links += (high - low) * (last - first)
                     those = _counted(b[first:last])
                     for x, n in _counted(a[low:high]):
                         for y, m in those:
-                            pairs[x << 32 | y] = pairs.get(x << 32 | y, 0) + n * m
-            self.numbers.extend((len(a), len(b), len(groups), links))
+                            pairs.append(x << 32 | y)
+                            times.append(n * m)
+            self.numbers.extend((len(a), len(b), len(groups), sum(times)))
         else:
             self.numbers.extend((-1, -1, -1, -1))
         self.groups.append(";".join(groups))
         self.pairs.append(array("q", pairs).tobytes())
-        self.times.append(array("q", pairs.values()).tobytes())
+        self.times.append(array("q", times).tobytes())
+        return len(self.groups) - 1
+
+    def _join(self, left: int, right: int) -> int:
+        """The alignment of two parts side by side."""
+        both = list(zip(self.numbers[4 * left:4 * left + 4], self.numbers[4 * right:4 * right + 4]))
+        self.numbers.extend([-1 if min(pair) < 0 else sum(pair) for pair in both])
+        self.groups.append(f"{self.groups[left]};{self.groups[right]}")
+        self.pairs.append(self.pairs[left] + self.pairs[right])
+        self.times.append(self.times[left] + self.times[right])
         return len(self.groups) - 1
 
     def __missing__(self, part: str) -> int:
+        if self.marks and part[-1] in ".," and part[-2:-1].isascii() and part[-2:-1].isalpha():
+            self[part] = place = self._join(self[part[:-1]], self[part[-1]])
+            return place
         # Behind a line end, which is a token by itself, the model adds no space of its own.
         self[part] = place = self._add(part, self.b.encode("\n" + part)[2:])
         return place

@@ -74,7 +74,7 @@ def expected(texts, files):
 def test_links_equal_a_direct_alignment(spark, files, sent):
     pick = random.Random(2)
     texts = ["".join(pick.choices(PARTS, k=pick.randint(0, 25))) for _ in range(300)]
-    texts += [None, "", " ", "a ", "a\n", "not ▁ spelled", *["the same text"] * 5]
+    texts += [None, "", " ", "a ", "a\n", "not ▁ spelled", "not spelled▁a.", *["the same text"] * 5]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = with_link_counts(stored(align_tokens(documents, *files, with_groups=True), "aligned"), sent)
     got = {r.doc_id: tuple(r)[1:] for r in found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
