@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
                                       raw_year_between, trailing_years, year_range)
-from blotter.operators import analysis, counts, events, export_lines, quality
+from blotter.operators import analysis, counts, events, export_lines, nearby, quality, trends
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import arrivals, backfill, ingest, pipelines, reports, sql_reports
 from blotter.session import new_database, new_work_dir
@@ -519,3 +519,28 @@ def report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in each published report from one run to the next."""
     return analysis.report_changes(read_object_events(spark, data_dir),
                                    read_table(spark, data_dir, "report_rows"))
+
+
+def incident_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of incidents of one type that follow each other closely in place and time."""
+    return nearby.incident_series(read_incidents(spark, data_dir))
+
+
+def near_repeat_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a burglary makes another one nearby more likely in the following weeks."""
+    return nearby.near_repeats(read_incidents(spark, data_dir), "BURGLARY")
+
+
+def duplicate_case_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that were probably entered twice under different ids."""
+    return nearby.duplicate_records(read_incidents(spark, data_dir))
+
+
+def count_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which the level of an offence type shifted in a district."""
+    return trends.count_change_points(read_incidents(spark, data_dir))
+
+
+def yearly_totals_nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final totals of years still being reported, and how good past forecasts were."""
+    return trends.yearly_totals_nowcast(read_incidents(spark, data_dir), SHIFT)
