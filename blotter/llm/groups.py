@@ -1,4 +1,4 @@
-"""Compare rows inside groups of any size, and follow links between rows to components."""
+"""Compare rows inside groups of any size."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import checkpointed
+from blotter.operators.components import components
 
 
 def tiles(df: DataFrame, key: str, spread: str, limit: int) -> DataFrame:
@@ -55,32 +55,4 @@ def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[label == high] = low
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of ``links`` (a, b): (node, component), the smallest node naming each.
-
-    Each round points a node's larger neighbours, and then its smaller ones, at the
-    smallest node near it, until nothing changes.  The number of rounds grows with the
-    logarithm of the longest chain.  Links never leave the executors.
-    """
-    def tally(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    links = checkpointed(links.filter("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = tally(links)
-    while before[0]:
-        both = links.union(links.select("b", "a")).toDF("a", "b")
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        large = (both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        near = large.join(lowest, "a")
-        links = checkpointed(
-            near.select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(lowest.select("a", F.col("low").alias("b"))).filter("a != b").distinct())
-        now = tally(links)
-        if now == before:
-            break
-        before = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        links.select("b", "b").distinct())
+__all__ = ["components", "merge", "tiles", "whole_groups"]
