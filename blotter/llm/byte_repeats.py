@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.groups import whole_groups
-from blotter.llm.rows import keyed, stored
+from blotter.llm.rows import bucketed, keyed, stored
 
 ANCHOR, CHUNK, SEVERAL = 20, 1 << 21, -1
 LARGE = 20_000  # texts of one anchor that a task compares by itself
+SENT = 1_000_000  # anchors sent to every machine
 LAST = np.iinfo(np.int64).max
 
 
@@ -162,9 +163,10 @@ def _settle(found: pd.DataFrame, least: int, final: bool) -> tuple[list[tuple],
 
 def _by_size(sent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``sent`` whose anchors have few enough texts for one task, and the others."""
-    large = (sent.filter("not known").groupBy("anchor", "known").agg(F.count("*").alias("n"))
-             .filter(F.col("n") > LARGE).drop("n"))
-    return sent.join(large, ["anchor", "known"], "left_anti"), sent.join(large, ["anchor", "known"], "left_semi")
+    large = stored(sent.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > LARGE).drop("n"), "large-anchors")
+    if large.count() <= SENT:
+        large = F.broadcast(large)
+    return sent.join(large, "anchor", "left_anti"), sent.join(large, "anchor", "left_semi")
 
 
 def _spread(found: DataFrame, least: int) -> DataFrame:
@@ -202,22 +204,18 @@ def repeated_bytes(texts: DataFrame, least: int) -> DataFrame:
             found = pd.DataFrame(out, columns=["anchor", "doc", "row", "start", "around"])
             cover, keep = _settle(found, least, final=False)
             yield found.iloc[keep].assign(known=False)
-            yield pd.DataFrame([(r, 0, r, a, b.to_bytes(8, "little"), True) for r, a, b in cover],
-                               columns=[*found.columns, "known"])
+            yield pd.DataFrame([(b, 0, r, a, b"", True) for r, a, b in cover], columns=[*found.columns, "known"])
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in whole_groups(batches, "anchor"):
-            known = found["known"]
-            cover, _ = _settle(found[~known], least, final=True)
-            done = found[known]
-            cover += zip(done["row"], done["start"], (int.from_bytes(b, "little") for b in done["around"]))
-            yield pd.DataFrame(cover, columns=["row", "from", "to"])
+            yield pd.DataFrame(_settle(found, least, final=True)[0], columns=["row", "from", "to"])
 
     sent = stored(texts.join(shared, "row").select("row", "doc", "text", "shared").mapInPandas(around, fields),
                   "shared-passages")
-    small, large = _by_size(sent)
+    done = sent.filter("known").select("row", F.col("start").alias("from"), F.col("anchor").alias("to"))
+    small, large = _by_size(sent.filter("not known"))
     return (small.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInPandas(settle, "row long, from long, to long").union(_spread(large, least))
+            .mapInPandas(settle, "row long, from long, to long").union(_spread(large, least)).union(done)
             .groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("cover")))
 
 
@@ -229,8 +227,8 @@ def remove_repeats(documents: DataFrame, least: int = 50) -> DataFrame:
     """
     rows = keyed(documents, "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     doc = F.coalesce("doc_id", F.lit(int(LAST)))
-    rows = stored(rows.select("row", "doc_id", doc.alias("doc"), F.octet_length("text").cast("long").alias("n_bytes"),
-                              F.sha2("text", 256).alias("sum"), "text"), "numbered-texts")
+    rows = bucketed(rows.select("row", "doc_id", doc.alias("doc"), F.octet_length("text").cast("long").alias("n_bytes"),
+                              F.sha2("text", 256).alias("sum"), "text"), "row", "numbered_texts")
     sums = rows.drop("text")
     firsts = sums.groupBy("sum").agg(F.min(F.struct("doc", "row")).alias("first"))
     alone = sums.join(firsts, "sum").filter("row = first.row and n_bytes >= " + str(least)).select("row", "doc")

@@ -118,15 +118,20 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, taken: pd.Series) -> pd.Series:
-        return pd.Series([t[:next(islice(WORDS.finditer(t), n - 1, None)).end()]
+        return pd.Series([None if t is None else t[:next(islice(WORDS.finditer(t), n - 1, None)).end()]
                           for t, n in zip(texts, taken)], dtype=object)
 
     rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    sizes = rows.select(F.col("_row").alias("row"), "source", word_count("text").alias("size"))
+    sizes = stored(rows.select(F.col("_row").alias("row"), "source", word_count("text").alias("size")), "document-sizes")
     _, mix = mix_sources(sizes, **options)
-    taken = mix.groupBy("row", "epoch").agg(F.sum("n_words").alias("_taken"),
-                                            F.min(F.struct("slot", "first_word", "row")).alias("_place"))
-    found = rows.join(taken.withColumnRenamed("row", "_row").drop("epoch"), "_row").withColumn(
-        "_whole", F.col("_taken") == word_count("text"))
-    part = found.filter("not _whole").withColumn("text", cut("text", "_taken"))
-    return found.filter("_whole").unionByName(part).orderBy("_place").select(*documents.columns)
+    taken = (mix.groupBy("row", "epoch").agg(F.sum("n_words").alias("_taken"),
+                                             F.min(F.struct("slot", "first_word", "row")).alias("_place"))
+             .join(sizes, "row").select(F.col("row").alias("_row"), "_taken", "_place",
+                                        (F.col("_taken") < F.col("size")).alias("_cut")))
+    taken = stored(taken, "taken-documents")
+    # Slots are dense, so a document's place tells its partition, and its text is moved there directly.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = taken.agg(F.max("_place.slot")).first()[0] or 0
+    shortened = cut(F.when(F.col("_cut"), F.col("text")), "_taken")  # only texts that are cut leave the JVM
+    return (rows.join(taken, "_row").repartitionById(parts, F.floor(F.col("_place.slot") * parts / (slots + 1)).cast("int"))
+            .sortWithinPartitions("_place").withColumn("text", F.coalesce(shortened, "text")).select(*documents.columns))

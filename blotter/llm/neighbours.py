@@ -10,7 +10,8 @@ same length, which turns the largest inner product into the smallest angle.  The
 share of the rows: without structure in the data, close vectors lie anywhere in it.
 
 Equal vectors are searched once.  Only the k + 1 smallest ids among equal vectors can be
-among a query's k nearest, so only those are candidates.  Vectors without a direction take no part.
+among a query's k nearest, so only those are candidates.  Vectors without a direction take no part, and vectors of
+different length are not compared.
 """
 
 from __future__ import annotations
@@ -132,7 +133,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, orderings: i
         F.floor(F.greatest(F.col("rank") - reach, F.lit(0)) / TILE),
         F.floor(F.least(F.col("rank") + reach, F.lit(max(n_rows - 1, 0))) / TILE))).otherwise(F.array(own))
     dealt = ranked.withColumn("_tile", F.explode(tiles)).select(
-        F.xxhash64("ordering", "_tile").alias("tile"), "vec_id", "vector", "node", "asks")
+        F.xxhash64("ordering", "_tile", F.size("vector")).alias("tile"), "vec_id", "vector", "node", "asks")
     found = (dealt.repartition("tile").sortWithinPartitions("tile")
              .mapInPandas(search, "node long, vec_id long, score double")
              .groupBy("node", "vec_id").agg(F.max("score").alias("score")))

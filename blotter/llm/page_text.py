@@ -45,13 +45,16 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement banner banners breadcru
 comments complementary contentinfo cookie cookies consent disqus footer header masthead menu menus
 nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget""".split())
+# Of these, the ones that say nothing in a longer name, such as share-prices or article-header.
+WHOLE_NAMES = set("""ad ads banner banners comment complementary consent header notice notices popup promotion
+related share sharing social sponsor widget""".split())
 ARTICLES = {"article", "main"}
 SLOTS = set("body main article section div td".split())
 # Elements that end where the next of their kind begins.
 UNCLOSED = {"p", "li"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
-span strike strong sub sup time tt u var wbr""".split())
+span strike strong sub sup svg time tt u var wbr""".split())
 
 
 @dataclass
@@ -75,6 +78,11 @@ class Block:
     key: int
 
 
+def _said(names: str) -> set[str]:
+    """What classes, ids and roles say their element is: whole names, and the telling words of longer ones."""
+    return {n.strip("0123456789-_") for n in names.split()} | (set(PIECES.findall(names)) - WHOLE_NAMES)
+
+
 def _hidden(elements: list[Element]) -> list[bool]:
     """Which elements are boilerplate by their names, or inside of such.
 
@@ -124,6 +132,8 @@ def read_page(text: str | None) -> list[Block]:
             if names_open[name]:
                 leave(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name))
             continue
+        if name == "svg" and tag["rest"].endswith("/"):
+            continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(text, at)
             at = end.end() if end else len(text)
@@ -134,7 +144,7 @@ def read_page(text: str | None) -> list[Block]:
             continue
         names = [a or b or c for a, b, c in NAMES.findall(tag["rest"])] if "=" in tag["rest"] else []
         aside = name in ASIDE or name != "body" and not ASIDE_NAMES.isdisjoint(
-            PIECES.findall(" ".join(names).lower()))
+            _said(" ".join(names).lower()))
         if not aside and (name in INLINE or not names and name not in SLOTS):
             continue
         parent = opened[-1][1]

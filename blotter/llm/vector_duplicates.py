@@ -66,13 +66,15 @@ def _compare(group: pd.DataFrame, limit: float) -> pd.DataFrame:
         new = home[rows, None] & (node[rows, None] < node)
         if across:
             new &= part[rows, None] != part
-        for k in range(number + 1):
-            block = blocks[k]
-            square = (block ** 2).sum(axis=1)
-            apart = square[rows, None] + square - 2 * (block[rows] @ block.T)
-            within = apart <= budget * block.shape[1] / unit.shape[1] + SLACK
-            new &= within if k == number else ~within
+        block = blocks[number]
+        square = (block ** 2).sum(axis=1)
+        apart = square[rows, None] + square - 2 * (block[rows] @ block.T)
+        new &= apart <= budget * block.shape[1] / unit.shape[1] + SLACK
         a, b = np.nonzero(new)
+        for block in blocks[:number]:  # few pairs are left that an earlier block may have found
+            apart = ((block[a + i] - block[b]) ** 2).sum(axis=1)
+            first = apart > budget * block.shape[1] / unit.shape[1] + SLACK
+            a, b = a[first], b[first]
         for j in range(0, len(a), 100_000):
             x, y = a[j:j + 100_000] + i, b[j:j + 100_000]
             linked = (unit[x] * unit[y]).sum(axis=1) >= limit

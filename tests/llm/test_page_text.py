@@ -58,3 +58,12 @@ def test_repeated_blocks_go_under_any_name(spark):
 
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+def test_names_and_drawings_inside_an_article_hide_nothing_else():
+    # Made-up page parts.
+    assert [b.text for b in read_page("<p>Before <svg/> after.</p><p>Second paragraph.</p>")] == [
+        "Before after.", "Second paragraph."]
+    page = ("<body><nav>Menu</nav><p>A long first paragraph of the article.</p><div class='share-prices'><p>Prices rose.</p></div>"
+            "<div class='share'>Tell others</div><div class='site-nav top'>More</div></body>")
+    assert [b.text for b in read_page(page)] == ["A long first paragraph of the article.", "Prices rose."]

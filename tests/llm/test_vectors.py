@@ -67,3 +67,15 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_duplicates.duplicate_vectors(empty).count() == 0
     assert neighbours.nearest(empty, empty).count() == 0
+
+
+def test_vectors_of_two_lengths_are_searched_apart(spark):
+    pick = np.random.default_rng(9)
+    rows = [(i, pick.normal(size=8 if i % 3 else 5).tolist()) for i in range(150)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(table, table.filter("vec_id % 5 = 0"), k=4, window=1.0).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for i, vector in rows[::5]:
+        others = sorted((-np.dot(vector, v), j) for j, v in rows if j != i and len(v) == len(vector))
+        assert got[i] == [j for _, j in others[:4]]
