@@ -39,7 +39,8 @@ def route_events_stream(spark: SparkSession, stream: DataFrame, table: str, tabl
             seen = (session.table(table).where(F.col("event_date").isin(dates))
                     .select("event_date", "event_id"))
             routed = routed.join(seen, ["event_date", "event_id"], "left_anti")
-        sinks.write_table(routed, table, table_path, partition_by=["event_date"], mode="append")
+        sinks.write_table(routed, table, table_path, partition_by=["event_date"], mode="append",
+                          cluster=True)
 
     run_until_caught_up(stream.writeStream.foreachBatch(append_new), checkpoint)
 

@@ -12,6 +12,9 @@ for a latest-only table.
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -53,17 +56,30 @@ def _literal(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
+def folder_table(folder: str) -> str:
+    """The table a folder is loaded into: its own name, where catalogs allow that.
+
+    Catalogs take letters without accents, digits and underscores, and don't tell upper from lower case.  In other names
+    the rest becomes underscores, and a checksum keeps the tables of similar folders apart.
+    """
+    if re.fullmatch("[a-z0-9_]{1,128}", folder):
+        return folder
+    plain = re.sub("[^a-z0-9_]", "_", folder.lower())[:100]
+    return f"{plain}_{zlib.crc32(folder.encode()):08x}"
+
+
 def load_folders(spark: SparkSession, root: str, database: str, table_root: str,
                  checkpoint_root: str, folders: list[str] | None = None) -> list[str]:
-    """One stream per first-level folder into ``database.<folder>``.
+    """One stream per first-level folder into the table that ``folder_table`` names.
 
     Each folder keeps its own schema and checkpoint.  Returns the folders.
     """
     folders = folders if folders is not None else report_folders(spark, root)
     for name in folders:
-        load_new_files(spark, f"{root}/{name}", f"{database}.{name}",
-                       f"{table_root}/{name}", f"{checkpoint_root}/{name}")
+        table, path = folder_table(name), re.sub(r"([\[\]{}*?\\])", r"\\\1", name)  # no wildcards
+        load_new_files(spark, f"{root}/{path}", f"{database}.{table}", f"{table_root}/{table}",
+                       f"{checkpoint_root}/{table}")
     return folders
 
 
-__all__ = ["load_folders", "load_new_files", "report_folders"]
+__all__ = ["folder_table", "load_folders", "load_new_files", "report_folders"]

@@ -31,6 +31,22 @@ def test_load_new_files_each_file_once(spark, scratch):
     assert spark.table(table).count() == 14
 
 
+def test_folders_of_any_name_load_once(spark, scratch):
+    db, landing = new_database(spark, "s", f"{scratch}/db"), f"{scratch}/landing"
+    folders = {"yearly": "1L as a", "adhoc-exports": "'x' as b", "Été 2024": "2 as c", "Yearly": "3L as a, 4 as d"}
+    for name, columns in folders.items():
+        spark.range(3).selectExpr("id", *columns.split(", ")).write.parquet(f"{landing}/{name}")
+    for total in (3, 6):  # a restart, then a new file in every folder
+        for _ in range(2):
+            assert sorted(folders) == file_loads.load_folders(spark, landing, db, f"{scratch}/t", f"{scratch}/cp")
+        for name, columns in folders.items():
+            table = f"{db}.{file_loads.folder_table(name)}"
+            spark.catalog.refreshTable(table)
+            rows = spark.table(table)
+            assert rows.count() == total and rows.columns == ["id", *[c.split()[-1] for c in columns.split(", ")]]
+            spark.range(3).selectExpr("id", *columns.split(", ")).write.mode("append").parquet(f"{landing}/{name}")
+
+
 def test_running_report_survives_restarts(spark, scratch):
     db = new_database(spark, "s", f"{scratch}/db")
     landing = f"{scratch}/landing"
