@@ -80,12 +80,13 @@ def _greedy_start(lengths: np.ndarray, demand: np.ndarray, capacity: int
     return patterns, inverse, used
 
 
-def packing_patterns(counts: dict[int, int], capacity: int, gap: float = 0.005,
+def packing_patterns(counts: dict[int, int], capacity: int, gap: float = 1e-4,
                      rounds: int = 200) -> list[tuple[int, dict[int, int]]]:
     """How often to use which pattern: (copies, {length: pieces in one copy}).
 
-    The linear program is solved to within ``gap`` of its optimum or for ``rounds`` new
-    patterns; stopping early may cost some padding, but no piece.  It is rounded down, so the
+    Patterns are added until none is worth more than ``1 + gap`` sequences at the program's prices, which
+    puts its solution within ``gap`` of the optimum, or until there are ``rounds`` new ones; stopping
+    early may cost some padding, but no piece.  It is rounded down, so the
     patterns never use more pieces of a length than ``counts`` has.
     """
     lengths = np.array(sorted(n for n, c in counts.items() if c > 0), dtype=int)
@@ -96,8 +97,6 @@ def packing_patterns(counts: dict[int, int], capacity: int, gap: float = 0.005,
     patterns, inverse, used = _greedy_start(lengths, uneven, capacity)
     fair = lengths / capacity  # the prices if every sequence were full
     for _ in range(rounds):
-        if used.sum() <= (1 + gap) * (uneven * fair).sum():
-            break
         prices = inverse.sum(axis=0)
         for pull in (0.9, 0.5, 0.0):  # prices swing wildly unless pulled towards fair ones
             column = _knapsack(pull * fair + (1 - pull) * prices, lengths, capacity)
