@@ -195,17 +195,33 @@ def site_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
+def host_parts(hosts: DataFrame, parts: int) -> DataFrame:
+    """Into how many parts to split the pages of large hosts: (host, parts), from one row per page.
+
+    A host is large if it has more than one of ``parts`` equal shares of all pages, so there are fewer than ``parts``.
+    """
+    counts = stored(hosts.groupBy("host").agg(F.count("*").alias("n")), "host-sizes")
+    share = (counts.agg(F.sum("n")).first()[0] or 0) / parts
+    return counts.filter(F.col("n") > share).select("host", F.ceil(F.col("n") / F.lit(share or 1)).alias("parts"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and any others) with the main text of each in a column ``text``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#]*@)?([^/:?#]*)", 1)),
                       F.lit(""))
-    templates = site_templates(pages.select(host.alias("host"), "html")).select(
-        F.col("host").alias("_host"), F.col("template").alias("_template"))
+    large = host_parts(pages.select(host.alias("host")), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    large = F.broadcast(large.select(F.col("host").alias("_host"), F.col("parts").alias("_parts")))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    templates = (site_templates(pages.select(host.alias("host"), "html"))
+                 .select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+                 .join(large, "_host", "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)))
+                 .drop("_parts"))
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(read_page(h), set(() if t is None else t))
                           for h, t in zip(htmls, template)], dtype=object)
 
-    return (pages.withColumn("_host", host).join(templates, "_host", "left")
-            .withColumn("text", text("html", "_template")).drop("_host", "_template"))
+    return (pages.withColumn("_host", host).join(large, "_host", "left")
+            .withColumn("_part", F.monotonically_increasing_id() % n_parts).join(templates, ["_host", "_part"], "left")
+            .withColumn("text", text("html", "_template")).drop("_host", "_parts", "_part", "_template"))
