@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 
 import corpus_pipeline
 from blotter.llm import mixing, packing, simhash, token_files
@@ -97,6 +98,27 @@ def test_token_files_give_back_every_document(spark, odd, tokenizer):
     assert len(reader.read(0)) == reader.unpacked[0]
 
 
+def test_a_damaged_document_is_reported_and_others_are_read(spark, odd, tokenizer):
+    files = token_files.write_token_files(odd[1], new_work_dir(spark, "ids"), tokenizer, end_id=2)
+    path = files.first().path
+    local = path.removeprefix("file:")
+    reader = token_files.TokenFileReader(path)
+    with open(local, "r+b") as file:  # flip the last byte of the second document's content
+        file.seek(int(reader.starts[2]) - 1)
+        byte = file.read(1)[0]
+        file.seek(int(reader.starts[2]) - 1)
+        file.write(bytes([byte ^ 255]))
+    reader = token_files.TokenFileReader(path)
+    assert reader.read(0) and reader.read(2)
+    with pytest.raises((ValueError, zstandard.ZstdError)):
+        reader.read(1)
+
+
+def test_an_empty_table_gives_no_token_files(spark, tokenizer):
+    files = token_files.write_token_files(spark.createDataFrame([], SCHEMA), new_work_dir(spark, "ids"), tokenizer, end_id=2)
+    assert files.count() == 0 == token_files.read_token_files(files).count()
+
+
 def test_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 30)
     pick = np.random.default_rng(5)
