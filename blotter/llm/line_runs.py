@@ -60,12 +60,13 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
     lines = lines.withColumn("until", F.col("through") - F.col("words"))
     from_here = Window.partitionBy("row").orderBy("until").rangeBetween(0, min_words - 1)
     to_here = Window.partitionBy("row").orderBy("through").rangeBetween(1 - min_words, 0)
-    runs = (lines.withColumn("from_here", _run(from_here, names, ends))
-            .withColumn("to_here", _run(to_here, names, ends))
-            .select("row", "doc_id", F.explode(F.array_distinct(F.array("from_here", "to_here"))).alias("run"))
-            .select("row", "doc_id", "run.*").filter(F.col("words") >= min_words)
-            .withColumn("place", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row",
-                                          "first")))
+    runs = stored(
+        lines.withColumn("from_here", _run(from_here, names, ends))
+        .withColumn("to_here", _run(to_here, names, ends))
+        .select("row", "doc_id", F.explode(F.array_distinct(F.array("from_here", "to_here"))).alias("run"))
+        .select("row", "doc_id", "run.*").filter(F.col("words") >= min_words)
+        .select("row", "first", "last", "name",
+                F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "first").alias("place")), "runs")
     firsts = (runs.groupBy("name").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     copies = runs.join(firsts, "name").filter("place > first_place").select("row", "first", "last")
