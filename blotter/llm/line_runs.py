@@ -23,19 +23,18 @@ from pyspark.sql import functions as F
 from blotter.llm.rows import stored, word_count
 
 
-def _name(*parts: str | Column) -> Column:
-    """A name of 128 bits, from two hashes; among 10^11 runs, 64 bits would give false matches."""
-    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
-
-
 def _run(frame: Window, names: list[str], ends: list[str]) -> Column:
-    """Where the run in a window frame starts and ends, its size, and its name."""
+    """Where the run in a window frame starts and ends, its size, and its name.
+
+    Among very many runs, some 64-bit names of different runs agree; ``check``, the sum of other hashes, parts those.
+    """
     size = F.count("*").over(frame)
     level = F.floor(F.log2(size)).cast("int")
     head = F.get(F.array(*[F.first(n).over(frame) for n in names]), level)
     tail = F.get(F.array(*[F.last(n).over(frame) for n in ends]), level)
     return F.struct(F.first("line").over(frame).alias("first"), F.last("line").over(frame).alias("last"),
-                    F.sum("words").over(frame).alias("words"), _name(size, head, tail).alias("name"))
+                    F.sum("words").over(frame).alias("words"), F.xxhash64(size, head, tail).alias("name"),
+                    F.sum("check").over(frame).alias("check"))
 
 
 def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
@@ -45,7 +44,8 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
     """
     lines = (documents.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_line"))
              .withColumn("words", word_count("_line")).filter("words > 0")
-             .select("row", "doc_id", "line", "words", _name("_line").alias("name_0")))
+             .select("row", "doc_id", "line", "words", F.xxhash64("_line").alias("name_0"),
+                     F.hash("_line").alias("check")))
     order = Window.partitionBy("row").orderBy("line")
     lines = lines.withColumn("through", F.sum("words").over(
         order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -53,7 +53,7 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
     while 2 ** len(names) <= min_words:  # every line has a word, so no run is longer
         step = 2 ** (len(names) - 1)
         names.append(f"name_{len(names)}")
-        lines = lines.withColumn(names[-1], _name(names[-2], F.lead(names[-2], step).over(order)))
+        lines = lines.withColumn(names[-1], F.xxhash64(names[-2], F.lead(names[-2], step).over(order)))
     ends = [f"end_{k}" for k in range(len(names))]
     lines = lines.withColumns({e: F.lag(n, 2 ** k - 1).over(order)
                                for k, (n, e) in enumerate(zip(names, ends))})
@@ -65,11 +65,11 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
         .withColumn("to_here", _run(to_here, names, ends))
         .select("row", "doc_id", F.explode(F.array_distinct(F.array("from_here", "to_here"))).alias("run"))
         .select("row", "doc_id", "run.*").filter(F.col("words") >= min_words)
-        .select("row", "first", "last", "name",
+        .select("row", "first", "last", "name", "check",
                 F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "first").alias("place")), "runs")
-    firsts = (runs.groupBy("name").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
+    firsts = (runs.groupBy("name", "check").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
-    copies = runs.join(firsts, "name").filter("place > first_place").select("row", "first", "last")
+    copies = runs.join(firsts, ["name", "check"]).filter("place > first_place").select("row", "first", "last")
     before = Window.partitionBy("row").orderBy("first", "last").rowsBetween(
         Window.unboundedPreceding, -1)
     opens = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True))
