@@ -1,0 +1,54 @@
+"""How long report runs take from their attempt file to the committed file.
+
+A run first writes ``<folder>/_temporary/.../<file>`` and then commits it as ``<folder>/<file>``, which
+the landing store announces one by one, possibly days late, twice or in the wrong order.  The two
+announcements are joined as streams.  Each side waits for the other only until the watermark has passed
+``LONGEST_RUN``, so the state holds some days of notifications, however long the stream runs.
+
+Runs are added to Parquet files that the stream commits with each batch: a restart
+neither loses nor repeats one.  Attempts that were never committed have no duration.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.events import FINALIZE, folder_of, is_loadable, segments
+from blotter.streaming.common import run_until_caught_up
+
+LATEST_DELIVERY = "7 days"
+LONGEST_RUN = "1 day"
+
+
+def run_durations(attempts: DataFrame, commits: DataFrame) -> DataFrame:
+    """``bucket, attempt, committed_name, started, committed, seconds`` from notifications, streamed or stored.
+
+    Both arguments are the same notifications, with their times in UTC; a stream has to be read once for each side.
+    """
+    def versions(events: DataFrame) -> DataFrame:
+        events = events.withColumn("at", F.concat(F.col("object_time").cast("string"), F.lit("Z")).cast("timestamp"))
+        events = events.withWatermark("at", LATEST_DELIVERY) if events.isStreaming else events
+        once = events.dropDuplicatesWithinWatermark if events.isStreaming else events.dropDuplicates
+        return once(["event_id"]).select("bucket", "name", "object_time", "at", folder_of().alias("folder"),
+                                         F.element_at(segments(), -1).alias("file"))
+
+    is_attempt = (F.col("event_type") == FINALIZE) & F.get(segments(), F.lit(1)).eqNullSafe("_temporary")
+    started = versions(attempts.where(is_attempt)).alias("a")
+    committed = versions(commits.where(is_loadable())).alias("c")
+    same_run = [F.col(f"a.{c}") == F.col(f"c.{c}") for c in ("bucket", "folder", "file")]
+    in_time = F.col("c.at").between(F.col("a.at"), F.col("a.at") + F.expr(f"INTERVAL {LONGEST_RUN}"))
+    return started.join(committed, [*same_run, in_time]).select(
+        "a.bucket", F.col("a.name").alias("attempt"), F.col("c.name").alias("committed_name"),
+        F.col("a.object_time").alias("started"), F.col("c.object_time").alias("committed"),
+        F.expr("timestampdiff(MICROSECOND, a.at, c.at) / 1e6D").alias("seconds"))
+
+
+def stream_run_durations(attempts: DataFrame, commits: DataFrame, path: str, checkpoint: str) -> None:
+    """Add the runs that new notifications complete to the Parquet files at ``path``."""
+    run_until_caught_up(run_durations(attempts, commits).writeStream.format("parquet").option("path", path), checkpoint)
+
+
+def read_run_durations(spark: SparkSession, path: str) -> DataFrame:
+    """All runs the stream has committed."""
+    return spark.read.parquet(path)

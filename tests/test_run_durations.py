@@ -1,0 +1,66 @@
+"""Run durations from notifications that arrive late, twice, out of order and across restarts."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+import duckdb
+import pytest
+
+from blotter.sources.readers import read_object_events
+from blotter.sqlfiles import read_sql
+from blotter.streaming.common import file_stream
+from blotter.streaming.run_durations import read_run_durations, run_durations, stream_run_durations
+
+SCHEMA = "event_id string, event_type string, bucket string, name string, object_time timestamp_ntz"
+DAY = datetime(2025, 3, 1)
+
+
+def notification(key, name, day, seconds=0.0, kind="OBJECT_FINALIZE", bucket="b"):
+    return key, kind, bucket, name, DAY + timedelta(days=day, seconds=seconds)
+
+
+# Invented notifications in the order in which they arrive, in three deliveries.
+DELIVERIES = [
+    [notification("a1", "r/_temporary/0/x_0/part-1", 0), notification("a1", "r/_temporary/0/x_0/part-1", 0),
+     notification("c1", "r/part-1", 0, 2.5), notification("s1", "r/_SUCCESS", 0, 3),
+     notification("a2", "r/_temporary/0/x_0/part-2", 1), notification("c3", "r/part-3", 2, 4),
+     notification("d1", "r/_temporary/0/x_0/part-1", 0, 3, "OBJECT_DELETE"),
+     notification("n1", None, 1), notification("n2", "r/_temporary/0/x_0/part-9", 1, bucket=None)],
+    [notification("c1", "r/part-1", 0, 2.5), notification("c2", "r/part-2", 1, 60),  # c1 once more
+     notification("a3", "r/_temporary/0/x_1/part-3", 2), notification("a4", "r/_temporary/0/x_0/part-4", 3),
+     notification("o4", "other/part-4", 3, 1), notification("o5", "r/part-4", 3, 1, bucket="c")],
+    [notification("c4", "r/part-4", 5), notification("a6", "r/_temporary/0/x_0/part-6", 30),
+     notification("a7", "r/_temporary/0/x_1/part-6", 30, 5), notification("c6", "r/part-6", 30, 9)],
+]
+EXPECTED = [("x_0/part-1", 2.5), ("x_0/part-2", 60.0), ("x_0/part-6", 9.0), ("x_1/part-3", 4.0), ("x_1/part-6", 4.0)]
+
+
+def durations(found):
+    return sorted((r.attempt.removeprefix("r/_temporary/0/"), r.seconds) for r in found.collect())
+
+
+def test_stored_notifications(spark):
+    events = spark.createDataFrame(sum(DELIVERIES, []), SCHEMA)
+    assert durations(run_durations(events, events)) == EXPECTED
+    assert run_durations(events.limit(0), events).count() == 0
+
+
+@pytest.mark.parametrize("pieces", [[0, 1, 2], [0, None, 1, 2, None]])
+def test_each_run_is_reported_once_across_restarts(spark, scratch, pieces):
+    landing = f"{scratch}/landing"
+    for piece in pieces:
+        if piece is not None:
+            spark.createDataFrame(DELIVERIES[piece], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sides = [file_stream(spark, landing, SCHEMA) for _ in range(2)]
+        stream_run_durations(*sides, f"{scratch}/runs", f"{scratch}/checkpoint")
+    assert durations(read_run_durations(spark, f"{scratch}/runs")) == EXPECTED
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_stored_notifications_match_sql(spark, data_root, folder):
+    events = read_object_events(spark, f"{data_root}/{folder}")
+    duck = duckdb.connect()
+    duck.execute(f"CREATE VIEW object_events AS SELECT * FROM '{data_root}/{folder}/object_events.parquet'")
+    want = duck.execute(read_sql("blotter.streaming.sql", "run_durations")).fetchall()
+    assert want and sorted(map(tuple, run_durations(events, events).collect())) == sorted(want)
