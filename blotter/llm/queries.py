@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a network trained on labels outside the held-out quarter."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+    scored = toxicity.fit_and_score(documents, labels, ["doc_id"])
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"))
 

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.rows import stored
+
 WORDS = re.compile(r"\w+")
 BUCKETS, DIMS, WIDTHS, FILTERS, CUT = 1 << 17, 8, (1, 2, 3), 6, 0.3
 KNOWN_WORDS = 300_000
@@ -79,12 +81,6 @@ class ToxicityModel:
         pooled = [f[f.argmax(axis=0), np.arange(FILTERS)] for f in found]
         return float(np.maximum(np.concatenate(pooled), 0) @ self.weights + self.bias)
 
-    def score(self, words: np.ndarray, languages: np.ndarray) -> float:
-        """Between 0 and 1; at least ``CUT`` means toxic."""
-        shift = self.thresholds[guess_language(words, languages)]
-        return float(1 / (1 + np.exp(-np.clip(self.raw(words) - shift, -30, 30)
-                                     - np.log(CUT / (1 - CUT)))))
-
 
 def guess_language(words: np.ndarray, languages: np.ndarray) -> int:
     """Number of the language in ``COMMON`` with the most common words, from 1; 0 if none occur."""
@@ -190,11 +186,8 @@ def thresholds(counts: pd.DataFrame, lean: int = 10) -> np.ndarray:
     return np.where(below < bins[best], (bins[best] + below + 1) / 2, bins[best]) / BINS
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
-    """Train on at most ``max_rows`` of ``labels`` (doc_id, toxic), taken in hash order.
-
-    At least a quarter of the labels isn't trained on.  All of those set the thresholds.
-    """
+def _learned(documents: DataFrame, labels: DataFrame, max_rows: int) -> tuple[ToxicityModel, DataFrame]:
+    """A network trained on at most ``max_rows`` of ``labels``, and the labels it hasn't learned from."""
     labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
     place = F.xxhash64("doc_id")
     chosen = labels.filter(F.pmod(place, F.lit(4)) > 0).orderBy(place, "doc_id").limit(max_rows)
@@ -208,32 +201,62 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000)
             .orderBy("doc_id", F.xxhash64("text"))
             .mapInPandas(hashed, "doc_id long, toxic int, words binary")).toPandas()
     model = train([np.frombuffer(w, np.int32) for w in rows["words"]], rows["toxic"].to_numpy() == 1)
+    learned = documents.sparkSession.createDataFrame([(int(i),) for i in rows["doc_id"].unique()], "doc_id long")
+    return model, labels.join(F.broadcast(learned), "doc_id", "left_anti")
+
+
+def _rated(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` with a column ``_rated``: the network's own score and the language of each text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("raw double, language int")
+    def rate(texts: pd.Series) -> pd.DataFrame:
         languages = _languages()
-        for batch in batches:
-            words = [word_buckets(t) for t in batch["text"]]
-            yield pd.DataFrame({"language": [guess_language(w, languages) for w in words],
-                                "toxic": (batch["toxic"] == 1).astype(int),
-                                "bin": [int(np.floor(shared.value.raw(w) * BINS)) for w in words]})
+        words = [word_buckets(t) for t in texts]
+        return pd.DataFrame({"raw": np.array([shared.value.raw(w) for w in words], dtype=float),
+                             "language": np.array([guess_language(w, languages) for w in words], dtype=np.int32)})
 
-    learned = documents.sparkSession.createDataFrame([(int(i),) for i in rows["doc_id"].unique()], "doc_id long")
-    others = labels.join(F.broadcast(learned), "doc_id", "left_anti")
-    counts = (documents.select("doc_id", "text").join(others, "doc_id")
-              .mapInPandas(binned, "language int, toxic int, bin long")
-              .groupBy("language", "toxic", "bin").agg(F.count("*").alias("n")).toPandas())
-    model.thresholds = thresholds(counts)
+    return documents.withColumn("_rated", rate("text"))
+
+
+def _calibrated(rated: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Thresholds from all ``labels``; only ids and scores are joined to them, no texts."""
+    place = F.floor(F.col("_rated.raw") * BINS).alias("bin")
+    counts = (rated.select("doc_id", "_rated.language", place).join(labels, "doc_id")
+              .groupBy("language", (F.col("toxic") == 1).cast("int").alias("toxic"), "bin")
+              .agg(F.count("*").alias("n")).toPandas())
+    return thresholds(counts)
+
+
+def _with_toxicity(rated: DataFrame, limits: np.ndarray) -> DataFrame:
+    """Scores between 0 and 1, shifted so that ``CUT`` is the threshold of every language."""
+    limit = F.get(F.array(*[F.lit(float(t)) for t in limits]), F.col("_rated.language"))
+    over = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("_rated.raw") - limit))
+    return rated.withColumn("toxicity", 1 / (1 + F.exp(-over) * ((1 - CUT) / CUT))).drop("_rated")
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 6_000) -> ToxicityModel:
+    """Train on at most ``max_rows`` of ``labels`` (doc_id, toxic), taken in hash order.
+
+    At least a quarter of the labels isn't trained on.  All of those set the thresholds.
+    """
+    model, others = _learned(documents, labels, max_rows)
+    model.thresholds = _calibrated(_rated(documents.select("doc_id", "text"), model), others)
     return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a ``toxicity`` between 0 and 1 in place of any column of that name."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return _with_toxicity(_rated(documents, model), model.thresholds)
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        languages = _languages()
-        return pd.Series([shared.value.score(word_buckets(t), languages) for t in texts], dtype=float)
 
-    return documents.withColumn("toxicity", toxicity("text"))
+def fit_and_score(documents: DataFrame, labels: DataFrame, columns: list[str], max_rows: int = 6_000) -> DataFrame:
+    """``columns`` of ``documents`` with their ``toxicity``, as by a model fitted to the same documents.
+
+    Each text is scored once, for the thresholds and the result.
+    """
+    model, others = _learned(documents, labels, max_rows)
+    own = [c for c in columns if c != "toxicity"]
+    rated = stored(_rated(documents, model).select(F.col("doc_id").alias("_id"), *own, "_rated"), "rated-documents")
+    limits = _calibrated(rated.select(F.col("_id").alias("doc_id"), "_rated"), others)
+    return _with_toxicity(rated.drop("_id"), limits)

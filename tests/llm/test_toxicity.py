@@ -6,7 +6,7 @@ import random
 
 import pandas as pd
 
-from blotter.llm.toxicity import COMMON, CUT, fit_toxicity, score_toxicity, thresholds
+from blotter.llm.toxicity import COMMON, CUT, fit_and_score, fit_toxicity, score_toxicity, thresholds
 
 SCHEMA = "doc_id long, text string, toxic int, toxicity string"
 
@@ -35,6 +35,15 @@ def test_finds_toxic_texts_it_has_not_seen(spark):
     assert len(wrong) <= 4
 
 
+def test_scoring_once_gives_the_scores_of_the_fitted_model(spark):
+    known = spark.createDataFrame(made_up(300, 5) + [(None, "ba snarkle", 1, "x"), (7, None, 0, "x")], SCHEMA)
+    labels = known.select("doc_id", "toxic")
+    once = fit_and_score(known, labels, known.columns)
+    twice = score_toxicity(known, fit_toxicity(known, labels))
+    assert set(once.columns) == set(known.columns)
+    assert sorted(map(str, once.select(known.columns).collect())) == sorted(map(str, twice.select(known.columns).collect()))
+
+
 def test_without_labels_no_text_is_toxic(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = fit_toxicity(empty, empty.select("doc_id", "toxic"))
