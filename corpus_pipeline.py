@@ -26,7 +26,7 @@ def _measured(documents: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below the threshold; learn from the labels in ``sf_dir``."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out("doc_id"))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    scored = toxicity.fit_and_score(docs, labels, docs.columns)
     return scored.filter(F.col("toxicity") < toxicity.CUT).select(*docs.columns)
 
 
