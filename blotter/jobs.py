@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
                                       raw_year_between, trailing_years, year_range)
-from blotter.operators import analysis, counts, events, export_lines, nearby, quality, trends
+from blotter.operators import analysis, counts, events, export_lines, nearby, quality, spellings, trends
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
-from blotter.plans import arrivals, backfill, ingest, pipelines, reports, sql_reports
+from blotter.plans import arrivals, backfill, ingest, pipelines, reports, restated, sql_reports
 from blotter.session import new_database, new_work_dir
 from blotter.sources import sinks
 from blotter.sources.readers import (read_export_lines, read_incidents, read_object_events,
@@ -388,6 +388,12 @@ def load_notified_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "destination", "bucket", "name", "generation", "row_number", "group_key", "n")
 
 
+def load_missed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the report files that were never announced; how many rows each brought."""
+    return arrivals.load_missed_files(read_object_events(spark, data_dir), read_table(spark, data_dir, "report_rows"),
+                                      new_work_dir(spark, "missed"))
+
+
 # -- data quality --------------------------------------------------------------
 
 def dedupe_exact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +440,11 @@ def export_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines.export_file_summary(read_export_lines(spark, data_dir))
 
 
+def export_schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that appear, vanish or change type between export dates."""
+    return export_lines.export_schema_drift(read_export_lines(spark, data_dir))
+
+
 def export_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed export files; the accepted rows read back."""
     work, lines = new_work_dir(spark, "ingest"), read_export_lines(spark, data_dir)
@@ -544,3 +555,13 @@ def count_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_totals_nowcast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected final totals of years still being reported, and how good past forecasts were."""
     return trends.yearly_totals_nowcast(read_incidents(spark, data_dir), SHIFT)
+
+
+def restated_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five reports as they should have stood at the end of every month."""
+    return restated.restated_reports(read_incidents(spark, data_dir), SHIFT)
+
+
+def spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of offence types and locations that split one group of the reports."""
+    return spellings.spelling_variants(read_incidents(spark, data_dir), ["primary_type", "location_description"])

@@ -25,7 +25,7 @@ otherwise splits an oversized file's partition through skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -201,3 +201,38 @@ def export_file_summary(lines: DataFrame) -> DataFrame:
         n(data & F.col("reason").isNull()).alias("accepted"),
         F.max(F.size("header_names")).cast("int").alias("columns"),
     )
+
+
+def export_schema_drift(lines: DataFrame) -> DataFrame:
+    """Columns that appear, vanish or change type from one export date to the next.
+
+    The date is the last folder of a file's name.  A column's type is the narrowest of integer, double and boolean
+    that all its values on good lines fit, else string; each task only keeps which of them still fit.
+    Returns (export_date, column_name, change, type_before, type_after).
+    """
+    dated = lines.withColumn("export_date", F.regexp_extract("file_name", "([^/]*)/[^/]*$", 1))
+    named = (file_headers(dated).join(dated.select("file_name", "export_date").distinct(), "file_name")
+             .select("export_date", F.explode("header_names").alias("column_name"), F.lit(None).cast("string").alias("value")))
+    good = classify_lines(dated).where((F.col("kind") == F.lit(DATA)) & F.col("reason").isNull())
+    field = F.explode(F.arrays_zip("header_names", "values")).alias("field")
+    values = good.select("export_date", field).select(
+        "export_date", F.col("field.header_names").alias("column_name"), F.nullif(unquote(F.col("field.values")), F.lit("")).alias("value"))
+    fits = {"integer": r"^-?[0-9]+\z", "double": r"^-?[0-9]+(\.[0-9]+)?\z", "boolean": r"^(?i:true|false)\z"}
+    types = named.unionByName(values).groupBy("export_date", "column_name").agg(
+        *[F.min(F.col("value").rlike(pattern)).alias(name) for name, pattern in fits.items()])
+    kind = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in fits], F.lit("string"))
+
+    dates = dated.select("export_date").distinct()
+    following = F.lead("export_date").over(Window.orderBy("export_date"))  # one row for each date
+    dates = dates.select("export_date", following.alias("next"))
+    known = types.select("export_date", "column_name", kind.alias("type")).join(F.broadcast(dates), "export_date")
+    none = F.lit(None).cast("string")
+    after = known.select("export_date", "column_name", none.alias("before"), F.col("type").alias("after"))
+    before = known.where("next is not null").select(
+        F.col("next").alias("export_date"), "column_name", F.col("type").alias("before"), none.alias("after"))
+    change = (F.when(F.col("type_before").isNull(), "added").when(F.col("type_after").isNull(), "removed")
+              .when(F.col("type_before") != F.col("type_after"), "retyped"))
+    return (after.unionByName(before).groupBy("export_date", "column_name")
+            .agg(F.max("before").alias("type_before"), F.max("after").alias("type_after"))
+            .select("export_date", "column_name", change.alias("change"), "type_before", "type_after")
+            .where("change is not null"))
