@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.filters import (hour_band, lagged_year, may_be_in_hour_band,
                                       raw_year_between, trailing_years, year_range)
-from blotter.operators import analysis, counts, events, export_lines, nearby, quality, spellings, trends
+from blotter.operators import (analysis, areas, counts, events, export_lines, nearby, quality, spellings,
+                               trends)
 from blotter.operators.prepare import normalize_column_names, prepare_incidents, shift_years
 from blotter.plans import arrivals, backfill, ingest, pipelines, reports, restated, sql_reports
 from blotter.session import new_database, new_work_dir
@@ -565,3 +566,8 @@ def restated_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame
 def spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of offence types and locations that split one group of the reports."""
     return spellings.spelling_variants(read_incidents(spark, data_dir), ["primary_type", "location_description"])
+
+
+def anonymous_incident_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map for publication in which every area has at least 20 incidents."""
+    return areas.anonymous_map(read_incidents(spark, data_dir))
