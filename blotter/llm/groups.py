@@ -19,12 +19,13 @@ def tiles(df: DataFrame, key: str, spread: str, limit: int) -> DataFrame:
     hash of ``spread`` and every two parts share a tile, so no tile is much larger
     than twice ``limit`` and different machines compare a hot group.  Two rows of a tile
     that is ``across`` parts meet for the first time only if their ``part`` differs.
+    The sizes, which grow with the rows, are shuffled and never held by the driver.
     """
     sizes = (df.groupBy(key).agg(F.count("*").alias("_n")).filter("_n > 1")
              .select(key, F.ceil(F.col("_n") / limit).alias("_parts")))
     part = F.pmod(F.xxhash64(spread), F.col("_parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
-    return (df.join(sizes, key).withColumn("part", part).withColumn("_other", other)
+    return (df.join(sizes.hint("merge"), key).withColumn("part", part).withColumn("_other", other)
             .withColumn("tile", F.xxhash64(key, F.least("part", "_other"),
                                            F.greatest("part", "_other")))
             .withColumn("across", F.col("part") != F.col("_other")).drop("_other", "_parts"))

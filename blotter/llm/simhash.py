@@ -9,6 +9,9 @@ fingerprints meet at the anchor next to either.  At an anchor, all bits are comp
 Documents with the same fingerprint are one node.  Documents without words have
 fingerprint zero and are linked like any other.  Rows with repeated ids are
 documents of their own; null ids come last when a component is named.
+
+Tables of fingerprints and groups grow with the documents, so joins shuffle them
+instead of sending them to all machines through the driver.
 """
 
 from __future__ import annotations
@@ -130,11 +133,11 @@ def _groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3, see
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     prints = rows.groupBy("print").agg(first)
     found = components(_links(prints.select("print"), max_bits))
-    prints = (prints.join(found.withColumnRenamed("node", "print"), "print", "left")
+    prints = (prints.join(found.withColumnRenamed("node", "print").hint("merge"), "print", "left")
               .withColumn("component", F.coalesce("component", "print")))
     lowest = prints.groupBy("component").agg(F.min("first").alias("lowest"))
-    named = prints.select("print", "component").join(lowest, "component").drop("component")
-    return rows.join(named, "print").select(
+    named = prints.select("print", "component").join(lowest.hint("merge"), "component").drop("component")
+    return rows.join(named.hint("merge"), "print").select(
         "row", "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("lowest.doc_id").alias("component_id"),
         (F.col("row") == F.col("lowest.row")).alias("kept"))

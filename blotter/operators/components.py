@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Nodes are of any type that can be ordered.  Each round points a node's larger neighbours, and then its smaller
     ones, at the smallest node near it, until nothing changes.  The number of rounds grows with the logarithm
-    of the longest chain.
+    of the longest chain.  Joins shuffle both sides, as a side that is sent to every machine passes through the
+    driver, and its copies of all rounds add up there.
     """
     def tally(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -24,11 +25,11 @@ def components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = links.union(links.select("b", "a")).toDF("a", "b")
         lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        large = (both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = (both.join(lowest.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         links = checkpointed(
-            large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            large.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select("a", F.col("low").alias("b"))).filter("a != b").distinct())
         now = tally(links)
         if now == before:

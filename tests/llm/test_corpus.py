@@ -14,7 +14,8 @@ import corpus_pipeline
 from blotter.llm import mixing, packing, simhash, token_files
 from blotter.llm.rows import word_count
 from blotter.llm.tokens import TextEncoder
-from blotter.session import new_work_dir
+from blotter.operators import components
+from blotter.session import checkpointed, new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, row string"
 
@@ -136,6 +137,24 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert [found.get(int(p), int(p)) for p in prints] == low.tolist()
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark, monkeypatch):
+    run = []
+
+    def watched(df):
+        done = checkpointed(df)
+        run.append(df)
+        return done
+
+    monkeypatch.setattr(components, "checkpointed", watched)
+    words = [f"w{n}" for n in range(400)]
+    texts = [" ".join(words[:i] + ["new"] + words[i:]) for i in range(0, 400, 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    assert len({r.component_id for r in found.collect()}) < len(texts)
+    assert len(run) > 2
+    assert not [df for df in (*run, found) if "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()]
+
+
 def test_stages_keep_columns_and_clean_documents(spark, odd, tmp_path):
     odd[1].drop("size", "row").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
