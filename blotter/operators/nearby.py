@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import parse_incident_time
 from blotter.functions.places import cell, has_position, metres, place, with_cells_in_reach
 from blotter.operators.components import components
+from blotter.session import new_work_dir
 
 SPREAD = 1024  # parts in which incidents are numbered
 
@@ -134,33 +135,40 @@ def duplicate_records(incidents: DataFrame, reach: float = 100, seconds: int = 3
 
     Signs are an equal case number, an equal offence code, times within ``seconds`` and the same place: positions within
     ``reach`` metres, or block names that differ by at most one character.  Three of the four are needed, so rows meet
-    under keys of two or three signs.  Names one change apart agree in their first or in their last half.
+    under keys of two or three signs.  Names one change apart agree in their first or in their last half.  Only row
+    numbers are stored under the many keys; the rows themselves are fetched for those that meet.
     """
     position = F.when(has_position(), place())
-    rows = (incidents.select("id", "case_number", "iucr", "block", parse_incident_time("date").alias("time"),
-                             position.alias("place")).withColumn("at", _seconds("time")).drop("time").distinct()
-            .filter("id is not null"))
+    spark = incidents.sparkSession
+    path = new_work_dir(spark, "incident-signs")
+    signed = (incidents.select("id", "case_number", "iucr", "block", parse_incident_time("date").alias("time"),
+                               position.alias("place")).withColumn("at", _seconds("time")).drop("time").distinct()
+              .filter("id is not null").withColumn("row", F.monotonically_increasing_id()))
+    signed.write.option("compression", "zstd").parquet(path)
+    rows = spark.read.schema(signed.schema).parquet(path)
+    shared = rows.groupBy("case_number").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    same_case = rows.join(shared.select("case_number"), "case_number")
     size = F.length("block")
     halves = F.array_distinct(F.flatten(F.array(*[
         F.array(F.concat(F.lit("<"), F.left("block", half)), F.concat(F.lit(">"), F.right("block", half)))
         for half in (F.floor(size / 2).cast("int"), F.floor(F.greatest(size - 1, F.lit(0)) / 2).cast("int"))])))
 
     def keyed(side: str) -> DataFrame:
-        """Each row under all its keys; one side also takes the neighbouring hours and cells."""
-        near = side == "b"
-        hours = F.array(*[F.floor(F.col("at") / seconds) + d for d in ((-1, 0, 1) if near else (0,))])
+        """The numbers of rows under their keys; one side also takes the neighbouring spans of time and cells."""
+        near, none = side == "b", F.array().cast("array<string>")
+        spans = F.array_distinct(F.array(*[F.floor((F.col("at") + d) / (4 * seconds)) for d in ((-seconds, seconds) if near else (0,))]))
         steps = [F.floor((F.col(f"place.{c}") + d) / (4 * reach)) for c in "xyz" for d in ((-reach - 1, reach + 1) if near else (0, 0))]
         cells = F.flatten(F.flatten(F.transform(F.sequence(*steps[:2]), lambda x: F.transform(
             F.sequence(*steps[2:4]), lambda y: F.transform(F.sequence(*steps[4:]), lambda z: F.concat_ws(" ", x, y, z))))))
-        places = F.concat(F.coalesce(cells, F.array().cast("array<string>")), F.coalesce(halves, F.array().cast("array<string>")))
-        hours = F.coalesce(hours if near else F.when(F.col("at").isNotNull(), hours), F.array().cast("array<bigint>"))
-        by_case = F.when(F.col("case_number").isNotNull(), F.concat(
-            F.transform(hours, lambda h: F.xxhash64(F.lit(1), "case_number", "iucr", h)),
-            F.transform(places, lambda p: F.xxhash64(F.lit(2), "case_number", p))))
-        by_code = F.when(F.col("iucr").isNotNull(), F.flatten(F.transform(hours, lambda h: F.transform(
-            places, lambda p: F.xxhash64(F.lit(3), "iucr", h, p)))))
-        keys = F.concat(*[F.coalesce(k, F.array().cast("array<bigint>")) for k in (by_case, by_code)])
-        return rows.select(F.explode(F.array_distinct(keys)).alias("key"), F.struct(*rows.columns).alias(side))
+        places = F.concat(F.coalesce(cells, none), F.coalesce(halves, none))
+        by_time = F.when(F.col("at").isNotNull(), spans)
+        by_case = F.concat(
+            F.coalesce(F.transform(by_time, lambda h: F.xxhash64(F.lit(1), "case_number", "iucr", h)), F.array().cast("array<bigint>")),
+            F.transform(places, lambda p: F.xxhash64(F.lit(2), "case_number", p)))
+        by_code = F.flatten(F.transform(by_time, lambda h: F.transform(places, lambda p: F.xxhash64(F.lit(3), "iucr", h, p))))
+        keys = [df.select(F.explode(F.array_distinct(key)).alias("key"), F.col("row").alias(side))
+                for df, key in ((same_case, by_case), (rows.filter("iucr is not null"), by_code))]
+        return keys[0].union(keys[1])
 
     def both(test: Column) -> Column:
         return F.coalesce(test, F.lit(False))
@@ -169,6 +177,9 @@ def duplicate_records(incidents: DataFrame, reach: float = 100, seconds: int = 3
     signs = sum(both(t).cast("int") for t in (
         F.col("a.case_number") == F.col("b.case_number"), F.col("a.iucr") == F.col("b.iucr"),
         F.abs(F.col("a.at") - F.col("b.at")) <= seconds, same_place))
-    return (keyed("a").join(keyed("b"), "key").filter("a.id != b.id").withColumn("signs", signs).filter("signs >= 3")
+    met = keyed("a").join(keyed("b"), "key").filter("a < b").select(F.col("a").alias("row_a"), F.col("b").alias("row_b")).distinct()
+    for side in "ab":
+        met = met.join(rows.select(F.col("row").alias(f"row_{side}"), F.struct(*rows.columns).alias(side)), f"row_{side}")
+    return (met.filter("a.id != b.id").withColumn("signs", signs).filter("signs >= 3")
             .groupBy(F.least("a.id", "b.id").alias("id_a"), F.greatest("a.id", "b.id").alias("id_b"))
             .agg(F.max("signs").alias("signs")))

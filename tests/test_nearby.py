@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -76,6 +77,13 @@ def test_double_entries_equal_a_direct_search(incidents):
     assert got == want
 
 
+def test_only_row_numbers_are_stored_under_keys_of_double_entries(crowded):
+    plan = nearby.duplicate_records(crowded)._jdf.queryExecution().executedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "Generate explode" in line]
+    assert len(keyed) == 4
+    assert all(re.search(r", \[row#\d+L\], false, \[key#\d+L\]$", line) for line in keyed)
+
+
 def test_near_repeats_count_all_pairs(incidents):
     found = {(r.distance_m, r.delay_days): r for r in nearby.near_repeats(incidents, "BURGLARY").collect()}
     rows = defaultdict(list)
