@@ -65,7 +65,11 @@ def _cut_exactly(points: pd.DataFrame, least: int) -> pd.DataFrame:
 
 
 def _cut_large(points: DataFrame, least: int, task_rows: int) -> DataFrame | None:
-    """Points with the bounds of large areas halved; None if no area is both large and fit for it."""
+    """Points with the bounds of large areas halved; None if no area is both large and fit for it.
+
+    Large areas are few, at most one for every ``task_rows`` points, so they are sent to the points.  Moving the points
+    to their area instead would bring all points of an area, at first the whole table, to one task.
+    """
     middles = (points.groupBy(*BOUNDS).agg(F.count("*").alias("rows"), *[
         F.percentile_approx(c, 0.5).alias(f"{c}_cut") for c in ("latitude", "longitude")]).where(F.col("rows") > task_rows))
 
@@ -75,7 +79,7 @@ def _cut_large(points: DataFrame, least: int, task_rows: int) -> DataFrame | Non
 
     smaller = [F.least(held(F.col(c) < F.col(f"{c}_cut")), held(F.col(c) >= F.col(f"{c}_cut"))).alias(f"{c}_side")
                for c in ("latitude", "longitude")]
-    cuts = (points.join(middles, BOUNDS).groupBy(*BOUNDS, "latitude_cut", "longitude_cut").agg(*smaller)
+    cuts = (points.join(F.broadcast(middles), BOUNDS).groupBy(*BOUNDS, "latitude_cut", "longitude_cut").agg(*smaller)
             .where(F.greatest("latitude_side", "longitude_side") >= least)
             .withColumn("by_latitude", F.col("latitude_side") >= F.col("longitude_side"))
             .drop("latitude_side", "longitude_side"))
@@ -87,7 +91,7 @@ def _cut_large(points: DataFrame, least: int, task_rows: int) -> DataFrame | Non
                                  ("longitude", "west", "east", ~F.col("by_latitude"))):
         new[low] = F.when(chosen & (F.col(c) >= F.col(f"{c}_cut")), F.col(f"{c}_cut")).otherwise(F.col(low))
         new[high] = F.when(chosen & (F.col(c) < F.col(f"{c}_cut")), F.col(f"{c}_cut")).otherwise(F.col(high))
-    return checkpointed(points.join(cuts, BOUNDS, "left").withColumns(new).select(*points.columns))
+    return checkpointed(points.join(F.broadcast(cuts), BOUNDS, "left").withColumns(new).select(*points.columns))
 
 
 def anonymous_map(incidents: DataFrame, least: int = 20, task_rows: int = 50_000) -> DataFrame:

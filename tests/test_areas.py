@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 
+from blotter.operators import areas
 from blotter.operators.areas import anonymous_map
+from blotter.session import checkpointed
 from blotter.sources.readers import read_incidents
 
 SCHEMA = "id long, latitude double, longitude double"
@@ -41,6 +43,28 @@ def test_invented_positions(spark, task_rows):
     check(rows, areas, 5)
 
 
+def test_points_stay_where_they_are_while_large_areas_are_cut(spark, monkeypatch):
+    run = []
+
+    def watched(df):
+        done = checkpointed(df)
+        run.append(df)
+        return done
+
+    monkeypatch.setattr(areas, "checkpointed", watched)
+    rows = [(i, float(i % 17), float(i)) for i in range(200)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent anywhere
+    try:
+        found = [tuple(r) for r in anonymous_map(spark.createDataFrame(rows, SCHEMA), 5, 50).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    check(rows, found, 5)
+    cuts = [df for df in run if "south" in df.columns]
+    assert len(cuts) > 2
+    assert not [df for df in cuts if "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()]
+
+
 @pytest.mark.parametrize("n", [0, 4, 5])
 def test_few_incidents(spark, n):
     rows = [(i, float(i), 1.0) for i in range(n)]
