@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_incident_time
-from blotter.functions.places import cell, has_position, metres, place, with_cells_in_reach
+from blotter.functions.places import EARTH_M, cell, has_position, metres, place, with_cells_in_reach
 from blotter.operators.components import components
 from blotter.session import new_work_dir
 
 SPREAD = 1024  # parts in which incidents are numbered
+PAIRS = 1 << 20  # compared at once
+CROWD = 10_000  # incidents whose dates are dealt out together
 
 
 def _seconds(time: str) -> Column:
@@ -22,6 +24,33 @@ def _seconds(time: str) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that nothing before it runs twice."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _followers(time: np.ndarray, window: int, first: np.ndarray, begin: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places in the ascending ``time``, at most ``window`` apart, a bounded number at once.
+
+    The earlier one is among the rows marked ``first``, the later one not before the place ``begin``.
+    """
+    after = np.maximum(np.arange(1, len(time) + 1), begin)
+    width = np.where(first, np.maximum(np.searchsorted(time, time + window, side="right") - after, 0), 0)
+    total = np.cumsum(width)
+    for rows in np.split(np.arange(len(time)), np.searchsorted(total, np.arange(PAIRS, total[-1] + 1, PAIRS))):
+        one = np.repeat(rows, width[rows])
+        if len(one):
+            yield one, np.arange(len(one)) + np.repeat(after[rows] - np.cumsum(width[rows]) + width[rows], width[rows])
+
+
+def _apart(places: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Great-circle distances in metres."""
+    straight = np.sqrt(sum((axis[one] - axis[two]) ** 2 for axis in places))
+    return np.arcsin(np.minimum(straight / (2 * EARTH_M), 1.0)) * (2 * EARTH_M)
+
+
 def incident_series(incidents: DataFrame, reach: float = 400, days: int = 14) -> DataFrame:
     """Series of incidents of one type, each within ``reach`` metres and ``days`` days of another.
 
@@ -78,7 +107,8 @@ def near_repeats(incidents: DataFrame, offence: str, band_m: int = 100, band_day
     """Whether incidents of one type are followed by others nearby more often than by chance.
 
     Pairs are counted by distance and delay, once with the real dates and ``draws`` times with the dates dealt out
-    anew.  Each pair is seen once; what leaves a task are counts.
+    anew.  The incidents of a cell are put in the order of the dates they are dealt, so only those that
+    follow each other in time are compared.  What leaves a task are counts; crowded areas share out their draws.
     Returns (distance_m, delay_days, pairs, expected, p_value) for every combination of bands.
     """
     spark, reach = incidents.sparkSession, band_m * bands
@@ -87,6 +117,7 @@ def near_repeats(incidents: DataFrame, offence: str, band_m: int = 100, band_day
             .groupBy("id").agg(F.min(F.struct("date", "latitude", "longitude")).alias("row")).select("id", "row.*")
             .withColumn("day", F.datediff(F.to_date("date"), F.lit("1970-01-01").cast("date")))
             .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD))))
+    rows = _stored(rows, "dated-incidents")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.count("*").alias("n")).select(  # SPREAD rows at most
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -95,28 +126,37 @@ def near_repeats(incidents: DataFrame, offence: str, band_m: int = 100, band_day
         (F.col("before") + F.col("number")).alias("number"), "day", place().alias("place"))
     calendar = rows.groupBy("day").agg(F.count("*").alias("n")).orderBy("day").toPandas()  # a row for each date
     days, ends = calendar["day"].to_numpy(), np.cumsum(calendar["n"].to_numpy(dtype=np.int64))
+    areas = 1 + int(calendar["n"].sum()) // CROWD
     near = with_cells_in_reach(spots, "place", reach, "cell").select(
-        "cell", F.col("number").alias("other_number"), F.col("day").alias("other_day"), F.col("place").alias("other"))
-    distance = F.greatest(F.ceil(F.col("metres") / band_m), F.lit(1)).cast("int")
-    pairs = (spots.withColumn("cell", cell("place", reach)).join(near, "cell").filter("number < other_number")
-             .withColumn("metres", metres("place", "other")).filter(F.col("metres") <= reach)
-             .select("number", "other_number", "day", "other_day", distance.alias("distance")))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((draws + 1, bands + 1, bands + 2), dtype=np.int64)
-        for batch in batches:
-            a, b, distance = (batch[c].to_numpy() for c in ("number", "other_number", "distance"))
-            for draw in range(draws + 1):
-                one, two = batch["day"].to_numpy(), batch["other_day"].to_numpy()
-                if draw:
-                    one, two = (days[np.searchsorted(ends, _shuffled(i, ends[-1], draw), side="right")] for i in (a, b))
-                delay = np.clip(-(-np.abs(one - two) // band_days), 1, bands + 1)
-                counts[draw] += np.bincount(distance * (bands + 2) + delay, minlength=counts[0].size).reshape(counts[0].shape)
+        F.pmod(F.xxhash64("cell"), F.lit(areas)).alias("area"), "cell", "number", "day", "place.*",
+        (F.col("cell") == cell("place", reach)).alias("home"))
+    shares = near.groupBy("area").agg((F.least(F.floor(F.count("*") / (4 * CROWD)), F.lit(draws)) + 1).alias("shares"))
+    dealt = (near.join(shares, "area").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+             .select("area", "shares", "share", F.col("cell.x").alias("i"), F.col("cell.y").alias("j"), F.col("cell.z").alias("k"),
+                     "number", "day", "x", "y", "z", "home"))
+
+    def count(area: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros((draws + 1, bands + 1, bands + 1), dtype=np.int64)
+        area = area.sort_values("number")
+        number, real, home = (area[c].to_numpy() for c in ("number", "day", "home"))
+        places, group = [area[c].to_numpy() for c in "xyz"], area.groupby(["i", "j", "k"]).ngroup().to_numpy()
+        group = group * (int(days[-1]) - int(days[0]) + band_days * bands + 1)
+        for draw in range(area["share"].iloc[0], draws + 1, area["shares"].iloc[0]):
+            day = days[np.searchsorted(ends, _shuffled(number, ends[-1], draw), side="right")] if draw else real
+            day = group + day
+            order = np.argsort(day, kind="stable")
+            day, moved = day[order], [axis[order] for axis in places]
+            for one, two in _followers(day, band_days * bands, home[order]):
+                metres = _apart(moved, one, two)
+                close = metres <= reach
+                distance = np.maximum(np.ceil(metres[close] / band_m), 1).astype(np.int64)
+                delay = np.maximum(-(-(day[two[close]] - day[one[close]]) // band_days), 1)
+                counts[draw] += np.bincount(distance * (bands + 1) + delay, minlength=counts[0].size).reshape(counts[0].shape)
         draw, distance, delay = np.nonzero(counts)
-        yield pd.DataFrame({"draw": draw, "distance": distance, "delay": delay, "n": counts[draw, distance, delay]})
+        return pd.DataFrame({"draw": draw, "distance": distance, "delay": delay, "n": counts[draw, distance, delay]})
 
-    counted = pairs.mapInPandas(count, "draw int, distance int, delay int, n long").groupBy("draw", "distance", "delay").agg(
-        F.sum("n").alias("n"))
+    counted = (dealt.groupBy("area", "share").applyInPandas(count, "draw int, distance int, delay int, n long")
+               .groupBy("draw", "distance", "delay").agg(F.sum("n").alias("n")))
     every = (spark.range(draws + 1).select(F.col("id").cast("int").alias("draw"))
              .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(bands))))
              .withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(bands)))))

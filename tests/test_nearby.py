@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from blotter import jobs
@@ -107,8 +108,21 @@ def test_near_repeats_count_all_pairs(incidents):
         assert 0.01 <= row.p_value <= 1
 
 
+def test_only_rows_near_in_time_are_compared():
+    time = np.sort(np.array([random.Random(4).randint(0, 900) for _ in range(500)]))
+    for begin, first in ((0, time % 3 != 0), (200, time >= 0)):
+        pairs = [tuple(p) for one, two in nearby._followers(time, 20, first, begin) for p in zip(one.tolist(), two.tolist())]
+        assert sorted(pairs) == [(i, j) for i in range(500) for j in range(i + 1, 500)
+                                 if first[i] and j >= begin and time[j] - time[i] <= 20]
+
+
+def test_areas_that_share_out_their_draws_count_the_same(crowded, monkeypatch):
+    whole = sorted(nearby.near_repeats(crowded, "BURGLARY").collect())
+    monkeypatch.setattr(nearby, "CROWD", 10)
+    assert sorted(nearby.near_repeats(crowded, "BURGLARY").collect()) == whole
+
+
 def test_dealt_dates_are_a_permutation():
-    import numpy as np
     for total in (1, 2, 3, 100, 1025):
         dealt = [nearby._shuffled(np.arange(total), total, seed).tolist() for seed in range(3)]
         assert all(sorted(d) == list(range(total)) for d in dealt)
