@@ -15,6 +15,7 @@ from blotter.operators.components import components
 from blotter.session import new_work_dir
 
 SPREAD = 1024  # parts in which incidents are numbered
+PERIOD = 26  # spans of time that are searched together
 PAIRS = 1 << 20  # compared at once
 CROWD = 10_000  # incidents whose dates are dealt out together
 
@@ -51,11 +52,24 @@ def _apart(places: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.nda
     return np.arcsin(np.minimum(straight / (2 * EARTH_M), 1.0)) * (2 * EARTH_M)
 
 
+def _joined(label: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Join the groups of linked rows; ``label`` is the first row of each row's group."""
+    while len(one):
+        a, b = label[one], label[two]
+        apart = a != b
+        one, two, a, b = one[apart], two[apart], a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
 def incident_series(incidents: DataFrame, reach: float = 400, days: int = 14) -> DataFrame:
     """Series of incidents of one type, each within ``reach`` metres and ``days`` days of another.
 
-    Incidents at one place in one span of ``days`` days are all linked, so they count as one spot with a first and a last
-    time; only spots are compared, and a place with any share of the incidents has few of them.
+    Incidents at one place in one span of ``days`` days are all linked, so only their first and last times are compared
+    with other places.  Near incidents are read in the order of time and joined to groups at once, so links are never
+    stored, however many there are; only groups that share an incident are left to be linked.
     Returns (id, primary_type, series_id, series_size).
     """
     span = days * 86_400
@@ -64,21 +78,51 @@ def incident_series(incidents: DataFrame, reach: float = 400, days: int = 14) ->
             .filter("time is not null and primary_type is not null").withColumn("at", _seconds("time"))
             .withColumn("span", F.floor(F.col("at") / span)))
     spot = ["primary_type", "latitude", "longitude", "span"]
-    spots = rows.groupBy(*spot).agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("id").alias("low"))
-    same = rows.join(spots, spot).select("primary_type", "id", "low")
-    spots = spots.withColumn("place", place())
-    near = with_cells_in_reach(spots, "place", reach, "cell").withColumn(
-        "span", F.explode(F.array("span", F.col("span") - 1)))
-    near = near.select("primary_type", "cell", "span", F.col("place").alias("other"), F.col("first").alias("next"),
-                       F.col("low").alias("id"))
-    close = (spots.withColumn("cell", cell("place", reach)).join(near, ["primary_type", "cell", "span"])
-             .filter((metres("place", "other") <= reach) & (F.col("next") - F.col("last") <= span)))
-    links = same.union(close.select("primary_type", "id", "low"))
-    found = components(links.select(F.struct("primary_type", "id").alias("a"), F.struct("primary_type", "low").alias("b"))
-                       .select("a", F.col("b").cast("struct<primary_type:string,id:bigint>").alias("b")))
-    sizes = found.groupBy("component").agg(F.count("*").alias("series_size"))
-    return found.join(sizes, "component").select("node.id", "node.primary_type", F.col("component.id").alias("series_id"),
-                                                 "series_size")
+    spots = rows.groupBy(*spot).agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("id").alias("low"),
+                                    F.max("id").alias("high"))
+    same = rows.join(spots.filter("low < high").select(*spot, "low"), spot).select("primary_type", "id", "low")
+
+    # Each incident is compared in its own cell and period; neighbouring ones show it to their incidents.
+    times = spots.select("primary_type", F.col("low").alias("id"), place().alias("place"),
+                         F.explode(F.array_distinct(F.array("first", "last"))).alias("at"))
+    periods = [F.floor((F.col("at") - d) / (PERIOD * span)) for d in (0, span)]
+    near = (with_cells_in_reach(times, "place", reach, "cell").withColumn("period", F.explode(F.array_distinct(F.array(*periods))))
+            .select("primary_type", F.xxhash64("cell", "period").alias("area"), "at", "id", "place.*",
+                    ((F.col("cell") == cell("place", reach)) & (F.col("period") == periods[0])).alias("home")))
+    order = ["primary_type", "area", "at", "id"]
+
+    def join_near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        recent = None
+        for batch in batches:
+            begin = 0 if recent is None else len(recent)
+            batch = pd.concat([recent, batch], ignore_index=True) if begin else batch
+            if not len(batch):
+                continue
+            kind, area, at, number = (batch[c].to_numpy() for c in order)
+            group = np.cumsum(np.append(False, (area[1:] != area[:-1]) | (kind[1:] != kind[:-1])))
+            time = group * (at.max() - at.min() + span + 1) + at - at.min()
+            places, label = [batch[c].to_numpy() for c in "xyz"], np.arange(len(batch))
+            for one, two in _followers(time, span, batch["home"].to_numpy(), begin):
+                close = _apart(places, one, two) <= reach
+                label = _joined(label, one[close], two[close])
+            low = number.copy()
+            np.minimum.at(low, label, number)
+            linked = np.bincount(label, minlength=len(label))[label] > 1
+            yield pd.DataFrame({"primary_type": kind[linked], "id": number[linked], "low": low[label][linked]})
+            recent = batch[time >= time[-1] - span]
+
+    joined = near.repartition("primary_type", "area").sortWithinPartitions(*order).mapInPandas(
+        join_near, "primary_type string, id long, low long")
+    members = _stored(same.union(joined).groupBy("primary_type", "id").agg(F.collect_set("low").alias("groups"))
+                      .withColumn("low", F.array_min("groups")), "incident-groups")
+    node = F.struct("primary_type", F.col("low").alias("id"))
+    links = (members.filter("size(groups) > 1").withColumn("group", F.explode("groups"))
+             .select(F.struct("primary_type", F.col("group").alias("id")).alias("a"), node.alias("b")))
+    found = components(links).select("node.primary_type", F.col("node.id").alias("low"), F.col("component.id").alias("first"))
+    series = (members.join(found, ["primary_type", "low"], "left")
+              .select("id", "primary_type", F.coalesce("first", "low").alias("series_id")))
+    sizes = series.groupBy("primary_type", "series_id").agg(F.count("*").alias("series_size")).filter("series_size > 1")
+    return series.join(sizes, ["primary_type", "series_id"]).select("id", "primary_type", "series_id", "series_size")
 
 
 def _shuffled(index: np.ndarray, total: int, seed: int) -> np.ndarray:

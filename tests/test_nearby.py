@@ -13,6 +13,7 @@ import pytest
 
 from blotter import jobs
 from blotter.operators import nearby
+from blotter.operators.components import components
 from blotter.sources.readers import read_incidents
 from tests.plain import ground_distance, read_time
 
@@ -55,6 +56,25 @@ def test_series_equal_a_direct_search(incidents):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_series_that_are_read_in_small_parts_stay_whole(spark, crowded):
+    whole = sorted(nearby.incident_series(crowded).collect())
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert sorted(nearby.incident_series(crowded).collect()) == whole
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_links_of_a_crowd_are_not_stored(spark, monkeypatch):
+    rows = [(i, None, "1/2/2015 1:00:00 PM", None, None, "THEFT", 41.88 + i * 1e-6, -87.63) for i in range(300)]
+    followed = []
+    monkeypatch.setattr(nearby, "components", lambda links: followed.append(links.count()) or components(links))
+    assert {tuple(r)[2:] for r in nearby.incident_series(spark.createDataFrame(rows, SCHEMA)).collect()} == {(0, 300)}
+    assert followed[0] <= len(rows)
+
+
 def test_double_entries_equal_a_direct_search(incidents):
     def one_change(a, b):
         if a is None or b is None:
