@@ -70,6 +70,16 @@ def incident_reasons(date: str = "date", year: str = "year", primary_type: str =
     return F.array_sort(F.array_compact(flags))
 
 
+def is_clean(date: str = "date", year: str = "year", primary_type: str = "primary_type",
+             location: str = "location_description", arrest: str = "arrest") -> Column:
+    """Whether a row has none of the ``incident_reasons``, told by parsing its date only once.
+
+    Filters evaluate a repeated expression each time.
+    """
+    same_year = F.year(parse_incident_time(date)) == F.col(year)  # null unless both are there
+    return F.coalesce(F.col(arrest).isNotNull() & same_year & ~is_blank(primary_type) & ~is_blank(location), F.lit(False))
+
+
 def with_reasons(df: DataFrame) -> DataFrame:
     """Add ``reasons``; an empty array means the row is clean."""
     return df.withColumn("reasons", incident_reasons())
@@ -77,9 +87,9 @@ def with_reasons(df: DataFrame) -> DataFrame:
 
 def clean_rows(df: DataFrame) -> DataFrame:
     """Rows with no reason, unchanged."""
-    return with_reasons(df).where(F.size("reasons") == 0).drop("reasons")
+    return df.where(is_clean())
 
 
 def quarantined_rows(df: DataFrame) -> DataFrame:
     """Rows with at least one reason, unchanged, plus ``reasons``."""
-    return with_reasons(df).where(F.size("reasons") > 0)
+    return with_reasons(df.where(~is_clean()))

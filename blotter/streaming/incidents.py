@@ -128,9 +128,7 @@ def stream_report(spark: SparkSession, stream: DataFrame, name: str, as_of_year:
 def validate_stream(stream: DataFrame, clean_table: str, clean_path: str,
                     quarantine_table: str, quarantine_path: str, checkpoint_root: str) -> None:
     """Append clean rows and flagged rows (with ``reasons``) to their tables."""
-    flagged = quality.with_reasons(stream)
-    clean = flagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = flagged.where(F.size("reasons") > 0)
+    clean, bad = quality.clean_rows(stream), quality.quarantined_rows(stream)
     for df, table, path, cp in ((clean, clean_table, clean_path, "clean"),
                                 (bad, quarantine_table, quarantine_path, "quarantine")):
         query = (df.writeStream.format("parquet").option("path", path)

@@ -61,3 +61,16 @@ def test_validation_reasons(spark):
         (4, ["date_missing", "location_missing", "type_missing"]),
     ]
     assert quality.clean_rows(frame(spark)).count() == 4
+
+
+def test_clean_rows_have_no_reasons_and_dates_are_parsed_once(spark):
+    dates = ["1/2/2015 1:00:00 PM", "2/30/2015 1:00:00 PM", " ", None]
+    rows = [(d, y, t, p, a) for d in dates for y in (2015, 2016, None) for t in ("THEFT", " ", None)
+            for p in ("STREET", "\t", None) for a in (True, None)]
+    df = spark.createDataFrame(rows, "date string, year int, primary_type string, location_description string, arrest boolean")
+    clean = quality.clean_rows(df)
+    assert [tuple(r) for r in clean.collect()] == [(dates[0], 2015, "THEFT", "STREET", True)]
+    bad = quality.quarantined_rows(df).collect()
+    assert len(bad) == len(rows) - 1 and all(r.reasons for r in bad)
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("maketimestamp") == 1
