@@ -56,12 +56,17 @@ def ingest_lines_stream(spark: SparkSession, stream: DataFrame, database: str, r
         waiting = todo.join(known.select("file_name"), "file_name", "left_anti")
         sinks.replace_partitions(waiting.withColumn("batch_id", b), pending, waiting_path,
                                  ["batch_id"])
-        classified = xl.classify_lines(todo, known).withColumn("batch_id", b)
-        sinks.replace_partitions(xl.typed_rows(classified).withColumn("batch_id", b),
-                                 f"{database}.{raw}", f"{root}/{raw}", ["batch_id"])
-        sinks.replace_partitions(xl.quarantined_lines(classified).withColumn("batch_id", b),
-                                 f"{database}.{quarantine}", f"{root}/{quarantine}",
-                                 ["batch_id"])
+        # Kept, so that each line is split and tested once for both tables and their filters.
+        classified = xl.classify_lines(todo, known).select(
+            "file_name", "line_number", "line", "kind", "reason", *xl.EXPORT_COLUMNS).persist()
+        try:
+            sinks.replace_partitions(xl.typed_rows(classified).withColumn("batch_id", b),
+                                     f"{database}.{raw}", f"{root}/{raw}", ["batch_id"])
+            sinks.replace_partitions(xl.quarantined_lines(classified).withColumn("batch_id", b),
+                                     f"{database}.{quarantine}", f"{root}/{quarantine}",
+                                     ["batch_id"])
+        finally:
+            classified.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from blotter.operators import export_lines
 from blotter.operators.prepare import prepare_incidents
 from blotter.plans import reports
 from blotter.session import new_database
@@ -184,3 +185,16 @@ def test_running_report_recovers_from_a_failed_publish(spark, scratch, monkeypat
                                    f"{scratch}/cp")
     spark.catalog.refreshTable(table)
     assert [tuple(r) for r in spark.table(table).collect()] == EXPECTED["yearly_totals"]
+
+
+def test_export_lines_are_split_once_for_both_tables(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([("in/a.csv", 1, "ID,Block"), ("in/a.csv", 2, "7,X"), ("in/a.csv", 3, "x,X")],
+                                  "file_name string, line_number long, line string")
+    lines.write.parquet(f"{scratch}/landing")
+    kept, typed = [], export_lines.typed_rows
+    monkeypatch.setattr(export_lines, "typed_rows", lambda df: kept.append(df.is_cached) or typed(df))
+    db = new_database(spark, "split-once", f"{scratch}/db")
+    stream_lines.ingest_lines_stream(spark, file_stream(spark, f"{scratch}/landing", lines.schema), db, scratch, f"{scratch}/cp")
+    assert [r.id for r in stream_lines.read_ingested(spark, db).collect()] == [7]
+    assert [r.reason for r in spark.table(f"{db}.export_quarantine").collect()] == ["bad_id"]
+    assert kept == [True]
