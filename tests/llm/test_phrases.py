@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
+from blotter.llm import phrases
 from blotter.llm.phrases import collocations, leading
 
 
@@ -60,3 +62,12 @@ def test_phrases_equal_plain_counting(spark, shards, table_bits):
 
 def test_an_empty_table_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_words_are_cut_and_numbered_once_for_all_scans(monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK", 12)
+    texts = pd.DataFrame({"lang": ["en", "fr", "en", "fr", "en"], "text": ["One two", "un", "two. ONE", "deux", "six"]})
+    rows = [phrases._Phrases(*row) for part in phrases._numbered([texts]) for row in part.itertuples(index=False)]
+    cut = phrases.BREAK
+    assert [(r.lang, [r.distinct[w] for w in r.word]) for r in rows] == [
+        ("en", [b"one", b"two", cut, b"two", cut, b"one"]), ("fr", [b"un", cut, b"deux"]), ("en", [b"six"])]
