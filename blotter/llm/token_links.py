@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.rows import keyed, stored
-from blotter.llm.tokens import PART, UNCLEAR
+from blotter.llm.tokens import PART, UNCLEAR, spelling_of_bytes
 
 CHUNK, KEPT = 4 << 20, 250_000  # characters of documents handled at once, parts remembered
 SENT = 1_000_000  # links sent to every machine
@@ -63,13 +63,6 @@ def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, i
             yield low, high, first, last
 
 
-def _spelling_of_bytes() -> dict[str, int]:
-    """How byte-level tokenizers write bytes: printable ones as themselves, the others from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def _counted(ids: list[int]) -> list[tuple[int, int]]:
     """Ids with how often they stand; short lists may name one twice."""
     return [(i, 1) for i in ids] if len(ids) < 10 else list(Counter(ids).items())
@@ -77,7 +70,7 @@ def _counted(ids: list[int]) -> list[tuple[int, int]]:
 
 def byte_level_encoder(path: str) -> tiktoken.Encoding:
     """A fast encoder for a byte-level tokenizer file whose ids follow the order of its merges."""
-    tokenizer, spelled = Tokenizer.from_file(path), _spelling_of_bytes()
+    tokenizer, spelled = Tokenizer.from_file(path), spelling_of_bytes()
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     for token in tokenizer.get_added_tokens_decoder().values():
         vocabulary.pop(token.content, None)

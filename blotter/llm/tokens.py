@@ -19,10 +19,29 @@ from tokenizers import Tokenizer
 PART = re.compile(r"\s*\S+|\s+")
 # Python and the tokenizers disagree on whether these are white space: such texts go in whole.
 UNCLEAR = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]")
-PLAIN = re.compile(r" ?[A-Za-z]+")
-# How a tokenizer may spell a plain word for its own model, tried in turn.
-SPELLINGS = (lambda word: word.replace(" ", "Ġ"), lambda word: word.strip().lower())
-PROBES = ("The", " the", " Zyxqv", "worthwhile", " A", "xXx")
+# Letters that no Unicode normal form changes and that all agree on how to lower.
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PLAIN = re.compile(f" ?{LETTER}+")
+MARKED = re.compile(rf"(.*{LETTER})([!-&(-/:-@\[-`{{-~]+)", re.S)  # an apostrophe may start a token like 's
+# How a tokenizer may change a plain word before its model gets the bytes, tried in turn.
+SPELLINGS = (lambda word: word, lambda word: word.strip().lower())
+PROBES = ("The", " the", " Zyxqv", "worthwhile", " A", "xXx", " Élan", "ÀÿøÞß")
+
+
+def spelling_of_bytes() -> dict[str, int]:
+    """How byte-level tokenizers write bytes: printable ones as themselves, the others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _spelled_letters() -> dict[int, str]:
+    """The letters beyond ASCII of plain words as byte-level tokenizers write them, for ``str.translate``."""
+    written = {b: c for c, b in spelling_of_bytes().items()}
+    return {code: "".join(written[b] for b in chr(code).encode()) for code in range(0xC0, 0x100)}
+
+
+SPELLED = _spelled_letters()
 
 
 class _UnclearText(Exception):
@@ -48,15 +67,20 @@ class TextEncoder(dict):
         return np.array(ids, dtype="<u4").tobytes()
 
     def _word(self, spell: Callable[[str], str], word: str) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spell(word))])
+        word = spell(word)
+        if not word.isascii():
+            word = word.translate(SPELLED)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.replace(" ", "Ġ"))])
 
     def __missing__(self, part: str) -> bytes:
-        if UNCLEAR.search(part):
-            raise _UnclearText
         if self.spell and PLAIN.fullmatch(part):
             ids = self._word(self.spell, part)
-        elif part[-1] in ".," and part[-2:-1].lower().isalpha():
-            ids = self[part[:-1]] + self[part[-1]]  # a mark after a letter is always its own token
+        elif UNCLEAR.search(part):
+            raise _UnclearText
+        elif marked := MARKED.fullmatch(part):
+            ids = self[marked[1]] + self[marked[2]]  # no token holds both a letter and a mark behind it
+        elif part[0] == "\n" and part[1:2].isalpha():
+            ids = self["\n"] + self[part[1:]]  # nor a line end and a letter
         else:
             ids = self._whole(part)
         if len(self) >= self.kept:
