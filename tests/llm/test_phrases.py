@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -71,3 +72,17 @@ def test_words_are_cut_and_numbered_once_for_all_scans(monkeypatch):
     cut = phrases.BREAK
     assert [(r.lang, [r.distinct[w] for w in r.word]) for r in rows] == [
         ("en", [b"one", b"two", cut, b"two", cut, b"one"]), ("fr", [b"un", cut, b"deux"]), ("en", [b"six"])]
+
+
+def test_each_phrase_is_passed_on_once_for_all_parts_of_a_task():
+    texts = pd.DataFrame({"lang": ["en", "de"], "text": ["a b a b. c", "a b"]})
+    parts = [phrases._Phrases(*row) for _ in range(5) for table in phrases._numbered(iter([texts]))
+             for row in table.itertuples(index=False)]
+    every = np.zeros(1 << 10, dtype=np.uint8)  # a table by which all phrases are frequent
+    found = pd.concat(phrases._exact(parts, every, 2))
+    assert not found.duplicated(["lang", "phrase", "size"]).any()
+    expected = {("en", "", 0): 25, ("en", "a", 1): 10, ("en", "b", 1): 10, ("en", "c", 1): 5, ("en", "a b", 2): 10,
+                ("en", "b a", 2): 5, ("de", "", 0): 10, ("de", "a", 1): 5, ("de", "b", 1): 5, ("de", "a b", 2): 5}
+    keys = ["lang", "phrase", "size"]
+    assert found.set_index(keys)["n"].to_dict() == expected
+    assert pd.concat(phrases._exact(parts, every, 2, held=1)).groupby(keys)["n"].sum().to_dict() == expected
