@@ -22,7 +22,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.rows import keyed, stored
-from blotter.llm.tokens import PART, UNCLEAR, spelling_of_bytes
+from blotter.llm.tokens import MARKED, PART, UNCLEAR, spelling_of_bytes
 
 CHUNK, KEPT = 4 << 20, 250_000  # characters of documents handled at once, parts remembered
 SENT = 1_000_000  # links sent to every machine
@@ -51,10 +51,12 @@ def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, i
     waiting = [(0, len(a), 0, len(b))]
     while waiting:
         low, high, first, last = waiting.pop()
+        if high - low == 1 or last - first == 1:
+            yield low, high, first, last
+            continue
         middle, inner = (low + high - 1) // 2, high - 1  # the last end is shared, so it cuts nothing
-        for step in range(2 * (high - low)):
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if low <= i < inner:
+        for i in chain.from_iterable(zip_longest(range(middle, low - 1, -1), range(middle + 1, inner))):
+            if i is not None:
                 j = bisect_left(b, a[i], first, last)
                 if b[j] == a[i]:
                     waiting += [(i + 1, high, j + 1, last), (low, i + 1, first, j + 1)]
@@ -63,11 +65,6 @@ def shared_groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, i
             yield low, high, first, last
 
 
-def _counted(ids: list[int]) -> list[tuple[int, int]]:
-    """Ids with how often they stand; short lists may name one twice."""
-    return [(i, 1) for i in ids] if len(ids) < 10 else list(Counter(ids).items())
-
-
 def byte_level_encoder(path: str) -> tiktoken.Encoding:
     """A fast encoder for a byte-level tokenizer file whose ids follow the order of its merges."""
     tokenizer, spelled = Tokenizer.from_file(path), spelling_of_bytes()
@@ -98,7 +95,8 @@ class Aligner(dict):
         joined = {c for n in names if len(n) > 1 for c in n if c.isspace()}
         self.whole = re.compile("[" + "".join(map(re.escape, sorted(joined))) + "]" if joined else r"(?!)")
         self.cut = "\n" not in joined
-        self.marks = not any(re.search("[A-Za-z][.,]", n) for n in names)
+        self.marks = not any(MARKED.match(n) for i, n in enumerate(names)
+                             if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i)))
         self.forget()
 
     def forget(self) -> None:
@@ -111,19 +109,24 @@ class Aligner(dict):
         some, others = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         groups, pairs, times = [], [], []
         if b"".join(some) == b"".join(others) == text.encode():
-            for low, high, first, last in shared_groups(list(accumulate(map(len, some))), list(accumulate(map(len, others)))):
+            ends, other_ends = list(accumulate(map(len, some))), list(accumulate(map(len, others)))
+            for low, high, first, last in shared_groups(ends, other_ends):
                 if high - low == last - first == 1:
                     x, y = a[low], b[first]
                     groups.append(f"{x}|{y}")
                     pairs.append(x << 32 | y)
                     times.append(1)
+                    continue
+                xs, ys = a[low:high], b[first:last]
+                groups.append(f"{','.join(map(str, xs))}|{','.join(map(str, ys))}")
+                if len(xs) * len(ys) < 40:  # short lists may name a pair twice
+                    pairs += [x << 32 | y for x in xs for y in ys]
+                    times += [1] * (len(xs) * len(ys))
                 else:
-                    groups.append(f"{','.join(map(str, a[low:high]))}|{','.join(map(str, b[first:last]))}")
-                    those = _counted(b[first:last])
-                    for x, n in _counted(a[low:high]):
-                        for y, m in those:
-                            pairs.append(x << 32 | y)
-                            times.append(n * m)
+                    those = Counter(ys).items()
+                    for x, n in Counter(xs).items():
+                        pairs += [x << 32 | y for y, _ in those]
+                        times += [n * m for _, m in those]
             self.numbers.extend((len(a), len(b), len(groups), sum(times)))
         else:
             self.numbers.extend((-1, -1, -1, -1))
@@ -142,8 +145,8 @@ class Aligner(dict):
         return len(self.groups) - 1
 
     def __missing__(self, part: str) -> int:
-        if self.marks and part[-1] in ".," and part[-2:-1].isascii() and part[-2:-1].isalpha():
-            self[part] = place = self._join(self[part[:-1]], self[part[-1]])
+        if self.marks and (marked := MARKED.fullmatch(part)):
+            self[part] = place = self._join(self[marked[1]], self[marked[2]])
             return place
         # Behind a line end, which is a token by itself, the model adds no space of its own.
         self[part] = place = self._add(part, self.b.encode("\n" + part)[2:])
