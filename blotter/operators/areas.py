@@ -68,10 +68,11 @@ def _cut_large(points: DataFrame, least: int, task_rows: int) -> DataFrame | Non
     """Points with the bounds of large areas halved; None if no area is both large and fit for it.
 
     Large areas are few, at most one for every ``task_rows`` points, so they are sent to the points.  Moving the points
-    to their area instead would bring all points of an area, at first the whole table, to one task.
+    to their area instead would bring all points of an area, at first the whole table, to one task.  Any cut near the
+    middle will do: one that is off by a hundredth of the points is found from far smaller summaries than an exact one.
     """
     middles = (points.groupBy(*BOUNDS).agg(F.count("*").alias("rows"), *[
-        F.percentile_approx(c, 0.5).alias(f"{c}_cut") for c in ("latitude", "longitude")]).where(F.col("rows") > task_rows))
+        F.percentile_approx(c, 0.5, 100).alias(f"{c}_cut") for c in ("latitude", "longitude")]).where(F.col("rows") > task_rows))
 
     def held(side: Column) -> Column:
         lone = F.coalesce(F.sum(F.when(side & ~F.col("moved"), F.col("n"))), F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -65,6 +66,17 @@ def test_points_stay_where_they_are_while_large_areas_are_cut(spark, monkeypatch
     assert not [df for df in cuts if "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()]
 
 
+def test_large_areas_are_cut_from_short_summaries(spark, monkeypatch):
+    run = []
+    monkeypatch.setattr(areas, "checkpointed", lambda df: run.append(df) or checkpointed(df))
+    rows = [(i, float(i % 97), float(i)) for i in range(2_000)]
+    found = [tuple(r) for r in anonymous_map(spark.createDataFrame(rows, SCHEMA), 20, 500).collect()]
+    check(rows, found, 20)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in run]
+    summaries = [a for p in plans for a in re.findall(r"percentile_approx\(\w+#\d+, 0.5, (\d+)", p)]
+    assert summaries and {*summaries} == {"100"}
+
+
 @pytest.mark.parametrize("n", [0, 4, 5])
 def test_few_incidents(spark, n):
     rows = [(i, float(i), 1.0) for i in range(n)]
