@@ -104,9 +104,9 @@ def anonymous_map(incidents: DataFrame, least: int = 20, task_rows: int = 50_000
     places = incidents.where(has_position()).select("id", "latitude", "longitude").distinct()
     spot = F.struct("latitude", "longitude")
     ids = places.groupBy("id").agg((F.min(spot) != F.max(spot)).alias("moved"))
-    known = places.join(ids, "id")
-    lone = known.where(~F.col("moved")).groupBy("latitude", "longitude", "moved").agg(F.count("*").alias("n"))
-    points = lone.withColumn("id", F.lit(0).cast("long")).unionByName(known.where("moved").withColumn("n", F.lit(1).cast("long")))
+    # Under id 0, all incidents at a place that never moved become one point.
+    points = (places.join(ids, "id").withColumn("id", F.when(F.col("moved"), F.col("id")).otherwise(0))
+              .groupBy("id", "latitude", "longitude", "moved").agg(F.count("*").alias("n")))
     points = checkpointed(points)
     ends = points.agg(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")).first()
     if ends[0] is not None:

@@ -77,6 +77,16 @@ def test_large_areas_are_cut_from_short_summaries(spark, monkeypatch):
     assert summaries and {*summaries} == {"100"}
 
 
+def test_places_are_joined_to_their_incidents_once(spark, monkeypatch):
+    run = []
+    monkeypatch.setattr(areas, "checkpointed", lambda df: run.append(df) or checkpointed(df))
+    rows = [(i % 40, float(i % 7), float(i % 3)) for i in range(60)] + [(0, 9.0, 9.0), (100, 1.0, 1.0), (100, 1.0, 1.0)]
+    nameless = [(None, 2.0, 2.0), (None, 3.0, 2.0)]
+    found = [tuple(r) for r in anonymous_map(spark.createDataFrame(rows + nameless, SCHEMA), 5).collect()]
+    check(rows, found, 5)
+    assert run[0]._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("n", [0, 4, 5])
 def test_few_incidents(spark, n):
     rows = [(i, float(i), 1.0) for i in range(n)]
